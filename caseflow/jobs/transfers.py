@@ -14,6 +14,8 @@ from caseflow.operators.filters import filter_threshold
 from caseflow.operators.ranking import preview_rows
 from caseflow.plans import analysis, generic
 from caseflow.session import prepare_session, work_path
+from caseflow.sinks.files import write_csv
+from caseflow.sources.csv import NULL_MARKER
 
 LARGE_TRANSFER_THRESHOLD = 10000.0
 TRANSFER_WINDOW = "2023-03-01,2023-03-31"
@@ -102,6 +104,16 @@ def basic_clean(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def export_csv_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Fund transfers written as UTF-8 CSV part files (a header in each),
+    read back with the header and the table's own schema."""
+    df = table(spark, tables, "fund_transfers")
+    target = work_path(spark, "export_csv")
+    write_csv(df, target)
+    return (spark.read.schema(df.schema).option("header", True)
+            .option("nullValue", NULL_MARKER).csv(target))
+
+
 def preview_ordered(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
     """The first ``n`` transfers by txn_no."""
     return preview_rows(table(spark, tables, "fund_transfers"), n, ["txn_no"])
@@ -167,4 +179,6 @@ _PROFILE_COLUMNS = ("user_id", "table_name", "user_name", "phone", "gender", "bi
 BASIC_CLEAN_SQL = (f"SELECT DISTINCT {', '.join(_PROFILE_COLUMNS)} FROM user_profiles WHERE "
                    + " AND ".join(f"{c} IS NOT NULL" for c in _PROFILE_COLUMNS))
 
+EXPORT_CSV_ROUND_TRIP_SQL = f"SELECT {_TRANSFER_COLUMNS} FROM fund_transfers"
+
 PREVIEW_ORDERED_SQL = f"SELECT {_TRANSFER_COLUMNS} FROM fund_transfers ORDER BY txn_no LIMIT 100"

@@ -19,7 +19,7 @@ from caseflow.operators.filters import (EmptyInputError, drop_incomplete, nullif
 from caseflow.plans.tickets import CleanReceipt, make_receipt
 from caseflow.session import prepare_session
 from caseflow.sinks.files import write_csv, write_parquet, write_parquet_balanced
-from caseflow.sources.csv import scan_csv_dialect, scan_csv_gbk
+from caseflow.sources.csv import NULL_MARKER, scan_csv_dialect, scan_csv_gbk
 
 
 def generic_clean_frame(df: DataFrame, sentinels_first: bool = False) -> DataFrame:
@@ -89,7 +89,7 @@ def transcode_csv(spark: SparkSession, path: str, target: str, encoding: str = "
     """
     prepare_session(spark)
     df = (spark.read.option("header", True).option("encoding", encoding)
-          .option("mode", "PERMISSIVE").csv(path))
+          .option("mode", "PERMISSIVE").option("nullValue", NULL_MARKER).csv(path))
     counter = StageCounter()
     write_csv(counter.mark(df, "rows"), target)
     return counter.counts()["rows"]

@@ -202,12 +202,15 @@ def read_ticket_files(spark: SparkSession, path: str | Sequence[str], encoding:
                             with_source=with_source)
 
 
-def read_cleaned_tickets(spark: SparkSession, path: str, province: str | None = None) -> DataFrame:
+def read_cleaned_tickets(spark: SparkSession, path: str, province: str | None = None,
+                         dataset_order: bool = False) -> DataFrame:
     """A cleaned, partitioned ticket dataset, read with its known schema.
 
     Cleaned province and sport are never null, so a null partition value
     can only be an empty text (Spark stores both the same way) and is read
     back as ''.  With ``province`` only that province's folders are read.
+    Columns come in the cleaned order, or with ``dataset_order`` as stored:
+    the data columns, then the partition columns.
     """
     schema = T.StructType([f for f in CLEANED_SCHEMA.fields if f.name not in PARTITION_COLUMNS]
                           + [T.StructField(c, T.StringType(), True) for c in PARTITION_COLUMNS])
@@ -215,8 +218,11 @@ def read_cleaned_tickets(spark: SparkSession, path: str, province: str | None =
     if province is not None:
         cond = F.col("province").isNull() if province == "" else F.col("province") == F.lit(province)
         df = df.filter(cond)
-    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in PARTITION_COLUMNS
-                       else F.col(c) for c in DATED_COLUMNS])
+    order = ([c for c in DATED_COLUMNS if c not in PARTITION_COLUMNS] + list(PARTITION_COLUMNS)
+             if dataset_order else list(DATED_COLUMNS))
+    restored = {c: F.when(F.col(c).isNull(), F.lit("")).otherwise(F.col(c)).alias(c)
+                for c in PARTITION_COLUMNS}
+    return df.select(*[restored.get(c, F.col(c)) for c in order])
 
 
 @dataclass
@@ -287,3 +293,10 @@ def clean_ticket_files_dated(spark: SparkSession, path: str | Sequence[str], tar
     """Read 13-column GBK ticket files (all text, header checked) and write
     the valid cleaned rows partitioned by province and sport."""
     return write_clean_tickets_dated(read_ticket_files(spark, path, encoding), target)
+
+
+def sales_by_sport_files(spark: SparkSession, path: str | Sequence[str],
+                         encoding: str = "GBK") -> DataFrame:
+    """Read ticket files, clean them (undated rules) and summarise per sport."""
+    clean = clean_tickets_frame(read_ticket_files(spark, path, encoding), dated=False)
+    return sales_summary(clean, "sport_type")

@@ -1,0 +1,13 @@
+"""Incremental ingestion of uploads with Structured Streaming."""
+
+from caseflow.streaming.routed import (audit_uploads_incremental, ingest_routed_incremental,
+                                       read_audits, read_routed_report)
+from caseflow.streaming.tickets import (ingest_tickets_incremental, read_ingested_tickets,
+                                        run_stream, stream_sales_by_sport, stream_ticket_rejects,
+                                        ticket_file_stream)
+
+__all__ = [
+    "audit_uploads_incremental", "ingest_routed_incremental", "ingest_tickets_incremental",
+    "read_audits", "read_ingested_tickets", "read_routed_report", "run_stream",
+    "stream_sales_by_sport", "stream_ticket_rejects", "ticket_file_stream",
+]
