@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 from caseflow.functions.text import col_of
 from caseflow.operators.filters import is_numeric
+from caseflow.operators.quantiles import (MAX_VALUES_PER_TASK, exact_quantiles, materialize,
+                                          quantiles_from_counts, value_counts)
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -68,41 +70,67 @@ class StageCounter:
         return spark.createDataFrame(rows, "stage string, rows bigint")
 
 
-def _short_type(dtype: T.DataType) -> str:
-    return dtype.simpleString()
+PROFILE_SCHEMA = ("column_name string, data_type string, nullable boolean, row_count bigint, "
+                  "count bigint, distinct_count bigint")
 
 
 def profile_columns(df: DataFrame, approximate: bool = False,
                     probabilities: Sequence[float] = QUARTILES,
-                    rsd: float = 0.02, accuracy: int = 10000) -> DataFrame:
+                    rsd: float = 0.02, accuracy: int = 10000,
+                    max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
     """One row per column: type, nullability, row count, non-null count,
     distinct count and quartiles (numeric columns only).
 
-    All statistics come from one aggregation over the data, never one query
-    per column.  Exact mode uses ``count(DISTINCT)`` and ``percentile``
-    (linear interpolation, NaN sorting above every number); approximate mode
-    uses HyperLogLog++ and ``percentile_approx``, whose answers are values
-    present in the column.
+    Exact mode builds one value-count table over all columns (a single scan
+    with a map-side combine) and derives every figure from it: counts,
+    distinct counts and interpolated quantiles, with NaN as one value that
+    sorts above every number.  There is never one query per column.
+    Approximate mode uses one aggregation with HyperLogLog++ and
+    ``percentile_approx``, whose quartiles are values present in the data.
     """
+    if approximate:
+        return _approximate_profile(df, probabilities, rsd, accuracy)
+    spark = df.sparkSession
+    fields = df.schema.fields
+    counts = materialize(value_counts(df, fields), "profile_counts")
+    stats = {r["column_index"]: r for r in counts.groupBy("column_index").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("v").isNotNull(), F.col("n"))).alias("count"),
+        F.count("v").alias("distinct"),
+        F.sum(F.when(F.col("x").isNotNull(), F.col("n"))).alias("numeric_rows"),
+        F.count("x").alias("numeric_values")).collect()}
+    numeric = [i for i, f in enumerate(fields) if is_numeric(f.dataType) and i in stats]
+    totals = {i: (stats[i]["numeric_rows"] or 0, stats[i]["numeric_values"]) for i in numeric}
+    qs = quantiles_from_counts(
+        counts.filter(F.col("x").isNotNull() & F.col("column_index").isin(numeric)),
+        totals, probabilities, max_values_per_task) if numeric else {}
+    row_count = next(iter(stats.values()))["rows"] if stats else 0
+    names = _quantile_names(probabilities)
+    rows = []
+    for i, f in enumerate(fields):
+        st = stats.get(i)
+        q = qs.get(i, [None] * len(names))
+        rows.append((f.name, f.dataType.simpleString(), f.nullable, int(row_count),
+                     int(st["count"] or 0) if st else 0, int(st["distinct"]) if st else 0,
+                     *[None if v is None else float(v) for v in q]))
+    schema = PROFILE_SCHEMA + "".join(f", {n} double" for n in names)
+    return spark.createDataFrame(rows, schema)
+
+
+def _approximate_profile(df: DataFrame, probabilities: Sequence[float], rsd: float,
+                         accuracy: int) -> DataFrame:
     fields = df.schema.fields
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
     aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         ref = col_of(f.name)
         if isinstance(f.dataType, T.MapType):
-            # Maps are not comparable; their entries, sorted, stand for them.
+            # Maps are not comparable; their sorted entries stand for them.
             ref = F.array_sort(F.map_entries(ref))
         aggs.append(F.count(ref).alias(f"c{i}"))
-        if approximate:
-            aggs.append(F.approx_count_distinct(ref, rsd).alias(f"d{i}"))
-        else:
-            aggs.append(F.count_distinct(ref).alias(f"d{i}"))
+        aggs.append(F.approx_count_distinct(ref, rsd).alias(f"d{i}"))
         if is_numeric(f.dataType):
-            num = ref.cast("double")
-            if approximate:
-                aggs.append(F.percentile_approx(num, probs, accuracy).alias(f"q{i}"))
-            else:
-                aggs.append(F.percentile(num, probs).alias(f"q{i}"))
+            aggs.append(F.percentile_approx(ref.cast("double"), probs, accuracy).alias(f"q{i}"))
     wide = df.agg(*aggs)
     null_quartiles = F.lit(None).cast(T.ArrayType(T.DoubleType()))
     rows = []
@@ -110,7 +138,7 @@ def profile_columns(df: DataFrame, approximate: bool = False,
         q = F.col(f"q{i}") if is_numeric(f.dataType) else null_quartiles
         rows.append(F.struct(
             F.lit(f.name).alias("column_name"),
-            F.lit(_short_type(f.dataType)).alias("data_type"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
             F.lit(f.nullable).alias("nullable"),
             F.col("__rows").alias("row_count"),
             F.col(f"c{i}").alias("count"),
@@ -131,14 +159,17 @@ def _quantile_names(probabilities: Sequence[float]) -> list[str]:
 
 def quantiles(df: DataFrame, columns: Sequence[str], approximate: bool = False,
               probabilities: Sequence[float] = QUARTILES, accuracy: int = 10000) -> DataFrame:
-    """One row per column with its quantiles, from a single aggregation."""
+    """One row per column with its quantiles.
+
+    Exact mode interpolates between ranks (see ``exact_quantiles``);
+    approximate mode returns values present in the data from one
+    ``percentile_approx`` aggregation, with rank error at most n / accuracy.
+    """
+    if not approximate:
+        return exact_quantiles(df, columns, probabilities)
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    aggs = []
-    for i, name in enumerate(columns):
-        num = col_of(name).cast("double")
-        fn = (F.percentile_approx(num, probs, accuracy) if approximate
-              else F.percentile(num, probs))
-        aggs.append(fn.alias(f"q{i}"))
+    aggs = [F.percentile_approx(col_of(name).cast("double"), probs, accuracy).alias(f"q{i}")
+            for i, name in enumerate(columns)]
     wide = df.agg(*aggs)
     rows = [F.struct(F.lit(name).alias("column_name"), F.col(f"q{i}").alias("q"))
             for i, name in enumerate(columns)]

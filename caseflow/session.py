@@ -83,8 +83,7 @@ def shared_root(spark: SparkSession) -> str:
             "(for example on HDFS or object storage) for job outputs")
     root = tempfile.mkdtemp(prefix="caseflow-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
