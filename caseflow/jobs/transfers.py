@@ -20,6 +20,9 @@ from caseflow.sources.csv import NULL_MARKER
 LARGE_TRANSFER_THRESHOLD = 10000.0
 TRANSFER_WINDOW = "2023-03-01,2023-03-31"
 
+# Part files the service writes for a cleaned table.
+SERVICE_FILES = 10
+
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     prepare_session(spark)
@@ -77,21 +80,23 @@ def generic_clean(spark: SparkSession, tables: str) -> DataFrame:
     """Generic clean of fund transfers (nulls and duplicates dropped, then
     sentinels nulled), read back from the written Parquet."""
     target = work_path(spark, "clean_generic")
-    generic.clean_generic(table(spark, tables, "fund_transfers"), target)
+    generic.clean_generic(table(spark, tables, "fund_transfers"), target, files=SERVICE_FILES)
     return spark.read.parquet(target)
 
 
 def generic_clean_sentinels_first(spark: SparkSession, tables: str) -> DataFrame:
     """Generic clean with the sentinels nulled before the drops."""
     target = work_path(spark, "clean_generic_sentinels_first")
-    generic.clean_generic(table(spark, tables, "fund_transfers"), target, sentinels_first=True)
+    generic.clean_generic(table(spark, tables, "fund_transfers"), target, sentinels_first=True,
+                          files=SERVICE_FILES)
     return spark.read.parquet(target)
 
 
 def generic_stage_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Stage counts (raw, complete, distinct, written) of one generic clean."""
     target = work_path(spark, "clean_generic_counts")
-    receipt = generic.clean_generic(table(spark, tables, "fund_transfers"), target)
+    receipt = generic.clean_generic(table(spark, tables, "fund_transfers"), target,
+                                    files=SERVICE_FILES)
     return spark.createDataFrame(
         [(s, receipt.stage_rows[s]) for s in ("raw", "complete", "distinct", "written")],
         "stage string, rows bigint")

@@ -29,9 +29,14 @@ def generic_clean_frame(df: DataFrame, sentinels_first: bool = False) -> DataFra
     return nullify_sentinels(dedupe_rows(drop_incomplete(df)))
 
 
-def clean_generic(df: DataFrame, target: str, sentinels_first: bool = False, files: int = 10,
+def clean_generic(df: DataFrame, target: str, sentinels_first: bool = False,
+                  files: int | None = None,
                   run_id: str | None = None, run_time: _dt.datetime | None = None) -> CleanReceipt:
-    """Generic clean of ``df`` written as Parquet in about ``files`` even files.
+    """Generic clean of ``df`` written as Parquet.
+
+    With ``files`` the rows are spread evenly over that many files (the
+    service uses ten); without it adaptive execution sizes the files, which
+    is what large inputs need.
 
     Fails when the input is empty, or when no row survives the null drop
     (deduplication cannot empty a non-empty table, so that check stops at

@@ -119,7 +119,8 @@ def ingest_routed(spark: SparkSession, root: str, ticket_target: str, generic_ta
 
     Ticket rows are written partitioned by province and sport (with their
     source file); generic rows as Parquet.  Both writes replace their
-    targets.  The report is returned as a DataFrame over the same input.
+    targets.  The report is returned as a DataFrame over the same input;
+    each of the three outputs reads only the columns it needs.
     """
     routed = routed_lines(read_uploads(spark, root, pattern, encoding))
     write_parquet_partitioned(ticket_output(routed), ticket_target, PARTITION_COLUMNS)

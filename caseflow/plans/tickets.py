@@ -168,18 +168,26 @@ def sales_summary(clean: DataFrame, key: str) -> DataFrame:
 def duplicate_numbers(clean: DataFrame, source: str = "source_file") -> DataFrame:
     """Ticket numbers carried by two or more valid rows.
 
-    ``files`` counts the distinct source files; ``identical_rows`` is true
-    when every row of the number is equal in all cleaned columns, tested as
-    min(row) <=> max(row) so no row set is gathered per number.
+    ``rows`` counts the rows, ``files`` the distinct source files, and
+    ``identical_rows`` is true when all rows of the number are equal in
+    every cleaned column.  Both come from hash aggregations on composite
+    keys, (number, file) and (number, whole row), so no row set is gathered
+    per number and a number carried by many rows is pre-aggregated on each
+    input partition.  Whole rows are shuffled only for numbers that repeat
+    (a semi-join on the repeated numbers, which adaptive execution
+    broadcasts when it is small).
     """
-    row = F.struct(*[F.col(c) for c in DATED_COLUMNS])
-    return (clean.groupBy("ticket_number")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct(F.col(source)).alias("files"),
-                 F.min(row).alias("__lo"), F.max(row).alias("__hi"))
-            .filter(F.col("rows") >= 2)
-            .select("ticket_number", "rows", "files",
-                    F.col("__lo").eqNullSafe(F.col("__hi")).alias("identical_rows")))
+    per_file = (clean.groupBy("ticket_number", source).agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("ticket_number")
+                .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("files"))
+                .filter(F.col("rows") >= 2))
+    repeated = clean.join(per_file.select("ticket_number"), "ticket_number", "left_semi")
+    variants = (repeated.groupBy(*DATED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("ticket_number").agg(F.count(F.lit(1)).alias("variants")))
+    return per_file.join(variants, "ticket_number").select(
+        "ticket_number", F.col("rows").cast("bigint").alias("rows"),
+        F.col("files").cast("bigint").alias("files"),
+        (F.col("variants") == 1).alias("identical_rows"))
 
 
 def distinct_terminals_estimate(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -251,12 +259,14 @@ def make_receipt(clean_type: str, target: str, stage_rows: dict[str, int],
 
 
 def clean_ticket_files(spark: SparkSession, path: str | Sequence[str], target: str,
-                       encoding: str = "GBK", files: int = 10, run_id: str | None = None,
+                       encoding: str = "GBK", files: int | None = None,
+                       run_id: str | None = None,
                        run_time: _dt.datetime | None = None) -> CleanReceipt:
     """Clean ticket files into the 11 undated columns and write Parquet.
 
-    The output is spread over about ``files`` even part files and replaces
-    the target.  Repeated lines are kept and an empty result is allowed.
+    The output replaces the target; with ``files`` it is spread evenly over
+    that many part files (the service uses ten), otherwise adaptive
+    execution sizes the files.  Repeated lines are kept and an empty result is allowed.
     Raw, typed and valid counts come from the write itself.
     """
     counter = StageCounter()

@@ -27,7 +27,8 @@ def test_generic_clean_order_and_receipt(spark, scratch_dir):
     path = _write(os.path.join(scratch_dir, "in", "t.csv"), GENERIC_TEXT)
     target = os.path.join(scratch_dir, "out")
     when = dt.datetime(2024, 5, 6, 7, 8, 9)
-    receipt = generic.clean_generic_file(spark, path, target, delimiter=";", run_time=when)
+    receipt = generic.clean_generic_file(spark, path, target, delimiter=";", run_time=when,
+                                         files=10)
     rows = sorted(spark.read.parquet(target).collect(), key=lambda r: (r.id, str(r.tag)))
     assert [tuple(r) for r in rows] == [(1, "a", 10.0), (3, None, 7.0), (3, None, 7.0),
                                         (4, "null", 8.0)]

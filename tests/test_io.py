@@ -90,7 +90,7 @@ def test_dated_clean_fails_without_valid_rows(spark, scratch_dir):
 def test_undated_clean_writes_ten_files_and_receipt(spark, scratch_dir):
     src = write_ticket_file(os.path.join(scratch_dir, "in", "t.csv"), DIRTY_LINES * 5)
     target = os.path.join(scratch_dir, "out")
-    receipt = tk.clean_ticket_files(spark, src, target)
+    receipt = tk.clean_ticket_files(spark, src, target, files=10)
     assert receipt.clean_type == "LOTTERY" and receipt.data_id.startswith("LOTTERY_")
     assert receipt.stage_rows == {"raw": 40, "typed": 40, "valid": 20}
     assert len([f for f in os.listdir(target) if f.endswith(".parquet")]) <= 10
