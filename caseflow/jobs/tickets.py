@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from caseflow.operators.aggregates import quantiles
 from caseflow.operators.filters import filter_threshold, filter_time_range
 from caseflow.plans import tickets as tk
+from caseflow.plans.ingest import case_of
 from caseflow.session import prepare_session, work_path
 
 LARGE_STAKE_THRESHOLD = 1000.0
@@ -62,6 +63,13 @@ def sales_by_day(spark: SparkSession, tables: str) -> DataFrame:
     return tk.sales_summary(valid_tickets(spark, tables), "sale_date")
 
 
+def sales_by_case(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid ticket count, total and average amount per case, the case
+    being the folder after 'data/' in the upload path."""
+    clean = valid_tickets(spark, tables, keep=["source_file"])
+    return tk.sales_summary(clean.withColumn("case_id", case_of(F.col("source_file"))), "case_id")
+
+
 def large_stakes(spark: SparkSession, tables: str,
                  threshold: float = LARGE_STAKE_THRESHOLD) -> DataFrame:
     """Valid tickets whose amount is strictly above ``threshold``."""
@@ -159,6 +167,10 @@ SALES_BY_PASS_TYPE_SQL = CLEAN_TICKETS_SQL + _SUMMARY.format(key="pass_type")
 SALES_BY_TERMINAL_SQL = CLEAN_TICKETS_SQL + _SUMMARY.format(key="terminal_id")
 SALES_BY_DAY_SQL = CLEAN_TICKETS_SQL + _SUMMARY.format(key="sale_date")
 SALES_BY_SPORT_SQL = CLEAN_TICKETS_SQL + _SUMMARY.format(key="sport_type")
+SALES_BY_CASE_SQL = CLEAN_TICKETS_SQL + (
+    "SELECT case_id, count(*) AS count, sum(amount) AS total_amount, avg(amount) AS avg_amount "
+    "FROM (SELECT *, regexp_extract(source_file, '(?:^|/)data/([^/]+)/', 1) AS case_id "
+    "FROM valid) GROUP BY case_id")
 
 _VALID_COLUMNS = ", ".join(tk.DATED_COLUMNS)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.operators.aggregates import group_summary
 from caseflow.operators.filters import filter_threshold
 from caseflow.operators.ranking import preview_rows
-from caseflow.plans import analysis, generic
+from caseflow.plans import analysis, flows, generic
 from caseflow.session import prepare_session, work_path
 from caseflow.sinks.files import write_csv
 from caseflow.sources.csv import NULL_MARKER
@@ -119,6 +119,12 @@ def export_csv_round_trip(spark: SparkSession, tables: str) -> DataFrame:
             .option("nullValue", NULL_MARKER).csv(target))
 
 
+def account_flows(spark: SparkSession, tables: str) -> DataFrame:
+    """Per account: inflows, outflows and distinct counterparties, each
+    transfer counted once."""
+    return flows.account_flows(table(spark, tables, "fund_transfers"))
+
+
 def preview_ordered(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
     """The first ``n`` transfers by txn_no."""
     return preview_rows(table(spark, tables, "fund_transfers"), n, ["txn_no"])
@@ -187,3 +193,16 @@ BASIC_CLEAN_SQL = (f"SELECT DISTINCT {', '.join(_PROFILE_COLUMNS)} FROM user_pro
 EXPORT_CSV_ROUND_TRIP_SQL = f"SELECT {_TRANSFER_COLUMNS} FROM fund_transfers"
 
 PREVIEW_ORDERED_SQL = f"SELECT {_TRANSFER_COLUMNS} FROM fund_transfers ORDER BY txn_no LIMIT 100"
+
+ACCOUNT_FLOWS_SQL = """
+SELECT account_no,
+       count(*) FILTER (WHERE direction = '进') AS in_count,
+       sum(amount) FILTER (WHERE direction = '进' AND amount IS NOT NULL AND NOT isnan(amount))
+         AS in_total,
+       count(*) FILTER (WHERE direction = '出') AS out_count,
+       sum(amount) FILTER (WHERE direction = '出' AND amount IS NOT NULL AND NOT isnan(amount))
+         AS out_total,
+       count(DISTINCT counterparty_no) AS counterparties
+FROM (SELECT * FROM fund_transfers QUALIFY row_number() OVER (PARTITION BY txn_no) = 1)
+GROUP BY account_no
+"""

@@ -20,6 +20,8 @@ CASES = [
     (transfers.basic_clean, transfers.BASIC_CLEAN_SQL),
     (transfers.export_csv_round_trip, transfers.EXPORT_CSV_ROUND_TRIP_SQL),
     (transfers.preview_ordered, transfers.PREVIEW_ORDERED_SQL),
+    (transfers.account_flows, transfers.ACCOUNT_FLOWS_SQL),
+    (tickets.sales_by_case, tickets.SALES_BY_CASE_SQL),
     (uploads.file_catalog, uploads.FILE_CATALOG_SQL),
     (uploads.audit_uploads, uploads.AUDIT_UPLOADS_SQL),
     (uploads.audit_uploads_archive_endpoint, uploads.AUDIT_UPLOADS_ARCHIVE_ENDPOINT_SQL),
