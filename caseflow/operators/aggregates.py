@@ -12,14 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from caseflow.functions.text import col_of
 from caseflow.operators.filters import is_numeric
 from caseflow.operators.quantiles import (MAX_VALUES_PER_TASK, exact_quantiles, materialize,
-                                          quantiles_from_counts, value_counts)
+                                          numeric_value, quantiles_from_counts, value_counts,
+                                          value_key)
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -86,7 +86,8 @@ def profile_columns(df: DataFrame, approximate: bool = False,
     distinct counts and interpolated quantiles, with NaN as one value that
     sorts above every number.  There is never one query per column.
     Approximate mode uses one aggregation with HyperLogLog++ and
-    ``percentile_approx``, whose quartiles are values present in the data.
+    ``percentile_approx`` per column, whose quartiles are values present in
+    the data.
     """
     if approximate:
         return _approximate_profile(df, probabilities, rsd, accuracy)
@@ -119,38 +120,35 @@ def profile_columns(df: DataFrame, approximate: bool = False,
 
 def _approximate_profile(df: DataFrame, probabilities: Sequence[float], rsd: float,
                          accuracy: int) -> DataFrame:
+    """Approximate profile from one aggregation over the unpivoted columns.
+
+    Each column gets one HyperLogLog++ sketch and (numeric columns) one
+    quantile sketch, merged from per-partition partial aggregates; a long
+    layout keeps the aggregation buffer small even for wide tables.
+    """
+    spark = df.sparkSession
     fields = df.schema.fields
+    cells = F.array(*[F.struct(
+        F.lit(i).alias("column_index"), value_key(f).alias("v"),
+        (numeric_value(f) if is_numeric(f.dataType) else F.lit(None).cast("double")).alias("x"))
+        for i, f in enumerate(fields)])
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
-        ref = col_of(f.name)
-        if isinstance(f.dataType, T.MapType):
-            # Maps are not comparable; their sorted entries stand for them.
-            ref = F.array_sort(F.map_entries(ref))
-        aggs.append(F.count(ref).alias(f"c{i}"))
-        aggs.append(F.approx_count_distinct(ref, rsd).alias(f"d{i}"))
-        if is_numeric(f.dataType):
-            aggs.append(F.percentile_approx(ref.cast("double"), probs, accuracy).alias(f"q{i}"))
-    wide = df.agg(*aggs)
-    null_quartiles = F.lit(None).cast(T.ArrayType(T.DoubleType()))
+    stats = {r["column_index"]: r for r in df.select(F.inline(cells)).groupBy("column_index").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("v").alias("count"),
+        F.approx_count_distinct("v", rsd).alias("distinct"),
+        F.percentile_approx("x", probs, accuracy).alias("q")).collect()}
+    names = _quantile_names(probabilities)
+    row_count = next(iter(stats.values()))["rows"] if stats else 0
     rows = []
     for i, f in enumerate(fields):
-        q = F.col(f"q{i}") if is_numeric(f.dataType) else null_quartiles
-        rows.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.lit(f.nullable).alias("nullable"),
-            F.col("__rows").alias("row_count"),
-            F.col(f"c{i}").alias("count"),
-            F.col(f"d{i}").alias("distinct_count"),
-            q.alias("q"),
-        ))
-    out = wide.select(F.inline(F.array(*rows)))
-    return out.select(
-        "column_name", "data_type", "nullable", "row_count", "count", "distinct_count",
-        *[F.col("q")[j].cast("double").alias(name)
-          for j, name in enumerate(_quantile_names(probabilities))],
-    )
+        st = stats.get(i)
+        q = list(st["q"]) if st is not None and st["q"] is not None else [None] * len(names)
+        rows.append((f.name, f.dataType.simpleString(), f.nullable, int(row_count),
+                     int(st["count"]) if st else 0, int(st["distinct"]) if st else 0,
+                     *[None if v is None else float(v) for v in q]))
+    schema = PROFILE_SCHEMA + "".join(f", {n} double" for n in names)
+    return spark.createDataFrame(rows, schema)
 
 
 def _quantile_names(probabilities: Sequence[float]) -> list[str]:
