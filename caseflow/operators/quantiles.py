@@ -27,18 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.functions.text import col_of
+from caseflow.operators.filters import is_numeric
 from caseflow.session import work_path
 
 # Largest number of distinct values whose quantiles are computed in one task.
 MAX_VALUES_PER_TASK = 1_000_000
 
-# Range partitions used by the distributed quantile path.
-RANK_PARTITIONS = 64
-
-
-def _numeric(dtype: T.DataType) -> bool:
-    return isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType,
-                              T.FloatType, T.DoubleType, T.DecimalType))
+# Distinct values per range partition in the distributed quantile path.
+VALUES_PER_RANGE = 1_000_000
 
 
 def value_key(field: T.StructField) -> Column:
@@ -78,7 +74,7 @@ def value_counts(df: DataFrame, fields: Sequence[T.StructField] | None = None) -
     cells = F.array(*[F.struct(
         F.lit(i).alias("column_index"),
         value_key(f).alias("v"),
-        (numeric_value(f) if _numeric(f.dataType) else F.lit(None).cast("double")).alias("x"))
+        (numeric_value(f) if is_numeric(f.dataType) else F.lit(None).cast("double")).alias("x"))
         for i, f in enumerate(fields)])
     return (df.select(F.inline(cells))
             .groupBy("column_index", "v", "x")
@@ -103,11 +99,17 @@ def _quantile_targets(total: int, probabilities: Sequence[float]) -> list[tuple[
 
 
 def _values_at_ranks(counts: DataFrame, targets: dict[int, set[int]],
-                     partitions: int = RANK_PARTITIONS) -> dict[tuple[int, int], float]:
+                     distinct_values: int) -> dict[tuple[int, int], float]:
     """Values at 0-based ranks (per column) of the sorted multiset that
     ``counts`` (column_index, x, n) describes, found without gathering a
-    column into one task."""
+    column into one task.
+
+    The value counts are range-partitioned into pieces of about
+    ``VALUES_PER_RANGE`` distinct values, so every running sum works on a
+    bounded piece however large the column is.
+    """
     spark = counts.sparkSession
+    partitions = max(1, -(-distinct_values // VALUES_PER_RANGE))
     ordered = materialize(
         counts.repartitionByRange(partitions, "column_index", "x")
         .withColumn("pid", F.spark_partition_id()), "quantile_ranges")
@@ -153,7 +155,8 @@ def quantiles_from_counts(counts: DataFrame, totals: dict[int, tuple[int, int]],
     if large:
         plan = {c: _quantile_targets(present[c][0], probabilities) for c in large}
         ranks = {c: {r for lo, hi, _ in t for r in (lo, hi)} for c, t in plan.items()}
-        values = _values_at_ranks(counts.filter(F.col("column_index").isin(large)), ranks)
+        values = _values_at_ranks(counts.filter(F.col("column_index").isin(large)), ranks,
+                                  sum(present[c][1] for c in large))
         for c, t in plan.items():
             qs = []
             for lo, hi, frac in t:
