@@ -93,11 +93,13 @@ def audit_archives(manifest: DataFrame, members: DataFrame) -> DataFrame:
     archives = manifest.filter(F.col("path").endswith(".zip")).select("path")
     joined = archives.join(per_archive, "path", "left")
     corrupt = F.coalesce(F.col("corrupt"), F.lit(False))
-    reason = F.when(corrupt, F.lit("corrupt")).when(F.coalesce(F.col("bad"), F.lit(0)) > 0, F.lit("member"))
+    members_n = F.coalesce(F.col("members"), F.lit(0))
+    bad_n = F.coalesce(F.col("bad"), F.lit(0))
+    reason = F.when(corrupt, F.lit("corrupt")).when(bad_n > 0, F.lit("member"))
     return joined.select(
         "path",
-        F.when(corrupt, F.lit(0)).otherwise(F.coalesce(F.col("members"), F.lit(0))).cast("bigint").alias("member_count"),
-        F.when(corrupt, F.lit(0)).otherwise(F.coalesce(F.col("bad"), F.lit(0))).cast("bigint").alias("bad_members"),
+        F.when(corrupt, F.lit(0)).otherwise(members_n).cast("bigint").alias("member_count"),
+        F.when(corrupt, F.lit(0)).otherwise(bad_n).cast("bigint").alias("bad_members"),
         reason.isNull().alias("allowed"),
         reason.alias("reason"),
     )

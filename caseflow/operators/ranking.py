@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from caseflow.functions.text import col_of
 
 
-def preview_rows(df: DataFrame, n: int = 100, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+def preview_rows(df: DataFrame, n: int = 100,
+                 order_by: Sequence[str | Column] | None = None) -> DataFrame:
     """The first ``n`` rows; in a repeatable order when ``order_by`` is given.
 
     An ordered limit plans as a top-k (each partition keeps ``n`` rows

@@ -266,8 +266,8 @@ def clean_ticket_files(spark: SparkSession, path: str | Sequence[str], target: s
 
     The output replaces the target; with ``files`` it is spread evenly over
     that many part files (the service uses ten), otherwise adaptive
-    execution sizes the files.  Repeated lines are kept and an empty result is allowed.
-    Raw, typed and valid counts come from the write itself.
+    execution sizes the files.  Repeated lines are kept and an empty result
+    is allowed.  Raw, typed and valid counts come from the write itself.
     """
     counter = StageCounter()
     raw = counter.mark(read_ticket_files(spark, path, encoding), "raw")
