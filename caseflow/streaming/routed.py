@@ -11,13 +11,14 @@ from caseflow.plans.ingest import (generic_output, route_report, routed_lines, t
 from caseflow.plans.tickets import PARTITION_COLUMNS
 from caseflow.session import prepare_session
 from caseflow.sinks.files import write_parquet, write_parquet_partitioned
-from caseflow.streaming.tickets import run_stream, ticket_file_stream
+from caseflow.streaming.tickets import FILES_PER_TRIGGER, run_stream, ticket_file_stream
 
 BATCH_COLUMN = "batch_id"
 
 
 def ingest_routed_incremental(spark: SparkSession, root: str, target: str, checkpoint: str,
-                              available_now: bool = True, max_files_per_trigger: int | None = None,
+                              available_now: bool = True,
+                              max_files_per_trigger: int | None = FILES_PER_TRIGGER,
                               timeout: float | None = None) -> StreamingQuery:
     """Route each newly arrived upload and append its cleaned rows.
 
@@ -53,7 +54,7 @@ def read_routed_report(spark: SparkSession, target: str) -> DataFrame:
 
 def audit_uploads_incremental(spark: SparkSession, manifest_dir: str, target: str,
                               checkpoint: str, available_now: bool = True,
-                              max_files_per_trigger: int | None = None,
+                              max_files_per_trigger: int | None = FILES_PER_TRIGGER,
                               timeout: float | None = None) -> StreamingQuery:
     """Audit manifest rows as they arrive (Parquet files under
     ``manifest_dir``), appending path, case_id and reject_reason."""

@@ -22,9 +22,14 @@ from caseflow.plans.tickets import (DATED_COLUMNS, TICKET_HEADERS, clean_tickets
 from caseflow.session import prepare_session
 from caseflow.sources.csv import NULL_MARKER, all_text_schema, file_path_column
 
+# Files handed to one micro-batch by default: a backlog of uploads is worked
+# off in bounded batches instead of one batch holding everything.
+FILES_PER_TRIGGER = 1000
+
 
 def ticket_file_stream(spark: SparkSession, root: str, pattern: str = "data/*/*",
-                       encoding: str = "GBK", max_files_per_trigger: int | None = None) -> DataFrame:
+                       encoding: str = "GBK",
+                       max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Newly arrived ticket files as a stream of text lines.
 
     Adds ``source_file`` (relative to ``root``) and ``case_id``.
@@ -56,7 +61,8 @@ def run_stream(writer, available_now: bool, timeout: float | None = None) -> Str
 
 
 def ingest_tickets_incremental(spark: SparkSession, root: str, target: str, checkpoint: str,
-                               available_now: bool = True, max_files_per_trigger: int | None = None,
+                               available_now: bool = True,
+                               max_files_per_trigger: int | None = FILES_PER_TRIGGER,
                                timeout: float | None = None) -> StreamingQuery:
     """Clean each new ticket file and append its valid rows under its case.
 
@@ -80,7 +86,8 @@ def read_ingested_tickets(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_ticket_rejects(spark: SparkSession, root: str, target: str, checkpoint: str,
-                          available_now: bool = True, max_files_per_trigger: int | None = None,
+                          available_now: bool = True,
+                          max_files_per_trigger: int | None = FILES_PER_TRIGGER,
                           timeout: float | None = None) -> StreamingQuery:
     """Quarantine rejected lines of each new ticket file.
 
@@ -98,7 +105,8 @@ def stream_ticket_rejects(spark: SparkSession, root: str, target: str, checkpoin
 
 
 def stream_sales_by_sport(spark: SparkSession, root: str, target: str, checkpoint: str,
-                          available_now: bool = True, max_files_per_trigger: int | None = None,
+                          available_now: bool = True,
+                          max_files_per_trigger: int | None = FILES_PER_TRIGGER,
                           timeout: float | None = None) -> StreamingQuery:
     """Keep valid ticket count, total and average amount per sport current.
 

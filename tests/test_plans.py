@@ -41,3 +41,9 @@ def test_skewed_terminal_summary_has_partial_aggregation(spark):
     assert "partial_sum" in plan and "partial_count" in plan
     logical = df._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in logical
+
+
+def test_top_files_limit_each_case_before_the_shuffle(spark):
+    from caseflow.jobs import uploads
+    plan = _plan(uploads.top_files(spark, tables_dir("sf0.01")))
+    assert "WindowGroupLimit" in plan
