@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.text import col_of
 from caseflow.operators.filters import is_numeric
-from caseflow.operators.quantiles import (MAX_VALUES_PER_TASK, exact_quantiles, materialize,
+from caseflow.operators.quantiles import (MAX_VALUES_PER_TASK, exact_quantiles,
                                           numeric_value, quantiles_from_counts, value_counts,
                                           value_key)
+from caseflow.sinks.files import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from caseflow.functions.text import col_of
 from caseflow.operators.filters import is_numeric
-from caseflow.session import work_path
+from caseflow.sinks.files import materialize
 
 # Largest number of distinct values whose quantiles are computed in one task.
 MAX_VALUES_PER_TASK = 1_000_000
@@ -81,14 +81,6 @@ def value_counts(df: DataFrame, fields: Sequence[T.StructField] | None = None) -
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back, cutting the
-    lineage so later steps do not recompute it."""
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _quantile_targets(total: int, probabilities: Sequence[float]) -> list[tuple[int, int, float]]:
     out = []
     for p in probabilities:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.files import base_name
 from caseflow.plans.tickets import (DATED_COLUMNS, PARTITION_COLUMNS, TICKET_HEADERS, is_valid,
                                     read_ticket_files, type_tickets)
-from caseflow.sinks.files import write_parquet, write_parquet_partitioned
+from caseflow.sinks.files import materialize, write_parquet, write_parquet_partitioned
 
 ROUTE_TICKETS = "tickets"
 ROUTE_GENERIC = "generic"
@@ -119,10 +119,12 @@ def ingest_routed(spark: SparkSession, root: str, ticket_target: str, generic_ta
 
     Ticket rows are written partitioned by province and sport (with their
     source file); generic rows as Parquet.  Both writes replace their
-    targets.  The report is returned as a DataFrame over the same input;
-    each of the three outputs reads only the columns it needs.
+    targets.  The uploads are parsed once into a scratch table in the
+    shared work folder; the two writes and the returned report read only
+    the columns they need from it.
     """
-    routed = routed_lines(read_uploads(spark, root, pattern, encoding))
+    routed = materialize(routed_lines(read_uploads(spark, root, pattern, encoding)),
+                         "routed_lines")
     write_parquet_partitioned(ticket_output(routed), ticket_target, PARTITION_COLUMNS)
     write_parquet(generic_output(routed), generic_target)
     return route_report(routed)

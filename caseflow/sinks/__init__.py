@@ -1,10 +1,10 @@
 """Writers: CSV, Parquet (balanced or partitioned) and JDBC."""
 
-from caseflow.sinks.files import (write_csv, write_csv_single, write_parquet,
+from caseflow.sinks.files import (materialize, write_csv, write_csv_single, write_parquet,
                                   write_parquet_balanced, write_parquet_partitioned)
 from caseflow.sinks.jdbc import write_jdbc
 
 __all__ = [
-    "write_csv", "write_csv_single", "write_jdbc", "write_parquet", "write_parquet_balanced",
+    "materialize", "write_csv", "write_csv_single", "write_jdbc", "write_parquet", "write_parquet_balanced",
     "write_parquet_partitioned",
 ]

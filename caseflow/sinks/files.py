@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from caseflow.functions.text import col_of
-from caseflow.session import prepare_session
+from caseflow.session import prepare_session, work_path
 
 
 def _csv_writer(df: DataFrame, encoding: str, delimiter: str, mode: str):
@@ -64,3 +64,17 @@ def write_parquet_partitioned(df: DataFrame, path: str, by: Sequence[str],
     """
     balanced = df.hint("rebalance", *[col_of(c) for c in by])
     balanced.write.mode(mode).partitionBy(*by).parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the session's shared work folder and
+    read it back.
+
+    This cuts the lineage: later steps read the written table instead of
+    recomputing ``df`` (for example re-parsing uploaded text), and a lost
+    executor costs a re-read, not a recomputation.  The copy is scratch
+    under the shared folder and can be removed once the run is over.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

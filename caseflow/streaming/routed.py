@@ -10,7 +10,7 @@ from caseflow.operators.audit import audit_files
 from caseflow.plans.ingest import (generic_output, route_report, routed_lines, ticket_output)
 from caseflow.plans.tickets import PARTITION_COLUMNS
 from caseflow.session import prepare_session
-from caseflow.sinks.files import write_parquet, write_parquet_partitioned
+from caseflow.sinks.files import materialize, write_parquet, write_parquet_partitioned
 from caseflow.streaming.tickets import FILES_PER_TRIGGER, run_stream, ticket_file_stream
 
 BATCH_COLUMN = "batch_id"
@@ -27,15 +27,15 @@ def ingest_routed_incremental(spark: SparkSession, root: str, target: str, check
     the batch id, replacing only that batch's folders.  A batch replayed
     after a failure therefore rewrites the same rows instead of adding
     them again; the file source never hands a finished file out twice.
-    Each output re-reads the batch's files rather than caching the parsed
-    lines, which measured cheaper than building an in-memory copy.
+    The batch's files are parsed once into a scratch table in the shared
+    work folder, from which the three outputs are written.
     A file is always processed whole within one batch, so per-file
     deduplication of generic lines stays exact.
     """
     lines = ticket_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger).drop("case_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        routed = routed_lines(batch)
+        routed = materialize(routed_lines(batch), f"routed_batch_{batch_id}")
         part = f"{BATCH_COLUMN}={batch_id}"
         write_parquet_partitioned(ticket_output(routed), f"{target}/tickets/{part}",
                                   PARTITION_COLUMNS)
