@@ -191,11 +191,21 @@ def duplicate_numbers(clean: DataFrame, source: str = "source_file") -> DataFram
 
 
 def distinct_terminals_estimate(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per province: exact rows, estimated distinct terminals and tickets."""
-    return clean.groupBy("province").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("terminal_id", rsd).alias("terminals"),
-        F.approx_count_distinct("ticket_number", rsd).alias("tickets"),
+    """Per province: exact rows, estimated distinct terminals and tickets.
+
+    The two estimates are computed in a long layout, one HyperLogLog++
+    sketch per (province, column), which keeps each aggregation buffer
+    small; the per-province rows are then put side by side.
+    """
+    pairs = F.array(F.struct(F.lit("terminals").alias("k"), F.col("terminal_id").alias("v")),
+                    F.struct(F.lit("tickets").alias("k"), F.col("ticket_number").alias("v")))
+    long = (clean.select("province", F.inline(pairs))
+            .groupBy("province", "k")
+            .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("v", rsd).alias("d")))
+    return long.groupBy("province").agg(
+        F.max(F.when(F.col("k") == "terminals", F.col("rows"))).alias("rows"),
+        F.max(F.when(F.col("k") == "terminals", F.col("d"))).alias("terminals"),
+        F.max(F.when(F.col("k") == "tickets", F.col("d"))).alias("tickets"),
     )
 
 
