@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.operators.aggregates import StageCounter, group_summary
 from caseflow.operators.filters import (filter_threshold, filter_time_range, register_view,
                                         require_rows)
-from caseflow.sinks.files import write_csv_single, write_parquet
+from caseflow.sinks.files import write_csv, write_csv_single, write_parquet
 from caseflow.sources.csv import scan_csv
 
 ANALYSIS_TYPES = ("threshold", "time_series", "group")
@@ -49,18 +49,23 @@ def build_analysis(df: DataFrame, analysis_type: str, threshold: float | None =
 def analyze(df: DataFrame, analysis_type: str, target: str, threshold: float | None = None,
             time_range: str | None = None, group_by: str | None = None,
             value: str = "amount", time_column: str = "time",
-            view_name: str | None = "raw_data") -> AnalysisResult:
-    """Run one analysis over ``df`` and export it as one CSV file at ``target``.
+            view_name: str | None = "raw_data", single_file: bool = True) -> AnalysisResult:
+    """Run one analysis over ``df`` and export it as CSV at ``target``.
 
     Fails on empty input before anything is written; the target folder is
-    replaced.  Returns the path, the exported row count and the result.
+    replaced.  The service exports one CSV file, which one task writes after
+    the scan and filter ran in parallel; with ``single_file=False`` the
+    export is written in parallel part files instead, which suits large
+    threshold or range results.  Returns the path, the exported row count
+    and the result.
     """
     require_rows(df, "input")
     if view_name:
         register_view(df, view_name)
     result = build_analysis(df, analysis_type, threshold, time_range, group_by, value, time_column)
     counter = StageCounter()
-    write_csv_single(counter.mark(result, "result"), target)
+    writer = write_csv_single if single_file else write_csv
+    writer(counter.mark(result, "result"), target)
     return AnalysisResult(target, counter.counts()["result"], result)
 
 

@@ -75,6 +75,8 @@ def test_analyses(spark, scratch_dir):
     res = analysis.analyze_file(spark, path, "time_series", out,
                                 time_range=" 2021-01-01 , 2021-01-02 ")
     assert res.count == 2
+    res = analysis.analyze_file(spark, path, "threshold", out, threshold=5, single_file=False)
+    assert res.count == 3
     res = analysis.analyze_file(spark, path, "group", out, group_by="category")
     got = {r.category: (r["count"], r.total_amount, r.avg_amount) for r in res.data.collect()}
     assert got == {"a": (2, 10.0, 10.0), "b": (1, 30.0, 30.0), None: (1, 20.0, 20.0)}
