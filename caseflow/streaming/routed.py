@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.operators.audit import audit_files
@@ -55,11 +56,17 @@ def read_routed_report(spark: SparkSession, target: str) -> DataFrame:
 def audit_uploads_incremental(spark: SparkSession, manifest_dir: str, target: str,
                               checkpoint: str, available_now: bool = True,
                               max_files_per_trigger: int | None = FILES_PER_TRIGGER,
-                              timeout: float | None = None) -> StreamingQuery:
+                              timeout: float | None = None,
+                              schema: T.StructType | str | None = None) -> StreamingQuery:
     """Audit manifest rows as they arrive (Parquet files under
-    ``manifest_dir``), appending path, case_id and reject_reason."""
+    ``manifest_dir``), appending path, case_id and reject_reason.
+
+    Without ``schema`` the manifest schema is read from the files already
+    present; pass it to start the stream before the first file lands.
+    """
     prepare_session(spark)
-    schema = spark.read.parquet(manifest_dir).schema
+    if schema is None:
+        schema = spark.read.parquet(manifest_dir).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

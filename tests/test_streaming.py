@@ -88,6 +88,7 @@ def test_upload_audit_stream_equals_batch(spark, scratch_dir):
     src = os.path.join(scratch_dir, "manifest")
     manifest.repartitionByRange(3, "modified").write.parquet(src)
     out, ckpt = os.path.join(scratch_dir, "a"), os.path.join(scratch_dir, "ck")
-    routed.audit_uploads_incremental(spark, src, out, ckpt, max_files_per_trigger=1)
+    routed.audit_uploads_incremental(spark, src, out, ckpt, max_files_per_trigger=1,
+                                     schema=manifest.schema)
     routed.audit_uploads_incremental(spark, src, out, ckpt)
     assert _rows(routed.read_audits(spark, out)) == _rows(audit_files(manifest))
