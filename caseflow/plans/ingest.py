@@ -6,8 +6,10 @@ reported, not loaded.  Ticket files are cleaned with the ticket rules and
 written partitioned by province and sport; generic files are cleaned one
 file at a time (lines with a null or empty field dropped, then repeated
 lines within the file) and written as Parquet.  Every file gets a report
-row with its input and output line counts, so one bad file never stops the
-run.
+row with its input and output line counts, so a file with no route is
+reported instead of stopping the run.  Every upload is read under the
+ticket header, which is checked: a file with another layout fails the read
+rather than being bound by position.
 """
 
 from __future__ import annotations
@@ -29,8 +31,6 @@ ROUTE_NONE = "none"
 # A file name containing this text is a ticket file.
 TICKET_NAME_MARK = "竞彩"
 
-REPORT_SCHEMA = "source_file string, route string, input_rows bigint, output_rows bigint"
-
 
 def route_of(file_name: Column) -> Column:
     """'tickets', 'generic' or 'none' for a file name."""

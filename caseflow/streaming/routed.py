@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.operators.audit import audit_files
-from caseflow.plans.ingest import (generic_output, route_report, routed_lines, ticket_output)
+from caseflow.plans.ingest import generic_output, route_report, routed_lines, ticket_output
 from caseflow.plans.tickets import PARTITION_COLUMNS
 from caseflow.session import prepare_session
 from caseflow.sinks.files import materialize, write_parquet, write_parquet_partitioned
@@ -33,7 +33,8 @@ def ingest_routed_incremental(spark: SparkSession, root: str, target: str, check
     A file is always processed whole within one batch, so per-file
     deduplication of generic lines stays exact.
     """
-    lines = ticket_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger).drop("case_id")
+    lines = ticket_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
+    lines = lines.drop("case_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         routed = materialize(routed_lines(batch), f"routed_batch_{batch_id}")
@@ -77,4 +78,5 @@ def audit_uploads_incremental(spark: SparkSession, manifest_dir: str, target: st
 
 
 def read_audits(spark: SparkSession, target: str) -> DataFrame:
+    """The audits committed so far by the incremental upload audit."""
     return spark.read.parquet(target).select("path", "case_id", F.col("reject_reason"))
