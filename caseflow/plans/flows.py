@@ -21,7 +21,12 @@ def account_flows(transfers: DataFrame, copy_key: str = "txn_no") -> DataFrame:
     counterparty count is planned as a two-level aggregation, so no account
     is gathered into one task.
     """
-    once = transfers.dropDuplicates([copy_key])
+    # Copies are equal in every column, so deduplicating the columns used
+    # here equals deduplicating by the copy key; grouping on all of them
+    # keeps the deduplication a hash aggregation (keeping the first row per
+    # key would need a sort-based one for text columns).
+    once = transfers.select(copy_key, "account_no", "direction", "amount",
+                            "counterparty_no").dropDuplicates()
     amount = F.col("amount")
     usable = amount.isNotNull() & ~F.isnan(amount)
     inflow = F.col("direction") == DIRECTION_IN
