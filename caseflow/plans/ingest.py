@@ -7,9 +7,8 @@ written partitioned by province and sport; generic files are cleaned one
 file at a time (lines with a null or empty field dropped, then repeated
 lines within the file) and written as Parquet.  Every file gets a report
 row with its input and output line counts, so a file with no route is
-reported instead of stopping the run.  Every upload is read under the
-ticket header, which is checked: a file with another layout fails the read
-rather than being bound by position.
+reported instead of stopping the run; so is a file whose header is not the
+ticket layout, which is never bound to the ticket columns by position.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from caseflow.functions.files import base_name
 from caseflow.plans.tickets import (DATED_COLUMNS, PARTITION_COLUMNS, TICKET_HEADERS, is_valid,
                                     read_ticket_files, type_tickets)
 from caseflow.sinks.files import materialize, write_parquet, write_parquet_partitioned
+from caseflow.sources.csv import scan_csv_strings
 
 ROUTE_TICKETS = "tickets"
 ROUTE_GENERIC = "generic"
@@ -55,21 +55,38 @@ def case_of(source_file: Column) -> Column:
     return F.regexp_extract(source_file, r"(?:^|/)data/([^/]+)/", 1)
 
 
-def routed_lines(lines: DataFrame) -> DataFrame:
+def _header_row() -> Column:
+    """True for a line whose fields are exactly the ticket header."""
+    cond = F.lit(True)
+    for header in TICKET_HEADERS:
+        cond = cond & (F.col(f"`{header}`") == F.lit(header))
+    return F.coalesce(cond, F.lit(False))
+
+
+def routed_lines(rows: DataFrame) -> DataFrame:
     """Add ``route`` and the ticket validity / generic completeness flags.
 
-    ``lines`` holds the raw text columns under the ticket headers plus
-    ``source_file``.
+    ``rows`` holds every line of every upload, header lines included, as
+    text under the ticket headers plus ``source_file``.  A file is routed
+    by name only when one of its lines is the ticket header; a file with
+    another layout gets route 'none' and is reported, not loaded.  The
+    per-file layout flags are one small row per file joined back to the
+    lines.  Header lines stay (flagged) so the report can list every file.
     """
-    route = route_of(base_name("source_file"))
+    flagged = rows.withColumn("__header", _header_row())
+    layouts = flagged.groupBy("source_file").agg(F.max("__header").alias("__layout_ok"))
+    route = (F.when(F.col("__layout_ok"), route_of(base_name("source_file")))
+             .otherwise(F.lit(ROUTE_NONE)))
     complete = F.lit(True)
     for header in TICKET_HEADERS:
         c = F.col(f"`{header}`")
         complete = complete & c.isNotNull() & (c != "")
-    typed = type_tickets(lines.withColumn("route", route),
-                         keep=["source_file", "route", *TICKET_HEADERS])
-    return typed.select("*", is_valid().alias("__valid"),
-                        F.coalesce(complete, F.lit(False)).alias("__complete"))
+    typed = type_tickets(flagged.join(layouts, "source_file").withColumn("route", route),
+                         keep=["source_file", "route", "__header", "__layout_ok",
+                               *TICKET_HEADERS])
+    body = ~F.col("__header")
+    return typed.select("*", (is_valid() & body).alias("__valid"),
+                        (F.coalesce(complete, F.lit(False)) & body).alias("__complete"))
 
 
 def _raw_header_columns(df: DataFrame) -> list[Column]:
@@ -81,11 +98,16 @@ def route_report(routed: DataFrame) -> DataFrame:
     raw_row = F.struct(*_raw_header_columns(routed))
     generic_kept = F.when((F.col("route") == ROUTE_GENERIC) & F.col("__complete"), raw_row)
     return (routed.groupBy("source_file", "route")
-            .agg(F.count(F.lit(1)).alias("input_rows"),
+            .agg(F.count(F.when(~F.col("__header"), F.lit(1))).alias("body_rows"),
+                 F.count(F.lit(1)).alias("all_rows"),
+                 F.max("__layout_ok").alias("layout_ok"),
                  F.count(F.when((F.col("route") == ROUTE_TICKETS) & F.col("__valid"), F.lit(1)))
                  .alias("ticket_rows"),
                  F.count_distinct(generic_kept).alias("generic_rows"))
-            .select("source_file", "route", "input_rows",
+            .select("source_file", "route",
+                    # A file in another layout still starts with its own header line.
+                    F.when(F.col("layout_ok"), F.col("body_rows"))
+                    .otherwise(F.col("all_rows") - 1).cast("bigint").alias("input_rows"),
                     F.when(F.col("route") == ROUTE_TICKETS, F.col("ticket_rows"))
                     .when(F.col("route") == ROUTE_GENERIC, F.col("generic_rows"))
                     .otherwise(F.lit(0)).cast("bigint").alias("output_rows")))
@@ -113,6 +135,16 @@ def read_uploads(spark: SparkSession, root: str, pattern: str = "data/*/*",
             .drop("source_path"))
 
 
+def read_upload_rows(spark: SparkSession, root: str, pattern: str = "data/*/*",
+                     encoding: str = "GBK") -> DataFrame:
+    """Every line of every upload under ``root``, header lines included,
+    under the ticket headers, with ``source_file`` relative to the root."""
+    rows = scan_csv_strings(spark, f"{root.rstrip('/')}/{pattern}", TICKET_HEADERS,
+                            encoding=encoding, with_source=True, header=False)
+    return (rows.withColumn("source_file", relative_source(F.col("source_path"), root))
+            .drop("source_path"))
+
+
 def ingest_routed(spark: SparkSession, root: str, ticket_target: str, generic_target: str,
                   pattern: str = "data/*/*", encoding: str = "GBK") -> DataFrame:
     """Route, clean and write every uploaded file; return the per-file report.
@@ -123,7 +155,7 @@ def ingest_routed(spark: SparkSession, root: str, ticket_target: str, generic_ta
     shared work folder; the two writes and the returned report read only
     the columns they need from it.
     """
-    routed = materialize(routed_lines(read_uploads(spark, root, pattern, encoding)),
+    routed = materialize(routed_lines(read_upload_rows(spark, root, pattern, encoding)),
                          "routed_lines")
     write_parquet_partitioned(ticket_output(routed), ticket_target, PARTITION_COLUMNS)
     write_parquet(generic_output(routed), generic_target)

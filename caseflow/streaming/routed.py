@@ -30,11 +30,11 @@ def ingest_routed_incremental(spark: SparkSession, root: str, target: str, check
     them again; the file source never hands a finished file out twice.
     The batch's files are parsed once into a scratch table in the shared
     work folder, from which the three outputs are written.
-    A file is always processed whole within one batch, so per-file
-    deduplication of generic lines stays exact.
+    A file is always processed whole within one batch, so per-file layout
+    checks and deduplication of generic lines stay exact.
     """
-    lines = ticket_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
-    lines = lines.drop("case_id")
+    lines = ticket_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger,
+                               header=False).drop("case_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         routed = materialize(routed_lines(batch), f"routed_batch_{batch_id}")

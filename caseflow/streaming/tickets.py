@@ -29,14 +29,19 @@ FILES_PER_TRIGGER = 1000
 
 def ticket_file_stream(spark: SparkSession, root: str, pattern: str = "data/*/*",
                        encoding: str = "GBK",
-                       max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+                       max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+                       header: bool = True) -> DataFrame:
     """Newly arrived ticket files as a stream of text lines.
 
-    Adds ``source_file`` (relative to ``root``) and ``case_id``.
+    Adds ``source_file`` (relative to ``root``) and ``case_id``.  Each
+    file's header must be the ticket header: a file with another layout
+    fails the stream rather than being bound by position.  With ``header``
+    false the header lines arrive as ordinary rows instead.
     """
     prepare_session(spark)
     reader = (spark.readStream.schema(all_text_schema(TICKET_HEADERS))
-              .option("header", True)
+              .option("header", header)
+              .option("enforceSchema", not header)
               .option("encoding", encoding)
               .option("mode", "PERMISSIVE")
               .option("nullValue", NULL_MARKER))

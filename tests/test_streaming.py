@@ -62,12 +62,21 @@ def test_routed_stream_equals_batch_and_reports_unrouted(spark, scratch_dir):
     full = [["1"] * 13, ["1"] * 13, ["2"] * 12 + [""], ["3"] * 13]
     _upload(root, "c1", "tickets_1.CSV", full, 1_700_000_010)
     _upload(root, "c2", "notes.csv.bak", DIRTY_LINES[:3], 1_700_000_020)
+    # Made-up uploads whose header is not the ticket layout.
+    for name, stamp in (("other.csv", 1_700_000_030), ("竞彩_2.csv", 1_700_000_040)):
+        path = os.path.join(root, "data", "c3", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="GBK") as fh:
+            fh.write("编号,名称\n1,甲\n2,乙\n")
+        os.utime(path, (stamp, stamp))
     out = os.path.join(scratch_dir, "out")
     report = ingest.ingest_routed(spark, root, os.path.join(out, "t"), os.path.join(out, "g"))
     got = {r.source_file: (r.route, r.input_rows, r.output_rows) for r in report.collect()}
     assert got == {"data/c1/竞彩_1.csv": ("tickets", 8, 4),
                    "data/c1/tickets_1.CSV": ("generic", 4, 2),
-                   "data/c2/notes.csv.bak": ("none", 3, 0)}
+                   "data/c2/notes.csv.bak": ("none", 3, 0),
+                   "data/c3/other.csv": ("none", 2, 0),
+                   "data/c3/竞彩_2.csv": ("none", 2, 0)}
     target, ckpt = os.path.join(scratch_dir, "inc"), os.path.join(scratch_dir, "ckpt")
     routed.ingest_routed_incremental(spark, root, target, ckpt, max_files_per_trigger=1)
     routed.ingest_routed_incremental(spark, root, target, ckpt)
