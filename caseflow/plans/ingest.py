@@ -152,11 +152,11 @@ def ingest_routed(spark: SparkSession, root: str, ticket_target: str, generic_ta
     Ticket rows are written partitioned by province and sport (with their
     source file); generic rows as Parquet.  Both writes replace their
     targets.  The uploads are parsed once into a scratch table in the
-    shared work folder; the two writes and the returned report read only
-    the columns they need from it.
+    shared work folder; layout checks, typing, the two writes and the
+    returned report all read that columnar copy, never the text again.
     """
-    routed = materialize(routed_lines(read_upload_rows(spark, root, pattern, encoding)),
-                         "routed_lines")
+    rows = materialize(read_upload_rows(spark, root, pattern, encoding), "upload_rows")
+    routed = routed_lines(rows)
     write_parquet_partitioned(ticket_output(routed), ticket_target, PARTITION_COLUMNS)
     write_parquet(generic_output(routed), generic_target)
     return route_report(routed)

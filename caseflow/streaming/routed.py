@@ -29,7 +29,7 @@ def ingest_routed_incremental(spark: SparkSession, root: str, target: str, check
     after a failure therefore rewrites the same rows instead of adding
     them again; the file source never hands a finished file out twice.
     The batch's files are parsed once into a scratch table in the shared
-    work folder, from which the three outputs are written.
+    work folder; layout checks and the three outputs read that copy.
     A file is always processed whole within one batch, so per-file layout
     checks and deduplication of generic lines stay exact.
     """
@@ -37,7 +37,7 @@ def ingest_routed_incremental(spark: SparkSession, root: str, target: str, check
                                header=False).drop("case_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        routed = materialize(routed_lines(batch), f"routed_batch_{batch_id}")
+        routed = routed_lines(materialize(batch, f"upload_rows_batch_{batch_id}"))
         part = f"{BATCH_COLUMN}={batch_id}"
         write_parquet_partitioned(ticket_output(routed), f"{target}/tickets/{part}",
                                   PARTITION_COLUMNS)
