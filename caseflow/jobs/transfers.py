@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.operators.aggregates import group_summary
 from caseflow.operators.filters import filter_threshold
 from caseflow.operators.ranking import preview_rows
-from caseflow.plans import analysis, flows, generic
+from caseflow.plans import analysis, flows, generic, profiles_by_risk
 from caseflow.session import prepare_session, work_path
 from caseflow.sinks.files import write_csv
 from caseflow.sources.csv import NULL_MARKER
@@ -125,6 +125,12 @@ def account_flows(spark: SparkSession, tables: str) -> DataFrame:
     return flows.account_flows(table(spark, tables, "fund_transfers"))
 
 
+def users_by_province_and_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows and distinct users of the user-information tables per folded
+    province and risk level."""
+    return profiles_by_risk.users_by_province_and_risk(table(spark, tables, "user_profiles"))
+
+
 def preview_ordered(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
     """The first ``n`` transfers by txn_no."""
     return preview_rows(table(spark, tables, "fund_transfers"), n, ["txn_no"])
@@ -206,3 +212,15 @@ SELECT account_no,
 FROM (SELECT * FROM fund_transfers QUALIFY row_number() OVER (PARTITION BY txn_no) = 1)
 GROUP BY account_no
 """
+
+USERS_BY_PROVINCE_AND_RISK_SQL = """
+WITH once AS (SELECT DISTINCT * FROM user_profiles),
+folded AS (
+  SELECT user_id,
+         nullif(regexp_replace(trim(CASE WHEN province IN ('NULL', 'N/A') THEN NULL
+                                         ELSE province END, ' '), '省$', ''), '') AS province,
+         CASE WHEN risk_level IN ('NULL', 'N/A') THEN NULL ELSE risk_level END AS risk_level
+  FROM once)
+SELECT province, risk_level, count(*) AS rows, count(DISTINCT user_id) AS users
+FROM folded GROUP BY province, risk_level
+"""

@@ -21,6 +21,7 @@ CASES = [
     (transfers.export_csv_round_trip, transfers.EXPORT_CSV_ROUND_TRIP_SQL),
     (transfers.preview_ordered, transfers.PREVIEW_ORDERED_SQL),
     (transfers.account_flows, transfers.ACCOUNT_FLOWS_SQL),
+    (transfers.users_by_province_and_risk, transfers.USERS_BY_PROVINCE_AND_RISK_SQL),
     (tickets.sales_by_case, tickets.SALES_BY_CASE_SQL),
     (uploads.file_catalog, uploads.FILE_CATALOG_SQL),
     (uploads.audit_uploads, uploads.AUDIT_UPLOADS_SQL),
