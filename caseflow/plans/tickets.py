@@ -305,7 +305,7 @@ def write_clean_tickets_dated(raw: DataFrame, target: str) -> CleanReceipt:
     write_parquet_partitioned(valid, target, PARTITION_COLUMNS)
     counts = counter.counts()
     counts["written"] = counts["valid"]
-    return make_receipt("JINGCAI", target, counts)
+    return make_receipt("LOTTERY_DATED", target, counts)
 
 
 def clean_ticket_files_dated(spark: SparkSession, path: str | Sequence[str], target: str,
