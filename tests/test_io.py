@@ -31,7 +31,9 @@ def test_dialect_reader(spark, scratch_dir):
     with open(path, "w", encoding="GB18030") as fh:
         fh.write("编号;名称;金额\n1;甲;2.5\n2;;NaN\n")
     df = scan_csv_dialect(spark, path, ";", "GB18030")
-    assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "string", "double"]
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "string", "double"]
+    narrow = scan_csv_dialect(spark, path, ";", "GB18030", widen_integers=False)
+    assert narrow.schema.fields[0].dataType.simpleString() == "int"
     rows = sorted(df.collect(), key=lambda r: r[0])
     assert rows[0][1] == "甲" and rows[1][1] is None and rows[1][2] != rows[1][2]
     default = scan_csv_dialect(spark, path, None, None)
