@@ -7,13 +7,18 @@ written partitioned by province and sport; generic files are cleaned one
 file at a time (lines with a null or empty field dropped, then repeated
 lines within the file) and written as Parquet.  Every file gets a report
 row with its input and output line counts, so a file with no route is
-reported instead of stopping the run; so is a file whose header is not the
-ticket layout, which is never bound to the ticket columns by position.
+reported instead of stopping the run.  A file whose header is not the
+ticket layout is never bound to the ticket columns by position: a generic
+file in another layout is read under its own header, any other such file is
+reported with no route.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +36,10 @@ ROUTE_NONE = "none"
 # A file name containing this text is a ticket file.
 TICKET_NAME_MARK = "竞彩"
 
+# Largest upload whose header line is read through the binary-file source,
+# which cannot load a file over 2 GB into one value.
+MAX_LAYOUT_FILE_BYTES = 2_000_000_000
+
 
 def route_of(file_name: Column) -> Column:
     """'tickets', 'generic' or 'none' for a file name."""
@@ -145,8 +154,86 @@ def read_upload_rows(spark: SparkSession, root: str, pattern: str = "data/*/*",
             .drop("source_path"))
 
 
+def _first_lines(encoding: str):
+    def first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            heads = [bytes(c).split(b"\n", 1)[0].rstrip(b"\r").decode(encoding, "replace")
+                     for c in pdf["content"]]
+            yield pd.DataFrame({"path": pdf["path"], "header": heads})
+    return first_lines
+
+
+def _layout_columns(header: str) -> list[str]:
+    names = header.split(",")
+    if any(n == "" for n in names) or len(set(names)) != len(names):
+        return [f"c{i + 1}" for i in range(len(names))]
+    return names
+
+
+def load_other_layouts(spark: SparkSession, routed: DataFrame, root: str, target: str,
+                       encoding: str = "GBK",
+                       max_bytes: int = MAX_LAYOUT_FILE_BYTES) -> DataFrame | None:
+    """Basic-clean generic uploads whose header is not the ticket layout.
+
+    Only those files are touched: their header lines are read on the
+    executors (one small row per file), files are grouped by header, and
+    each layout is read in one Spark scan under its own column names,
+    cleaned per file (lines with a null or empty field dropped, then
+    repeated lines) and written to ``<target>/layout_<n>``.  Returns their
+    report rows (route 'generic'), or None when there are none.
+    """
+    named_generic = route_of(base_name("source_file")) == ROUTE_GENERIC
+    files = [r["source_file"] for r in routed.filter(~F.col("__layout_ok") & named_generic)
+             .select("source_file").distinct().collect()]
+    if not files:
+        return None
+    base = root.rstrip("/")
+    listing = (spark.read.format("binaryFile").load([f"{base}/{f}" for f in files])
+               .filter(F.col("length") <= max_bytes).select("path", "content"))
+    headers = listing.mapInPandas(_first_lines(encoding), "path string, header string").collect()
+    layouts: dict[str, list[str]] = {}
+    for row in headers:
+        layouts.setdefault(row["header"], []).append(row["path"])
+    reports = None
+    for k, (header, paths) in enumerate(sorted(layouts.items())):
+        columns = _layout_columns(header)
+        lines = scan_csv_strings(spark, paths, columns, encoding=encoding, check_header=False,
+                                 with_source=True)
+        lines = (lines.withColumn("source_file", relative_source(F.col("source_path"), root))
+                 .drop("source_path"))
+        fields = [F.col(f"`{c}`") for c in columns]
+        complete = F.lit(True)
+        for c in fields:
+            complete = complete & c.isNotNull() & (c != "")
+        kept = (lines.filter(F.coalesce(complete, F.lit(False)))
+                .select("source_file", *fields).dropDuplicates())
+        write_parquet(kept, f"{target.rstrip('/')}/layout_{k}")
+        report = lines.groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("input_rows"),
+            F.count_distinct(F.when(F.coalesce(complete, F.lit(False)), F.struct(*fields)))
+            .alias("output_rows"))
+        report = report.select("source_file", F.lit(ROUTE_GENERIC).alias("route"),
+                               F.col("input_rows").cast("bigint"),
+                               F.col("output_rows").cast("bigint"))
+        reports = report if reports is None else reports.unionByName(report)
+    return reports
+
+
+def routed_report(spark: SparkSession, routed: DataFrame, root: str, layouts_target: str,
+                  encoding: str = "GBK") -> DataFrame:
+    """The per-file report, with generic uploads in other layouts loaded by
+    ``load_other_layouts`` and reported as generic."""
+    report = route_report(routed)
+    others = load_other_layouts(spark, routed, root, layouts_target, encoding)
+    if others is None:
+        return report
+    return (report.join(others.select("source_file"), "source_file", "left_anti")
+            .unionByName(others))
+
+
 def ingest_routed(spark: SparkSession, root: str, ticket_target: str, generic_target: str,
-                  pattern: str = "data/*/*", encoding: str = "GBK") -> DataFrame:
+                  pattern: str = "data/*/*", encoding: str = "GBK",
+                  layouts_target: str | None = None) -> DataFrame:
     """Route, clean and write every uploaded file; return the per-file report.
 
     Ticket rows are written partitioned by province and sport (with their
@@ -154,9 +241,12 @@ def ingest_routed(spark: SparkSession, root: str, ticket_target: str, generic_ta
     targets.  The uploads are parsed once into a scratch table in the
     shared work folder; layout checks, typing, the two writes and the
     returned report all read that columnar copy, never the text again.
+    Generic uploads in other header layouts are cleaned under their own
+    columns into ``layouts_target`` (default: beside the generic target).
     """
     rows = materialize(read_upload_rows(spark, root, pattern, encoding), "upload_rows")
     routed = routed_lines(rows)
     write_parquet_partitioned(ticket_output(routed), ticket_target, PARTITION_COLUMNS)
     write_parquet(generic_output(routed), generic_target)
-    return route_report(routed)
+    return routed_report(spark, routed, root,
+                         layouts_target or f"{generic_target.rstrip('/')}_layouts", encoding)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.operators.audit import audit_files
-from caseflow.plans.ingest import generic_output, route_report, routed_lines, ticket_output
+from caseflow.plans.ingest import generic_output, routed_lines, routed_report, ticket_output
 from caseflow.plans.tickets import PARTITION_COLUMNS
 from caseflow.session import prepare_session
 from caseflow.sinks.files import materialize, write_parquet, write_parquet_partitioned
@@ -42,7 +42,8 @@ def ingest_routed_incremental(spark: SparkSession, root: str, target: str, check
         write_parquet_partitioned(ticket_output(routed), f"{target}/tickets/{part}",
                                   PARTITION_COLUMNS)
         write_parquet(generic_output(routed), f"{target}/generic/{part}")
-        write_parquet(route_report(routed), f"{target}/report/{part}")
+        report = routed_report(spark, routed, root, f"{target}/generic_layouts/{part}")
+        write_parquet(report, f"{target}/report/{part}")
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return run_stream(writer, available_now, timeout)

@@ -75,8 +75,11 @@ def test_routed_stream_equals_batch_and_reports_unrouted(spark, scratch_dir):
     assert got == {"data/c1/竞彩_1.csv": ("tickets", 8, 4),
                    "data/c1/tickets_1.CSV": ("generic", 4, 2),
                    "data/c2/notes.csv.bak": ("none", 3, 0),
-                   "data/c3/other.csv": ("none", 2, 0),
+                   "data/c3/other.csv": ("generic", 2, 2),
                    "data/c3/竞彩_2.csv": ("none", 2, 0)}
+    layout = spark.read.parquet(os.path.join(out, "g_layouts", "layout_0"))
+    assert layout.columns == ["source_file", "编号", "名称"]
+    assert sorted(tuple(r)[1:] for r in layout.collect()) == [("1", "甲"), ("2", "乙")]
     target, ckpt = os.path.join(scratch_dir, "inc"), os.path.join(scratch_dir, "ckpt")
     routed.ingest_routed_incremental(spark, root, target, ckpt, max_files_per_trigger=1)
     routed.ingest_routed_incremental(spark, root, target, ckpt)
