@@ -19,7 +19,6 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,9 +77,10 @@ def routed_lines(rows: DataFrame) -> DataFrame:
     ``rows`` holds every line of every upload, header lines included, as
     text under the ticket headers plus ``source_file``.  A file is routed
     by name only when one of its lines is the ticket header; a file with
-    another layout gets route 'none' and is reported, not loaded.  The
-    per-file layout flags are one small row per file joined back to the
-    lines.  Header lines stay (flagged) so the report can list every file.
+    another layout gets route 'none' here (``load_other_layouts`` then
+    loads the generic ones under their own header).  The per-file layout
+    flags are one small row per file joined back to the lines.  Header
+    lines stay (flagged) so the report can list every file.
     """
     flagged = rows.withColumn("__header", _header_row())
     layouts = flagged.groupBy("source_file").agg(F.max("__header").alias("__layout_ok"))
