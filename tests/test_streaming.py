@@ -104,3 +104,16 @@ def test_upload_audit_stream_equals_batch(spark, scratch_dir):
                                      schema=manifest.schema)
     routed.audit_uploads_incremental(spark, src, out, ckpt)
     assert _rows(routed.read_audits(spark, out)) == _rows(audit_files(manifest))
+
+
+def test_ticket_ingest_raises_on_a_file_with_another_header(spark, scratch_dir):
+    import pytest
+    root = os.path.join(scratch_dir, "uploads")
+    _upload(root, "c1", "竞彩_1.csv", DIRTY_LINES, 1_700_000_000)
+    # Made-up upload whose header is not the ticket layout.
+    path = os.path.join(root, "data", "c1", "竞彩_2.csv")
+    with open(path, "w", encoding="GBK") as fh:
+        fh.write("编号,名称\n1,甲\n")
+    with pytest.raises(Exception, match="竞彩_2.csv"):
+        streams.ingest_tickets_incremental(spark, root, os.path.join(scratch_dir, "out"),
+                                           os.path.join(scratch_dir, "ckpt"))
