@@ -45,3 +45,15 @@ def test_database_load_validates_before_connecting(spark, scratch_dir):
         database.parquet_to_jdbc(spark, empty, url, "t", mode="append")
     with pytest.raises(ValueError):
         write_jdbc(spark.createDataFrame([(1,)], "id int"), url, "t", mode="merge")
+
+
+def test_profile_path_reads_gbk_csv(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "upload.csv")
+    # Made-up upload with Chinese headers and a missing amount.
+    with open(path, "w", encoding="GBK") as fh:
+        fh.write("名称,金额\n甲,10\n乙,\n丙,30\n")
+    result = profile.profile_path(spark, path)
+    rows = {r.column_name: r for r in result.profile.collect()}
+    assert rows["金额"].data_type == "bigint" and rows["金额"]["count"] == 2
+    assert (rows["金额"].p25, rows["金额"].p50, rows["金额"].p75) == (15.0, 20.0, 25.0)
+    assert rows["名称"].distinct_count == 3 and result.total_bytes == os.path.getsize(path)
