@@ -97,3 +97,13 @@ def test_undated_clean_writes_ten_files_and_receipt(spark, scratch_dir):
     assert receipt.stage_rows == {"raw": 40, "typed": 40, "valid": 20}
     assert len([f for f in os.listdir(target) if f.endswith(".parquet")]) <= 10
     assert spark.read.parquet(target).count() == 20
+
+
+def test_source_paths_survive_special_characters(spark, scratch_dir):
+    from caseflow.plans import ingest
+    root = os.path.join(scratch_dir, "up")
+    names = ["竞彩 销售 1.csv", "a+b.csv", "100%.csv"]
+    for name in names:
+        write_ticket_file(os.path.join(root, "data", "c1", name), DIRTY_LINES[:1])
+    got = {r.source_file for r in ingest.read_uploads(spark, root).select("source_file").collect()}
+    assert got == {f"data/c1/{n}" for n in names}
