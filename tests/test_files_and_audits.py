@@ -113,6 +113,9 @@ def test_top_files_rank_by_bytes_and_report(spark):
     cases = spark.createDataFrame([("c1", " 案件 "), ("c2", None)], "case_id string, case_name string")
     report = files.case_file_report(manifest, cases, "all").collect()
     assert {r.case_id for r in report} == {"c1"} and report[0].case_name == " 案件 "
+    one = files.case_file_report(manifest, cases, "c1").orderBy("rank").collect()
+    assert [r.rank for r in one] == list(range(1, 11)) and one[0].file_name == "f01.csv"
+    assert files.case_file_report(manifest, cases, "c2").count() == 0
     try:
         files.case_file_report(manifest, cases, "c9")
     except files.UnknownCaseError:
