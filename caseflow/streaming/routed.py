@@ -12,7 +12,8 @@ from caseflow.plans.ingest import generic_output, routed_lines, routed_report, t
 from caseflow.plans.tickets import PARTITION_COLUMNS
 from caseflow.session import prepare_session
 from caseflow.sinks.files import materialize, write_parquet, write_parquet_partitioned
-from caseflow.streaming.tickets import FILES_PER_TRIGGER, run_stream, ticket_file_stream
+from caseflow.streaming.tickets import (FILES_PER_TRIGGER, MAX_FILE_AGE, run_stream,
+                                        ticket_file_stream)
 
 BATCH_COLUMN = "batch_id"
 
@@ -69,7 +70,7 @@ def audit_uploads_incremental(spark: SparkSession, manifest_dir: str, target: st
     prepare_session(spark)
     if schema is None:
         schema = spark.read.parquet(manifest_dir).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     audited = audit_files(reader.parquet(manifest_dir))

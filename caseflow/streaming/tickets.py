@@ -26,6 +26,12 @@ from caseflow.sources.csv import NULL_MARKER, all_text_schema, file_path_column
 # off in bounded batches instead of one batch holding everything.
 FILES_PER_TRIGGER = 1000
 
+# The file source skips files older than this relative to the newest file
+# it has seen.  Uploads can arrive with old modification times (copied with
+# their original time), so the limit is set far beyond any upload's age and
+# arrival is decided by the checkpoint's record of files already seen.
+MAX_FILE_AGE = "36500d"
+
 
 def ticket_file_stream(spark: SparkSession, root: str, pattern: str = "data/*/*",
                        encoding: str = "GBK",
@@ -42,6 +48,7 @@ def ticket_file_stream(spark: SparkSession, root: str, pattern: str = "data/*/*"
     reader = (spark.readStream.schema(all_text_schema(TICKET_HEADERS))
               .option("header", header)
               .option("enforceSchema", not header)
+              .option("maxFileAge", MAX_FILE_AGE)
               .option("encoding", encoding)
               .option("mode", "PERMISSIVE")
               .option("nullValue", NULL_MARKER))

@@ -117,3 +117,15 @@ def test_ticket_ingest_raises_on_a_file_with_another_header(spark, scratch_dir):
     with pytest.raises(Exception, match="竞彩_2.csv"):
         streams.ingest_tickets_incremental(spark, root, os.path.join(scratch_dir, "out"),
                                            os.path.join(scratch_dir, "ckpt"))
+
+
+def test_ticket_ingest_picks_up_late_files_with_old_times(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "uploads")
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    _upload(root, "c1", "竞彩_1.csv", DIRTY_LINES, 1_700_000_000)
+    streams.ingest_tickets_incremental(spark, root, out, ckpt)
+    first = streams.read_ingested_tickets(spark, out).count()
+    # An upload that arrives later but keeps a month-old modification time.
+    _upload(root, "c2", "竞彩_old.csv", DIRTY_LINES, 1_700_000_000 - 30 * 86400)
+    streams.ingest_tickets_incremental(spark, root, out, ckpt)
+    assert streams.read_ingested_tickets(spark, out).count() == 2 * first
