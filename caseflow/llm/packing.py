@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 from caseflow.sinks.files import materialize
 
-#: A length gets one numbering group for each so many of its pieces.
-GROUP_ROWS = 20_000
+#: The pieces are numbered in about so many groups besides one for each length.
+GROUPS = 10_000
 
 
 def plan_rows(counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
@@ -125,7 +125,7 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
         counts[r.n] = r["count"]
     places = Places(plan_rows(counts, capacity))
 
-    groups = np.maximum(1, -(-counts // GROUP_ROWS))
+    groups = np.maximum(1, counts * GROUPS // max(1, counts.sum()))
     orderable = [c for c, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     mark = F.xxhash64(*orderable)
     numbered = rows.withColumn(

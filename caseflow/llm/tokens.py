@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Distinct words a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -24,9 +24,9 @@ def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    Valid for tokenizers that drop white space before splitting, where the ids
-    of a text are those of its words in turn.  The memory of words is bounded;
-    dropping it changes nothing but speed.
+    Valid for tokenizers that drop white space and part letters from marks
+    before anything else, where the ids of a text are those of its words in
+    turn.  The memory of words is bounded; dropping it changes nothing but speed.
     """
 
     def __init__(self, path: str):
@@ -37,7 +37,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids): text i has ids[offsets[i]:offsets[i + 1]]; null is empty."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        # A full stop or comma closing a word is a word of its own: fewer distinct words.
+        parted = pc.replace_substring_regex(pc.fill_null(texts, ""), r"(\pL)([.,]\s)", r"\1 \2")
+        words = pc.ascii_split_whitespace(parted)
         ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)
         coded = words.flatten().dictionary_encode()
         vocabulary = coded.dictionary.to_pylist()
