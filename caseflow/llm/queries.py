@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caseflow.llm.mixing import mix
 from caseflow.llm.packing import pack
+from caseflow.llm.simhash import near_duplicates
+from caseflow.llm.substrings import remove_repeats
+from caseflow.llm.token_store import find_documents, read_ids, write_store
 from caseflow.llm.tokens import token_pieces, tokenizer_path
+from caseflow.session import work_path
 
 #: Tokens of a training row.
 SEQUENCE_TOKENS = 4096
+#: Words of a SimHash shingle, and the most bits by which near duplicates differ.
+SHINGLE_WORDS, SIMHASH_BITS = 4, 4
+#: Words of a repeated passage.
+PASSAGE_WORDS = 13
+#: Weights of the sources in order of their names, repeating.
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -25,3 +36,34 @@ def pack_texts(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, end_id: int = 1
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into as few rows of 4096 tokens as the method can."""
     return pack_texts(_table(spark, tables, "documents"))
+
+
+def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    found = near_duplicates(_table(spark, tables, "documents"), SHINGLE_WORDS, SIMHASH_BITS)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents written to a token store and read back through its index: place, size and checksum."""
+    docs = _table(spark, tables, "documents")
+    path = work_path(spark, "token-store")
+    write_store(docs, path, tokenizer_path(), end_id=2)
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")) - 1
+    keys = docs.select(F.col("doc_id").alias("key"), turn.alias("turn"))
+    return read_ids(path, find_documents(spark, path, keys)).select(
+        F.col("key").alias("doc_id"), "start", F.col("length").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes."""
+    mixed = mix(_table(spark, tables, "documents"), SOURCE_WEIGHTS)
+    return (mixed.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                    "source", "copies", "position"))
+
+
+def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Words each document loses to passages of earlier documents, and a checksum of those it keeps."""
+    found = remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"), PASSAGE_WORDS, keep_layout=False)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
