@@ -23,8 +23,9 @@ from caseflow.sinks.files import materialize
 
 #: Words of the groups among which the minimiser is chosen.
 GROUP_WORDS = 4
-#: Bytes of text for each bucket, about.
-BUCKET_BYTES = 1_500_000
+#: Bytes of text for each bucket, about, and the shares in which it is compared.
+BUCKET_BYTES = 12_000_000
+SHARES = 8
 #: One document in so many is looked at to find very common minimisers.
 HOT_SAMPLE = 64
 #: The most minimisers treated as very common.
@@ -114,7 +115,7 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
 def _common_minimisers(docs: DataFrame, words: int) -> np.ndarray:
     """Minimisers held by many documents, from a sample; they steer only how work is spread."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text", 4_000_000)):
+        for batch in (part for whole in batches for part in slices(whole, "text", 3_000_000)):
             found = Passages(_texts(batch, "text"))
             windows, key = _keys(found, words, np.zeros(0, np.uint64))
             key = key[_runs(key, found.text[windows])] if len(key) else key
@@ -136,7 +137,7 @@ def repeated_windows(docs: DataFrame, words: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(3).compress
-        for batch in (part for whole in batches for part in slices(whole, "text", 8_000_000)):
+        for batch in (part for whole in batches for part in slices(whole, "text", 3_000_000)):
             found = Passages(_texts(batch, "text"))
             ids, tags = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "tag"))
             windows, key = _keys(found, words, hot)
@@ -165,13 +166,14 @@ def repeated_windows(docs: DataFrame, words: int) -> DataFrame:
                     [ids[text[later]], tags[text[later]], number[later], number[later] + last[later] - first[later]])))
             some = np.flatnonzero(travels)
             bucket = (key[some] % np.uint64(buckets)).astype(np.int64)
-            some = some[np.argsort(bucket, kind="stable")]
-            bucket.sort()
+            share = (key[some] // np.uint64(buckets) % np.uint64(SHARES)).astype(np.int64)
+            order = np.lexsort((share, bucket))
+            some, bucket, share = some[order], bucket[order], share[order]
             cuts = np.append(_runs(bucket), len(some))
             for start, stop in zip(cuts, cuts[1:]):
                 own = some[start:stop]
                 out.append((int(bucket[start]), b"\n".join([found.part(a, b) for a, b in zip(first[own], last[own])]),
-                            np.stack([ids[text[own]], tags[text[own]], number[own]])))
+                            np.stack([share[start:stop], ids[text[own]], tags[text[own]], number[own]])))
             for begin in range(0, len(out), 500):
                 part = out[begin:begin + 500]
                 yield pa.RecordBatch.from_arrays(
@@ -183,23 +185,17 @@ def repeated_windows(docs: DataFrame, words: int) -> DataFrame:
         expand = zstandard.ZstdDecompressor().decompress
         strings, origins, ready = [], [], []
         for text, origin in zip(table.column("strings").to_pylist(), table.column("origins").to_pylist()):
-            numbers = np.frombuffer(expand(origin), "<i8")
+            numbers = np.frombuffer(expand(origin), "<i8").reshape(4, -1)
             if text is None:
-                ready.append(numbers.reshape(4, -1))
+                ready.append(numbers)
             else:
-                strings.append(expand(text))
-                origins.append(numbers.reshape(3, -1))
-        if strings:
-            found = Passages([s for text in strings for s in text.split(b"\n")])
-            ids, tags, number = np.concatenate(origins, axis=1)
-            repeats = _later_windows(found, ids, words)
-            if len(repeats):
-                text = found.text[repeats]
-                at = _runs(text, repeats - np.arange(len(repeats)))
-                last = repeats[np.append(at[1:], len(repeats)) - 1] + words - 1
-                first, text = repeats[at], text[at]
-                place = number[text] - found.first[text]
-                ready.append(np.stack([ids[text], tags[text], first + place, last + place]))
+                strings += expand(text).split(b"\n")
+                origins.append(numbers)
+        share, ids, tags, number = np.concatenate([*origins, np.zeros((4, 0), np.int64)], axis=1)
+        for own in (np.flatnonzero(share == n) for n in range(SHARES)):
+            if len(own):
+                found = Passages([strings[i] for i in own])
+                ready.append(_cuts(found, ids[own], tags[own], number[own], words))
         done = np.concatenate(ready, axis=1) if ready else np.zeros((4, 0), np.int64)
         return pa.table(list(done), names=["id", "tag", "first", "last"])
 
@@ -207,6 +203,22 @@ def repeated_windows(docs: DataFrame, words: int) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(compare, "id long, tag long, first long, last long")
 
 
+def _cuts(found: Passages, ids: np.ndarray, tags: np.ndarray, number: np.ndarray, words: int) -> np.ndarray:
+    """Rows id, tag, first and last word of the runs of repeated windows in packed strings.
+
+    ``number`` is the place of each string's first word in its document.
+    """
+    repeats = _later_windows(found, ids, words)
+    if not len(repeats):
+        return np.zeros((4, 0), np.int64)
+    text = found.text[repeats]
+    at = _runs(text, repeats - np.arange(len(repeats)))
+    last = repeats[np.append(at[1:], len(repeats)) - 1] + words - 1
+    first, text = repeats[at], text[at]
+    place = number[text] - found.first[text]
+    return np.stack([ids[text], tags[text], first + place, last + place])
+
+
 def _later_windows(found: Passages, ids: np.ndarray, words: int) -> np.ndarray:
     """Windows (by first word, ascending) whose words also lie in a text of a smaller id."""
     windows = found.windows(words)

@@ -88,7 +88,7 @@ def binary_array(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
         [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
 
 
-def slices(batch: pa.RecordBatch, text: str, limit: int = 16_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str, limit: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """``batch`` in runs of rows with about ``limit`` bytes of text each."""
     size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(size, dtype=np.int64) // limit
