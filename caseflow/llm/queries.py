@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caseflow.llm import toxicity
+from caseflow.llm.fuzzy_hash import with_next
 from caseflow.llm.mixing import mix
 from caseflow.llm.packing import pack
 from caseflow.llm.simhash import near_duplicates
 from caseflow.llm.substrings import remove_repeats
 from caseflow.llm.token_store import find_documents, read_ids, write_store
 from caseflow.llm.tokens import token_pieces, tokenizer_path
+from caseflow.llm.vectors import near_vectors
 from caseflow.session import work_path
 
 #: Tokens of a training row.
@@ -19,6 +22,8 @@ SEQUENCE_TOKENS = 4096
 SHINGLE_WORDS, SIMHASH_BITS = 4, 4
 #: Words of a repeated passage.
 PASSAGE_WORDS = 13
+#: Least cosine of near-duplicate vectors.
+NEAR_COSINE = 0.98
 #: Weights of the sources in order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -67,3 +72,32 @@ def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Words each document loses to passages of earlier documents, and a checksum of those it keeps."""
     found = remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"), PASSAGE_WORDS, keep_layout=False)
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings with the same label."""
+    return near_vectors(_table(spark, tables, "embeddings"), NEAR_COSINE)
+
+
+def edit_tolerant_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of all documents, and how alike each is to an edited copy and to the next document."""
+    return with_next(_table(spark, tables, "documents"))
+
+
+def fold_of(key: str, folds: int) -> Column:
+    """Fold of a row by the checksum of its key, for holding out rows."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def toxicity_lexicon(spark: SparkSession, tables: str) -> toxicity.Lexicon:
+    """The lexicon learned from the labelled documents outside the held-out fold."""
+    labels = _table(spark, tables, "labels").where(fold_of("doc_id", 3) != 1)
+    return toxicity.fit(_table(spark, tables, "documents"), labels)
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document, and whether its label was held out."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold_of("doc_id", 3) == 1, F.lit(False))
+    return toxicity.score(docs, toxicity_lexicon(spark, tables)).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted")
