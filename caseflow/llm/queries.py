@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from caseflow.llm import toxicity
 from caseflow.llm.fuzzy_hash import with_next
+from caseflow.llm.html_text import PageModel, extract_text, labelled_pages
+from caseflow.llm.lattice import score_texts
 from caseflow.llm.mixing import mix
 from caseflow.llm.packing import pack
 from caseflow.llm.simhash import near_duplicates
@@ -15,6 +17,7 @@ from caseflow.llm.token_store import find_documents, read_ids, write_store
 from caseflow.llm.tokens import token_pieces, tokenizer_path
 from caseflow.llm.vectors import near_vectors
 from caseflow.session import work_path
+from caseflow.sinks.files import materialize
 
 #: Tokens of a training row.
 SEQUENCE_TOKENS = 4096
@@ -101,3 +104,53 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.coalesce(fold_of("doc_id", 3) == 1, F.lit(False))
     return toxicity.score(docs, toxicity_lexicon(spark, tables)).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def main_page_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page."""
+    found = extract_text(_table(spark, tables, "pages"), PageModel(labelled_pages()))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document under a model of those outside the held-out fold."""
+    found = score_texts(_table(spark, tables, "documents"), fold_of("doc_id", 7) != 2, tokenizer_path("piece_bpe_32k.model"))
+    return found.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def accepted_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """``docs`` without those that the lexicon learned from the labels in ``tables`` finds toxic."""
+    scored = toxicity.score(docs, toxicity_lexicon(spark, tables))
+    return scored.where("predicted = 0").select(*docs.columns)
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The document with the smallest id of each near-duplicate group; rows without an id stay.
+
+    Of rows that repeat the id of the one that stays, one stays.
+    """
+    found = near_duplicates(docs, SHINGLE_WORDS, SIMHASH_BITS).where("doc_id is not null")
+    # Ids none of whose rows lead a group.
+    gone = found.groupBy("doc_id").agg(F.min(F.col("component_id")).alias("low"), F.max("component_id").alias("high"),
+                                       F.count("*").alias("rows"))
+    gone = materialize(gone, "simhash-groups")
+    kept = docs.join(gone.where("high < doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    if gone.where("rows > 1 and high = doc_id").limit(1).count():
+        kept = kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    return kept
+
+
+def first_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` without the passages that documents with smaller ids hold; texts left empty by that go."""
+    found = remove_repeats(docs, PASSAGE_WORDS)
+    return found.where("n_removed = 0 or n_removed < n_words").select(*docs.columns)
+
+
+def mixed_texts(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` as often as the mix of their sources takes them."""
+    mixed = mix(docs, SOURCE_WEIGHTS).where("copies > 0").select(
+        F.col("doc_id").alias("id"), F.col("source").alias("from"), "text_hash", "copies")
+    same = (docs["doc_id"].eqNullSafe(F.col("id")) & docs["source"].eqNullSafe(F.col("from"))
+            & (F.xxhash64(docs["text"]) == F.col("text_hash")))
+    return (docs.join(mixed, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select(*(docs[c] for c in docs.columns)))

@@ -1,7 +1,7 @@
 """Toxicity by a weighted lexicon.
 
 Texts are folded first: letters of other scripts, digits and signs that stand in
-for Latin letters become those letters, and accents go.  One Aho-Corasick automaton then
+for Latin letters become those letters.  Accents stay, as they tell words apart.  One Aho-Corasick automaton then
 finds the lexicon's terms at the starts of words and the exception phrases in
 which they are harmless.  The weights found, set against the text's length, give the score.
 
@@ -10,7 +10,6 @@ which they are harmless.  The weights found, set against the text's length, give
 
 from __future__ import annotations
 
-import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -40,6 +39,8 @@ STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a
 FIT_ROWS = 20_000
 #: Lengths of the word beginnings that may become terms.
 SHORTEST, LONGEST = 4, 8
+#: How much more frequent a term must be in toxic texts than in others.
+LEAST_RATIO = 6
 #: Terms a fit considers and adds at most.
 CANDIDATES, ADDED = 5_000, 500
 TERM_WEIGHT = 5.0
@@ -47,11 +48,10 @@ TERM_WEIGHT = 5.0
 
 def _folding() -> dict[int, str]:
     table = {ord(k): v for k, v in STAND_INS.items()}
-    for code in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00), *range(0xFF01, 0xFF5F)]:  # accented and full-width
-        plain = "".join(c for c in unicodedata.normalize("NFKD", chr(code)) if not unicodedata.combining(c)).lower()
-        if plain != chr(code):
-            table.setdefault(code, STAND_INS.get(plain, plain))
-    table |= dict.fromkeys([*range(0x300, 0x370), 0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF], "")
+    for code in range(0xFF01, 0xFF5F):  # full-width forms
+        plain = chr(code - 0xFEE0).lower()
+        table[code] = STAND_INS.get(plain, plain if plain.isalnum() else " ")
+    table |= dict.fromkeys([0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF], "")
     table |= {c: " " for c in range(128) if chr(c) not in STAND_INS and not chr(c).isalnum()}
     return table
 
@@ -131,7 +131,7 @@ def score(docs: DataFrame, lexicon: Lexicon, text: str = "text", least: float =
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic") -> Lexicon:
     """A lexicon from labelled documents (``labels``: key, label 0 or 1; null labels are skipped).
 
-    A word beginning becomes a term if it is at least 20 times as frequent in toxic as in
+    A word beginning becomes a term if it is LEAST_RATIO times as frequent in toxic as in
     other texts and still marks enough toxic texts that the terms chosen before it mark
     less than a few times.  Without labels of both kinds the built-in lexicon is returned.
     """
@@ -158,8 +158,8 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     counts = sample.mapInArrow(begin, "term string, toxic long, other long").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     ratio = ((F.col("toxic") + 0.5) / (sizes[1] + 1)) / ((F.col("other") + 0.5) / (sizes[0] + 1))
-    found = (counts.withColumn("ratio", ratio).where("toxic >= 3 and ratio >= 20")
-             .orderBy(F.desc("toxic"), F.desc(F.length("term")), "term").limit(CANDIDATES).collect())
+    found = (counts.withColumn("ratio", ratio).where((F.col("toxic") >= 3) & (F.col("ratio") >= LEAST_RATIO))
+             .orderBy(F.desc(F.col("toxic") * F.log("ratio")), F.desc(F.length("term")), "term").limit(CANDIDATES).collect())
     weights = {r.term: float(np.log(r.ratio)) for r in found}
 
     marks = sample.where("y = 1").mapInArrow(_marked(list(weights)), "terms array<int>").collect()
@@ -199,9 +199,10 @@ def _select(texts: list[list[int]], weights: dict[str, float]) -> dict[str, floa
     left = set(range(len(names)))
     while left and len(out) < ADDED:
         support = {t: share[holders[t]].sum() for t in left}
-        best = max(left, key=lambda t: (round(support[t], 6), len(names[t]), names[t]))
+        best = max(left, key=lambda t: (round(support[t] * weights[names[t]], 6), len(names[t]), names[t]))
         if support[best] < least:
-            break
+            left.discard(best)
+            continue
         left = {t for t in left if support[t] >= least
                 and not (names[t].startswith(names[best]) or names[best].startswith(names[t]))}
         share[holders[best]] /= 2
@@ -221,8 +222,10 @@ def _factors(sample: DataFrame, lexicon: Lexicon) -> tuple[float, float, float]:
     rows = np.array(sample.mapInArrow(measure, "y int, weight double, words double").collect(), float)
     y, x = rows[:, 0], np.stack([np.ones(len(rows)), np.log1p(rows[:, 1]), np.log1p(rows[:, 2])], axis=1)
     factors = np.zeros(3)
+    # Toxic texts are few: they count more, half way to an even balance.
+    share = np.where(y == 1, np.sqrt((y == 0).sum() / (y == 1).sum()), 1)
     for _ in range(25):
         p = 1 / (1 + np.exp(-x @ factors))
-        slope = x.T @ (y - p) - 0.1 * factors
-        factors += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), slope)
+        slope = x.T @ (share * (y - p)) - 0.1 * factors
+        factors += np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), slope)
     return tuple(factors.tolist())
