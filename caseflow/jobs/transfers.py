@@ -87,16 +87,14 @@ def generic_clean(spark: SparkSession, tables: str) -> DataFrame:
 def generic_clean_sentinels_first(spark: SparkSession, tables: str) -> DataFrame:
     """Generic clean with the sentinels nulled before the drops."""
     target = work_path(spark, "clean_generic_sentinels_first")
-    generic.clean_generic(table(spark, tables, "fund_transfers"), target, sentinels_first=True,
-                          files=SERVICE_FILES)
+    generic.clean_generic(table(spark, tables, "fund_transfers"), target, sentinels_first=True)
     return spark.read.parquet(target)
 
 
 def generic_stage_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Stage counts (raw, complete, distinct, written) of one generic clean."""
     target = work_path(spark, "clean_generic_counts")
-    receipt = generic.clean_generic(table(spark, tables, "fund_transfers"), target,
-                                    files=SERVICE_FILES)
+    receipt = generic.clean_generic(table(spark, tables, "fund_transfers"), target)
     return spark.createDataFrame(
         [(s, receipt.stage_rows[s]) for s in ("raw", "complete", "distinct", "written")],
         "stage string, rows bigint")
@@ -116,7 +114,7 @@ def export_csv_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     target = work_path(spark, "export_csv")
     write_csv(df, target)
     return (spark.read.schema(df.schema).option("header", True)
-            .option("nullValue", NULL_MARKER).csv(target))
+            .option("nullValue", NULL_MARKER).option("multiLine", True).csv(target))
 
 
 def account_flows(spark: SparkSession, tables: str) -> DataFrame:

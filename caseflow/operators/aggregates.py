@@ -12,13 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caseflow.functions.text import col_of
 from caseflow.operators.filters import is_numeric
-from caseflow.operators.quantiles import (MAX_VALUES_PER_TASK, exact_quantiles,
-                                          numeric_value, quantiles_from_counts, value_counts,
+from caseflow.operators.quantiles import (exact_quantiles, numeric_value, quantiles_from_counts, value_counts,
                                           value_key)
 from caseflow.sinks.files import materialize
 
@@ -57,14 +57,31 @@ class StageCounter:
     """
 
     observations: dict[str, Observation] = field(default_factory=dict)
+    frames: dict[str, DataFrame] = field(default_factory=dict)
 
     def mark(self, df: DataFrame, stage: str) -> DataFrame:
         obs = Observation(f"stage_{stage}")
         self.observations[stage] = obs
+        self.frames[stage] = df
         return df.observe(obs, F.count(F.lit(1)).alias("rows"))
 
     def counts(self) -> dict[str, int]:
-        return {stage: int(obs.get["rows"]) for stage, obs in self.observations.items()}
+        """Rows of each stage.
+
+        Spark drops the counters below a stage that it finds empty while
+        running; such stages are counted by themselves.
+        """
+        found = {}
+        for stage, obs in self.observations.items():
+            try:
+                found[stage] = int(obs.get["rows"])
+            except Py4JJavaError:
+                found[stage] = self.frames[stage].count()
+        return found
+
+    def recount(self) -> dict[str, int]:
+        """Rows of each stage, counted anew."""
+        return {stage: df.count() for stage, df in self.frames.items()}
 
     def as_frame(self, spark, extra: dict[str, int] | None = None) -> DataFrame:
         rows = list(self.counts().items()) + list((extra or {}).items())
@@ -77,8 +94,7 @@ PROFILE_SCHEMA = ("column_name string, data_type string, nullable boolean, row_c
 
 def profile_columns(df: DataFrame, approximate: bool = False,
                     probabilities: Sequence[float] = QUARTILES,
-                    rsd: float = 0.02, accuracy: int = 10000,
-                    max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
+                    rsd: float = 0.02, accuracy: int = 10000) -> DataFrame:
     """One row per column: type, nullability, row count, non-null count,
     distinct count and quartiles (numeric columns only).
 
@@ -105,7 +121,7 @@ def profile_columns(df: DataFrame, approximate: bool = False,
     totals = {i: (stats[i]["numeric_rows"] or 0, stats[i]["numeric_values"]) for i in numeric}
     qs = quantiles_from_counts(
         counts.filter(F.col("x").isNotNull() & F.col("column_index").isin(numeric)),
-        totals, probabilities, max_values_per_task) if numeric else {}
+        totals, probabilities) if numeric else {}
     row_count = next(iter(stats.values()))["rows"] if stats else 0
     names = _quantile_names(probabilities)
     rows = []

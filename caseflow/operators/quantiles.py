@@ -8,13 +8,10 @@ the rows costs one row per input partition.  The table is written once to
 the session's shared folder and read by the later steps, so the input is
 scanned once.
 
-Exact quantiles need the values at two ranks per probability.  When a
-column has at most ``MAX_VALUES_PER_TASK`` distinct values, Spark's
-``percentile`` with a frequency argument runs over its value counts (its
-buffer holds one entry per distinct value, in one task).  Columns beyond
-that bound take the distributed path: value counts are range-partitioned,
-each range partition's total is collected (one small row per partition),
-and running sums within each partition locate the wanted ranks.
+Exact quantiles need the values at two ranks per probability.  The value
+counts are range-partitioned, each range partition's total is collected (one
+small row per partition and column), and running sums within each partition locate the
+wanted ranks.
 """
 
 from __future__ import annotations
@@ -30,10 +27,7 @@ from caseflow.functions.text import col_of
 from caseflow.operators.filters import is_numeric
 from caseflow.sinks.files import materialize
 
-# Largest number of distinct values whose quantiles are computed in one task.
-MAX_VALUES_PER_TASK = 1_000_000
-
-# Distinct values per range partition in the distributed quantile path.
+# Distinct values per range partition.
 VALUES_PER_RANGE = 1_000_000
 
 
@@ -127,40 +121,30 @@ def _values_at_ranks(counts: DataFrame, targets: dict[int, set[int]],
 
 
 def quantiles_from_counts(counts: DataFrame, totals: dict[int, tuple[int, int]],
-                          probabilities: Sequence[float],
-                          max_values_per_task: int = MAX_VALUES_PER_TASK) -> dict[int, list]:
+                          probabilities: Sequence[float]) -> dict[int, list]:
     """Exact interpolated quantiles per column from non-null value counts.
 
-    ``totals`` maps column index to (non-null rows, distinct values); the
-    distinct count decides between the in-task and the distributed path.
+    ``totals`` maps column index to (non-null rows, distinct values).
     """
-    result: dict[int, list] = {}
     present = {c: t for c, t in totals.items() if t[0] > 0}
-    small = [c for c, (_, d) in present.items() if d <= max_values_per_task]
-    large = [c for c in present if c not in small]
-    if small:
-        probs = F.array(*[F.lit(float(p)) for p in probabilities])
-        rows = (counts.filter(F.col("column_index").isin(small))
-                .groupBy("column_index").agg(F.percentile("x", probs, F.col("n")).alias("q"))
-                .collect())
-        result.update({r["column_index"]: list(r["q"]) for r in rows})
-    if large:
-        plan = {c: _quantile_targets(present[c][0], probabilities) for c in large}
-        ranks = {c: {r for lo, hi, _ in t for r in (lo, hi)} for c, t in plan.items()}
-        values = _values_at_ranks(counts.filter(F.col("column_index").isin(large)), ranks,
-                                  sum(present[c][1] for c in large))
-        for c, t in plan.items():
-            qs = []
-            for lo, hi, frac in t:
-                a, b = values[(c, lo)], values[(c, hi)]
-                qs.append(a if frac == 0 or a == b else a + frac * (b - a))
-            result[c] = qs
+    if not present:
+        return {}
+    plan = {c: _quantile_targets(rows, probabilities) for c, (rows, _) in present.items()}
+    ranks = {c: {r for lo, hi, _ in t for r in (lo, hi)} for c, t in plan.items()}
+    values = _values_at_ranks(counts.filter(F.col("column_index").isin(list(present))), ranks,
+                              sum(distinct for _, distinct in present.values()))
+    result: dict[int, list] = {}
+    for c, t in plan.items():
+        qs = []
+        for lo, hi, frac in t:
+            a, b = values[(c, lo)], values[(c, hi)]
+            qs.append(a if frac == 0 or a == b else a + frac * (b - a))
+        result[c] = qs
     return result
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str],
-                    probabilities: Sequence[float] = (0.25, 0.5, 0.75),
-                    max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
+                    probabilities: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """One row per column: exact quantiles with linear interpolation,
     h = p * (n - 1) over the sorted non-null values (NaN sorts highest)."""
     spark: SparkSession = df.sparkSession
@@ -169,7 +153,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str],
                          "quantile_counts")
     totals = {r["column_index"]: (r["rows"], r["values"]) for r in counts.groupBy("column_index")
               .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("values")).collect()}
-    qs = quantiles_from_counts(counts, totals, probabilities, max_values_per_task)
+    qs = quantiles_from_counts(counts, totals, probabilities)
     names = [f"p{int(round(p * 100))}" for p in probabilities]
     rows = [(c, *[None if q is None else float(q) for q in qs.get(i, [None] * len(names))])
             for i, c in enumerate(columns)]

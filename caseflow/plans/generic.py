@@ -40,11 +40,13 @@ def clean_generic(df: DataFrame, target: str, sentinels_first: bool = False,
 
     Fails when the input is empty, or when no row survives the null drop
     (deduplication cannot empty a non-empty table, so that check stops at
-    the first complete row and needs no shuffle).  The receipt carries the
-    stage counts raw, complete, distinct and written, all observed during
-    the single write.
+    the first complete row and needs no shuffle); with ``sentinels_first`` an
+    empty result is written instead.  The receipt carries the stage counts raw,
+    complete and distinct, observed during the single write, and written,
+    taken from the written files.
     """
-    require_rows(df, "input")
+    if not sentinels_first:
+        require_rows(df, "input")
     if not sentinels_first and drop_incomplete(df).isEmpty():
         raise EmptyInputError("no complete rows remain after dropping nulls")
     counter = StageCounter()
@@ -55,8 +57,14 @@ def clean_generic(df: DataFrame, target: str, sentinels_first: bool = False,
     else:
         complete = counter.mark(drop_incomplete(raw), "complete")
         out = nullify_sentinels(counter.mark(dedupe_rows(complete), "distinct"))
-    write_parquet_balanced(counter.mark(out, "written"), target, files=files)
-    return make_receipt("COMMON", target, counter.counts(), run_id, run_time)
+    write_parquet_balanced(out, target, files=files)
+    counts = counter.counts()
+    # Parquet keeps row counts in its file footers, so no data is read for this.
+    counts["written"] = df.sparkSession.read.schema(out.schema).parquet(target).count()
+    if counts["distinct"] != counts["written"]:
+        # A lost stage that was computed again has been counted again.
+        counts |= counter.recount()
+    return make_receipt("COMMON", target, counts, run_id, run_time)
 
 
 def clean_generic_file(spark: SparkSession, path: str, target: str, delimiter: str | None = ",",

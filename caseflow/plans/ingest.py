@@ -15,6 +15,7 @@ reported with no route.
 
 from __future__ import annotations
 
+import csv
 import re
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ from caseflow.plans.tickets import (DATED_COLUMNS, PARTITION_COLUMNS, TICKET_HEA
                                     read_ticket_files, type_tickets)
 from caseflow.sinks.files import materialize, write_parquet, write_parquet_partitioned
 from caseflow.sources.csv import scan_csv_strings
+from caseflow.sources.listing import open_uploaded
 
 ROUTE_TICKETS = "tickets"
 ROUTE_GENERIC = "generic"
@@ -35,9 +37,8 @@ ROUTE_NONE = "none"
 # A file name containing this text is a ticket file.
 TICKET_NAME_MARK = "竞彩"
 
-# Largest upload whose header line is read through the binary-file source,
-# which cannot load a file over 2 GB into one value.
-MAX_LAYOUT_FILE_BYTES = 2_000_000_000
+# Longest header line looked for in an upload.
+MAX_HEADER_BYTES = 1_000_000
 
 
 def route_of(file_name: Column) -> Column:
@@ -47,15 +48,15 @@ def route_of(file_name: Column) -> Column:
             .otherwise(F.lit(ROUTE_NONE)))
 
 
-def _root_text(root: str) -> str:
-    text = re.sub(r"^file:/*", "/", root)
-    return text.rstrip("/")
+# Scheme and host of a file URI; the path after it is compared with the root's.
+_STORE = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?/*"
 
 
 def relative_source(source_path: Column, root: str) -> Column:
     """The file path relative to the upload ``root`` ('data/c1/x.csv')."""
-    anchor = _root_text(root) + "/"
-    return F.substring_index(source_path, anchor, -1)
+    anchor = re.sub(_STORE, "/", root).rstrip("/") + "/"
+    path = F.regexp_replace(source_path, _STORE, "/")
+    return F.when(path.startswith(anchor), F.substring(path, len(anchor) + 1, 2 ** 31 - 1)).otherwise(path)
 
 
 def case_of(source_file: Column) -> Column:
@@ -71,6 +72,16 @@ def _header_row() -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def ticket_layout_lines(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines, files): the lines of files that hold the ticket header, without
+    it, and the ``source_file`` of all other files."""
+    flagged = rows.withColumn("__header", _header_row())
+    files = flagged.groupBy("source_file").agg(F.max("__header").alias("ticket"))
+    lines = (flagged.filter(~F.col("__header")).drop("__header")
+             .join(files.filter("ticket"), "source_file", "left_semi"))
+    return lines, files.filter("not ticket").select("source_file")
+
+
 def routed_lines(rows: DataFrame) -> DataFrame:
     """Add ``route`` and the ticket validity / generic completeness flags.
 
@@ -157,26 +168,30 @@ def read_upload_rows(spark: SparkSession, root: str, pattern: str = "data/*/*",
 def _first_lines(encoding: str):
     def first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            heads = [bytes(c).split(b"\n", 1)[0].rstrip(b"\r").decode(encoding, "replace")
-                     for c in pdf["content"]]
+            heads = []
+            for path in pdf["path"]:
+                with open_uploaded(path) as file:
+                    line = b""
+                    while b"\n" not in line and len(line) < MAX_HEADER_BYTES and (part := file.read(65_536)):
+                        line += part
+                heads.append(line.split(b"\n", 1)[0].rstrip(b"\r").decode(encoding, "replace"))
             yield pd.DataFrame({"path": pdf["path"], "header": heads})
     return first_lines
 
 
 def _layout_columns(header: str) -> list[str]:
-    names = header.split(",")
+    names = next(csv.reader([header]), [""])
     if any(n == "" for n in names) or len(set(names)) != len(names):
         return [f"c{i + 1}" for i in range(len(names))]
     return names
 
 
 def load_other_layouts(spark: SparkSession, routed: DataFrame, root: str, target: str,
-                       encoding: str = "GBK",
-                       max_bytes: int = MAX_LAYOUT_FILE_BYTES) -> DataFrame | None:
+                       encoding: str = "GBK") -> DataFrame | None:
     """Basic-clean generic uploads whose header is not the ticket layout.
 
-    Only those files are touched: their header lines are read on the
-    executors (one small row per file), files are grouped by header, and
+    Only those files are touched: their header lines, and no more of them,
+    are read on the executors (one small row per file), files are grouped by header, and
     each layout is read in one Spark scan under its own column names,
     cleaned per file (lines with a null or empty field dropped, then
     repeated lines) and written to ``<target>/layout_<n>``.  Returns their
@@ -189,7 +204,7 @@ def load_other_layouts(spark: SparkSession, routed: DataFrame, root: str, target
         return None
     base = root.rstrip("/")
     listing = (spark.read.format("binaryFile").load([f"{base}/{f}" for f in files])
-               .filter(F.col("length") <= max_bytes).select("path", "content"))
+               .select("path"))
     headers = listing.mapInPandas(_first_lines(encoding), "path string, header string").collect()
     layouts: dict[str, list[str]] = {}
     for row in headers:

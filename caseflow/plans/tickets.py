@@ -304,7 +304,7 @@ def write_clean_tickets_dated(raw: DataFrame, target: str) -> CleanReceipt:
     valid = counter.mark(typed.filter(is_valid()), "valid")
     write_parquet_partitioned(valid, target, PARTITION_COLUMNS)
     counts = counter.counts()
-    counts["written"] = counts["valid"]
+    counts["written"] = raw.sparkSession.read.parquet(target).count()
     return make_receipt("LOTTERY_DATED", target, counts)
 
 

@@ -17,21 +17,30 @@ def _extension(path: str) -> str:
     return name.rsplit(".", 1)[1].lower() if "." in name else ""
 
 
+def _holds(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether a file matching ``pattern`` lies anywhere under ``path``."""
+    try:
+        return not (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+                    .option("recursiveFileLookup", True).load(path).select("path").isEmpty())
+    except AnalysisException:
+        return False
+
+
 def scan_auto(spark: SparkSession, path: str, encoding: str = "GBK") -> DataFrame:
     """Parquet for '.parquet' paths and for folders holding Parquet files,
-    GBK CSV with a header for '.csv' paths; anything else is an error.
+    CSV with a header for '.csv' paths and for folders holding CSV files;
+    anything else is an error.
 
-    A folder is always read whole (every part file), never one file of it.
+    A folder is always read whole, whatever its name: every part file, and the
+    columns that its partition folders stand for.
     """
     ext = _extension(path)
     if ext == "parquet":
         return spark.read.parquet(path)
     if ext == "csv":
         return scan_csv_gbk(spark, path, encoding)
-    if ext:
-        raise UnsupportedFileError(f"unsupported file type '.{ext}': {path}")
-    try:
-        return (spark.read.option("pathGlobFilter", "*.parquet")
-                .option("recursiveFileLookup", True).parquet(path))
-    except AnalysisException as exc:
-        raise UnsupportedFileError(f"no Parquet files under {path}") from exc
+    if _holds(spark, path, "*.parquet"):
+        return spark.read.parquet(path)
+    if _holds(spark, path, "*.csv"):
+        return scan_csv_gbk(spark, path, encoding)
+    raise UnsupportedFileError(f"neither Parquet nor CSV at {path}")

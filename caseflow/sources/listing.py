@@ -3,22 +3,56 @@
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.files import base_name
 
-# Archives larger than this are not opened on an executor; the binary-file
-# source cannot load a file over 2 GB into one value.
-MAX_ARCHIVE_BYTES = 2_000_000_000
-
 ARCHIVE_MEMBER_SCHEMA = "zip_path string, member string, size bigint, readable boolean"
 
 
+def open_uploaded(path: str) -> pa.NativeFile:
+    """A file in local or shared storage, open for reading at any place."""
+    if path.startswith("file:"):
+        path = re.sub(r"^file:/+", "/", path)
+    system, name = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+    return system.open_input_file(name)
+
+
+class _ArchiveFile(io.RawIOBase):
+    """An open file as the archive reader expects it: bad positions are OSErrors."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._file.tell()
+
+    def seek(self, offset: int, whence: int = 0) -> int:
+        try:
+            return self._file.seek(offset, whence)
+        except pa.ArrowInvalid as exc:
+            raise OSError(str(exc)) from exc
+
+    def readinto(self, buffer) -> int:
+        data = self._file.read(len(buffer))
+        buffer[:len(data)] = data
+        return len(data)
+
+
 def file_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Recursive listing of ``root``: path, file_name, length, modified.
 
@@ -40,9 +74,9 @@ def file_catalog(spark: SparkSession, root: str) -> DataFrame:
 def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
+        for path in pdf["path"]:
             try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                with open_uploaded(path) as file, zipfile.ZipFile(_ArchiveFile(file)) as zf:
                     for info in zf.infolist():
                         rows.append((path, info.filename, int(info.file_size), True))
             except (zipfile.BadZipFile, OSError, ValueError):
@@ -51,22 +85,16 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             {"size": "Int64"})
 
 
-def archive_members(spark: SparkSession, root: str, max_bytes: int = MAX_ARCHIVE_BYTES) -> DataFrame:
+def archive_members(spark: SparkSession, root: str) -> DataFrame:
     """One row per entry of every '.zip' file under ``root``.
 
-    Archives are opened on the executors (one pandas batch of files at a
-    time); an archive that cannot be opened gives one row with readable
-    false and null member and size; an empty archive gives no rows.
-    Archives over ``max_bytes`` are reported as unreadable without being
-    loaded.
+    Archives are opened on the executors as seekable files, and only their
+    member lists are read, so their size does not matter.  An archive that
+    cannot be opened gives one row with readable false and null member and
+    size; an empty archive gives no rows.
     """
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.zip")
              .load(root))
-    small = files.filter(F.col("length") <= max_bytes).select("path", "content")
-    large = files.filter(F.col("length") > max_bytes).select(
-        F.col("path").alias("zip_path"), F.lit(None).cast("string").alias("member"),
-        F.lit(None).cast("bigint").alias("size"), F.lit(False).alias("readable"))
-    listed = small.mapInPandas(_members, ARCHIVE_MEMBER_SCHEMA)
-    return listed.unionByName(large)
+    return files.select("path").mapInPandas(_members, ARCHIVE_MEMBER_SCHEMA)

@@ -31,12 +31,9 @@ def dataset_files(spark: SparkSession, path: str) -> DataFrame:
 def _has_marker_or_parquet(spark: SparkSession, path: str) -> bool:
     if path.endswith(".parquet"):
         return True
-    try:
-        marker = (spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS")
-                  .load(path).select("path").limit(1).count() > 0)
-    except AnalysisException:
-        marker = False
-    if marker:
+    # Spark's own sources hide names that start with '_'.
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    if marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
         return True
     try:
         return (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")

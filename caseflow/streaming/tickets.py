@@ -13,13 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.operators.aggregates import group_summary
-from caseflow.plans.ingest import case_of, relative_source
+from caseflow.plans.ingest import case_of, relative_source, ticket_layout_lines
 from caseflow.plans.tickets import (DATED_COLUMNS, TICKET_HEADERS, clean_tickets_frame,
                                     ticket_rejects)
 from caseflow.session import prepare_session
+from caseflow.sinks.files import write_parquet, write_parquet_partitioned
 from caseflow.sources.csv import NULL_MARKER, all_text_schema, file_path_column
 
 # Files handed to one micro-batch by default: a backlog of uploads is worked
@@ -76,25 +78,40 @@ def ingest_tickets_incremental(spark: SparkSession, root: str, target: str, chec
                                available_now: bool = True,
                                max_files_per_trigger: int | None = FILES_PER_TRIGGER,
                                timeout: float | None = None) -> StreamingQuery:
-    """Clean each new ticket file and append its valid rows under its case.
+    """Clean each new ticket file and add its valid rows under its case.
 
     Output columns: case_id, source_file and the 13 cleaned columns, in
-    Parquet folders per case.  The file sink appends, never overwrites, and
-    a failed write fails the query instead of being skipped.
+    Parquet folders per batch and case.  A batch that runs again replaces its
+    own folder, so nothing is written twice.  Files with another header
+    are not loaded; their names go to ``<target>_other_layouts``.
     """
-    lines = ticket_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
-    clean = clean_tickets_frame(lines, keep=["case_id", "source_file"])
-    writer = (clean.writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint)
-              .partitionBy("case_id")
-              .outputMode("append")
-              .option("path", target))
-    return run_stream(writer, available_now, timeout)
+    lines = ticket_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger, header=False)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        tickets, others = ticket_layout_lines(batch)
+        clean = clean_tickets_frame(tickets, keep=["case_id", "source_file"])
+        write_parquet_partitioned(clean, _batch_folder(target, batch_id), ["case_id"])
+        write_parquet(others, _batch_folder(f"{target.rstrip('/')}_other_layouts", batch_id))
+
+    return run_stream(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add),
+                      available_now, timeout)
+
+
+def _batch_folder(target: str, batch_id: int) -> str:
+    return f"{target.rstrip('/')}/batch_id={batch_id}"
 
 
 def read_ingested_tickets(spark: SparkSession, target: str) -> DataFrame:
-    """The incrementally ingested tickets (committed batches only)."""
-    return spark.read.parquet(target).select("case_id", "source_file", *DATED_COLUMNS)
+    """The incrementally ingested tickets (committed batches only).
+
+    Case ids are text: without a schema Spark would read folder names such as
+    '007' as numbers.
+    """
+    lines = spark.createDataFrame([], T.StructType([
+        *all_text_schema(TICKET_HEADERS), T.StructField("case_id", T.StringType()),
+        T.StructField("source_file", T.StringType())]))
+    schema = clean_tickets_frame(lines, keep=["case_id", "source_file"]).schema
+    return spark.read.schema(schema).parquet(target).select("case_id", "source_file", *DATED_COLUMNS)
 
 
 def stream_ticket_rejects(spark: SparkSession, root: str, target: str, checkpoint: str,
@@ -104,16 +121,18 @@ def stream_ticket_rejects(spark: SparkSession, root: str, target: str, checkpoin
     """Quarantine rejected lines of each new ticket file.
 
     Each row: source_file, reason, and the raw ticket number, amount and
-    multiple texts.
+    multiple texts.  Files with another header hold no tickets and are passed over.
     """
-    lines = ticket_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
-    rejected = ticket_rejects(lines, keep=("source_file",),
-                              raw_columns=("ticket_number", "amount", "multiple"))
-    writer = (rejected.writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint)
-              .outputMode("append")
-              .option("path", target))
-    return run_stream(writer, available_now, timeout)
+    lines = ticket_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger, header=False)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        tickets, _ = ticket_layout_lines(batch)
+        write_parquet(ticket_rejects(tickets, keep=("source_file",),
+                                     raw_columns=("ticket_number", "amount", "multiple")),
+                      _batch_folder(target, batch_id))
+
+    return run_stream(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add),
+                      available_now, timeout)
 
 
 def stream_sales_by_sport(spark: SparkSession, root: str, target: str, checkpoint: str,

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from caseflow.plans.ingest import _layout_columns, route_of
+import os
+import zipfile
+
+from caseflow.plans.generic import clean_generic
+from caseflow.plans.ingest import _layout_columns, ingest_routed, route_of
+from caseflow.sources.listing import archive_members
 
 
 def test_layout_columns_keep_names_or_fall_back_to_positions():
@@ -17,3 +22,33 @@ def test_routes_by_file_name(spark):
     from pyspark.sql import functions as F
     got = [r.route for r in df.select(route_of(F.col("name")).alias("route")).collect()]
     assert got == ["tickets", "tickets", "generic", "generic", "none", "none", "none"]
+
+
+def test_generic_upload_with_a_quoted_header_is_loaded(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "uploads", "data", "c1")
+    os.makedirs(folder)
+    # Made-up upload; one of its column names holds a comma.
+    with open(os.path.join(folder, "places.csv"), "w", encoding="GBK") as fh:
+        fh.write('id,"city, zone"\n01,"甲, 1"\n02,乙\n02,乙\n')
+    targets = [os.path.join(scratch_dir, name) for name in ("tickets", "generic")]
+    report = ingest_routed(spark, os.path.join(scratch_dir, "uploads"), *targets).collect()
+    assert [tuple(r) for r in report] == [("data/c1/places.csv", "generic", 3, 2)]
+    rows = spark.read.parquet(f"{targets[1]}_layouts/layout_0")
+    assert sorted(tuple(r)[1:] for r in rows.collect()) == [("01", "甲, 1"), ("02", "乙")]
+
+
+def test_archives_are_listed_and_broken_ones_reported(spark, scratch_dir):
+    with zipfile.ZipFile(os.path.join(scratch_dir, "good one.zip"), "w") as zf:
+        zf.writestr("a.csv", "x" * 10)
+    with open(os.path.join(scratch_dir, "bad.zip"), "wb") as fh:
+        fh.write(b"not an archive")
+    rows = archive_members(spark, scratch_dir).collect()
+    assert sorted((r.member or "", r["size"], r.readable) for r in rows) == [("", None, False), ("a.csv", 10, True)]
+
+
+def test_sentinels_first_clean_may_leave_nothing(spark, scratch_dir):
+    df = spark.createDataFrame([("NULL", 1), ("N/A", 2)], "name string, n int").repartition(3)
+    for step in ("once", "again"):
+        receipt = clean_generic(df, os.path.join(scratch_dir, step), sentinels_first=True)
+        df = spark.read.schema(df.schema).parquet(os.path.join(scratch_dir, step))
+        assert receipt.stage_rows == {"raw": 2 if step == "once" else 0, "complete": 0, "distinct": 0, "written": 0}

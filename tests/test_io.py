@@ -54,6 +54,25 @@ def test_scan_auto(spark, scratch_dir):
         scan_auto(spark, os.path.join(scratch_dir, "t.txt"))
 
 
+def test_scan_auto_reads_any_folder_whole(spark, scratch_dir):
+    df = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(10)], "id int, side string")
+    dotted = os.path.join(scratch_dir, "export.2024")
+    df.write.partitionBy("side").parquet(dotted)
+    assert sorted(tuple(r) for r in scan_auto(spark, dotted).select("id", "side").collect()) == \
+        sorted(tuple(r) for r in df.collect())
+    export = os.path.join(scratch_dir, "csv-export")
+    df.repartition(2).write.option("header", True).csv(export)
+    assert scan_auto(spark, export).count() == 10
+
+
+def test_dataset_marked_complete_needs_no_parquet_names(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "plain")
+    spark.range(5).coalesce(1).write.parquet(folder)
+    (part,) = [n for n in os.listdir(folder) if n.startswith("part-")]
+    os.rename(os.path.join(folder, part), os.path.join(folder, "data"))
+    assert validated_parquet(spark, folder).count() == 5
+
+
 def test_validated_parquet(spark, scratch_dir):
     with pytest.raises(InvalidDatasetError):
         validated_parquet(spark, os.path.join(scratch_dir, "missing"))

@@ -42,10 +42,8 @@ cells = st.one_of(st.none(), st.just(float("nan")), st.just(-0.0),
 @given(st.lists(st.tuples(cells, st.one_of(st.none(), st.integers(-3, 3))), max_size=40))
 def test_exact_quantiles_match_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "x double, k int")
-    for bound in (0, 1_000_000):
-        got = {r.column_name: r for r in exact_quantiles(
-            df, ["x", "k"], PROBS, max_values_per_task=bound).collect()}
-        for name, idx in (("x", 0), ("k", 1)):
-            values = [None if r[idx] is None else float(r[idx]) for r in rows]
-            for p, field in zip(PROBS, ("p25", "p50", "p75")):
-                assert same(got[name][field], brute_force(values, p)), (name, p, bound)
+    got = {r.column_name: r for r in exact_quantiles(df, ["x", "k"], PROBS).collect()}
+    for name, idx in (("x", 0), ("k", 1)):
+        values = [None if r[idx] is None else float(r[idx]) for r in rows]
+        for p, field in zip(PROBS, ("p25", "p50", "p75")):
+            assert same(got[name][field], brute_force(values, p)), (name, p)

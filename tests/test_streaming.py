@@ -50,7 +50,7 @@ def test_rejects_and_sales_streams_equal_batch(spark, scratch_dir):
     lines = ingest.read_uploads(spark, root)
     expected = tk.ticket_rejects(lines, keep=("source_file",),
                                  raw_columns=("ticket_number", "amount", "multiple"))
-    assert _rows(spark.read.parquet(quarantine)) == _rows(expected)
+    assert _rows(spark.read.parquet(quarantine).drop("batch_id")) == _rows(expected)
     batch = tk.sales_summary(tk.clean_tickets_frame(lines, dated=False), "sport_type")
     assert _rows(spark.read.parquet(totals)) == _rows(batch)
 
@@ -106,17 +106,25 @@ def test_upload_audit_stream_equals_batch(spark, scratch_dir):
     assert _rows(routed.read_audits(spark, out)) == _rows(audit_files(manifest))
 
 
-def test_ticket_ingest_raises_on_a_file_with_another_header(spark, scratch_dir):
-    import pytest
-    root = os.path.join(scratch_dir, "uploads")
-    _upload(root, "c1", "竞彩_1.csv", DIRTY_LINES, 1_700_000_000)
+def test_ticket_ingest_passes_over_files_with_another_header(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "data")
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    _upload(root, "007", "竞彩_1.csv", DIRTY_LINES, 1_700_000_000)
     # Made-up upload whose header is not the ticket layout.
-    path = os.path.join(root, "data", "c1", "竞彩_2.csv")
+    path = os.path.join(root, "data", "12", "竞彩_2.csv")
+    os.makedirs(os.path.dirname(path))
     with open(path, "w", encoding="GBK") as fh:
         fh.write("编号,名称\n1,甲\n")
-    with pytest.raises(Exception, match="竞彩_2.csv"):
-        streams.ingest_tickets_incremental(spark, root, os.path.join(scratch_dir, "out"),
-                                           os.path.join(scratch_dir, "ckpt"))
+    streams.ingest_tickets_incremental(spark, root, out, ckpt)
+    first = streams.read_ingested_tickets(spark, out).count()
+    _upload(root, "12", "竞彩_3.csv", DIRTY_LINES, 1_700_000_200)
+    streams.ingest_tickets_incremental(spark, root, out, ckpt)
+    got = streams.read_ingested_tickets(spark, out)
+    assert got.count() == 2 * first > 0
+    assert {tuple(r) for r in got.select("case_id", "source_file").distinct().collect()} == {
+        ("007", "data/007/竞彩_1.csv"), ("12", "data/12/竞彩_3.csv")}
+    others = spark.read.parquet(f"{out}_other_layouts")
+    assert [r.source_file for r in others.collect()] == ["data/12/竞彩_2.csv"]
 
 
 def test_ticket_ingest_picks_up_late_files_with_old_times(spark, scratch_dir):
