@@ -6,6 +6,10 @@ space.  The piece probabilities are fitted by expectation maximisation to the
 distinct words of the training texts, which new words resemble more than
 frequent ones do.  Training words are pieces of their own too, so frequent words
 get their frequency and new ones what their parts are worth.
+
+Texts of different kinds, such as languages, share few words.  So every kind of
+training text has probabilities of its own, and a text's probability is the sum over the
+kinds it may belong to.  Only training texts need to say what kind they are.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ PASSES = 3
 UNKNOWN, BYTE = np.log(1e-5), np.log(1 / 256)
 #: Most frequent words that every task holds; all others are joined.
 FREQUENT = 200_000
+#: Kinds of texts told apart: the most frequent ones, and one for all others.
+KINDS = 8
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _POWERS = np.concatenate([[np.uint64(1)], np.cumprod(np.full(4096, _FACTOR, np.uint64))])
@@ -48,9 +54,10 @@ class Lattice:
     """All segmentations of many words at once."""
 
     def __init__(self, pieces: list[str], scores: np.ndarray):
+        """``scores``: log probability of each piece, or a row of them for each kind of text."""
         keys = np.array([self._hash(p) for p in pieces], np.uint64)
         self.order = np.argsort(keys)
-        self.keys, self.scores = keys[self.order], scores[self.order]
+        self.keys, self.scores = keys[self.order], np.atleast_2d(scores)[:, self.order]
         self.longest = max(map(len, pieces))
 
     @staticmethod
@@ -58,7 +65,7 @@ class Lattice:
         return sum((ord(c) + 1) * int(_POWERS[i]) for i, c in enumerate(piece)) % 2 ** 64
 
     def _edges(self, codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """(piece number or -1, log probability) of the parts of 1, 2, ... characters by start."""
+        """(piece number or -1, log probability without a piece) of the parts of 1, 2, ... characters by start."""
         sums = np.zeros((len(codes), codes.shape[1] + 1), np.uint64)
         powers, inverse = _POWERS, _INVERSE
         if codes.shape[1] > 4096:  # a longer word starts the powers anew
@@ -69,14 +76,16 @@ class Lattice:
         for size in range(1, min(self.longest, codes.shape[1]) + 1):
             part = (sums[:, size:] - sums[:, :-size]) * inverse[:sums.shape[1] - size]
             at = np.minimum(np.searchsorted(self.keys, part), len(self.keys) - 1)
-            known = self.keys[at] == part
-            score = np.where(known, self.scores[at], -np.inf)
+            other = np.float64(-np.inf)
             if size == 1:
-                width = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
-                score = np.where(known, score, UNKNOWN + width * BYTE)
-            edges.append((np.where(known, at, -1), score))
+                other = UNKNOWN + (1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)) * BYTE
+            edges.append((np.where(self.keys[at] == part, at, -1), other))
         return edges
 
+    def _weigh(self, edges: list[tuple[np.ndarray, np.ndarray]], kind: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The edges with their log probability in texts of a kind."""
+        return [(number, np.where(number >= 0, self.scores[kind][number], other)) for number, other in edges]
+
     @staticmethod
     def _forward(edges: list[tuple[np.ndarray, np.ndarray]], length: int) -> np.ndarray:
         total = np.zeros((length + 1, len(edges[0][0])))
@@ -99,18 +108,20 @@ class Lattice:
                 yield own, np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(own), -1).astype(np.uint64)
 
     def log_probability(self, words: list[str]) -> np.ndarray:
-        """Natural log of the summed probability of all segmentations of each word."""
-        out = np.zeros(len(words))
+        """Natural log of the summed probability of all segmentations: a row for each kind, a column for each word."""
+        out = np.zeros((len(self.scores), len(words)))
         for own, codes in self._groups(words):
-            out[own] = self._forward(self._edges(codes), codes.shape[1])[-1]
+            edges = self._edges(codes)
+            for kind in range(len(out)):
+                out[kind, own] = self._forward(self._weigh(edges, kind), codes.shape[1])[-1]
         return out
 
-    def expected_pieces(self, words: list[str], counts: np.ndarray) -> np.ndarray:
+    def expected_pieces(self, words: list[str], counts: np.ndarray, kind: int = 0) -> np.ndarray:
         """How often each piece is used, over all segmentations by their probability."""
         out = np.zeros(len(self.keys))
         for own, codes in self._groups(words):
             length = codes.shape[1]
-            edges = self._edges(codes)
+            edges = self._weigh(self._edges(codes), kind)
             ahead = self._forward(edges, length)
             turned = [(number[:, ::-1], score[:, ::-1]) for number, score in edges]
             behind = self._forward(turned, length)[::-1]
@@ -131,81 +142,120 @@ def _real(words: pa.Array) -> pa.Array:
     return words.filter(pc.not_equal(words, ""))
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n): all words of ``docs`` (text, train) with their count in training texts."""
+def _number_kinds(texts: DataFrame) -> tuple[DataFrame, list[int]]:
+    """``texts`` with their ``kind`` as a number, and the training texts of each kind."""
+    found = texts.where("train").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(KINDS - 1).collect()
+    number = F.lit(len(found))
+    for i, r in enumerate(found):
+        number = F.when(F.col("kind").eqNullSafe(F.lit(r["kind"])), i).otherwise(number)
+    others = texts.where("train").count() - sum(r["count"] for r in found)
+    sizes = [r["count"] for r in found] + [others] * (others > 0)
+    return texts.withColumn("kind", number), sizes or [0]
+
+
+def word_counts(docs: DataFrame, kinds: int) -> DataFrame:
+    """(word, n, by_kind): all words of ``docs`` (text, train, kind) with their count in training texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for train in (True, False):
-                found = _real(_words(batch.column("text").filter(pc.equal(batch.column("train"), train))).flatten()).value_counts()
-                number = found.field(1) if train else pa.array(np.zeros(len(found), np.int64))
-                yield pa.RecordBatch.from_arrays([found.field(0), number], names=["word", "n"])
+            # Words of other texts count 0 times, as kind -1.
+            group = np.where(batch.column("train").to_numpy(zero_copy_only=False), batch.column("kind").to_numpy(), -1)
+            for kind in np.unique(group).tolist():
+                found = _real(_words(batch.column("text").filter(pa.array(group == kind))).flatten()).value_counts()
+                number = found.field(1) if kind >= 0 else pa.array(np.zeros(len(found), np.int64))
+                yield pa.RecordBatch.from_arrays([found.field(0), pa.array(np.full(len(found), kind, np.int32)), number],
+                                                 names=["word", "kind", "n"])
 
-    return docs.select("text", "train").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = docs.select("text", "train", "kind").mapInArrow(count, "word string, kind int, n long")
+    each = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)) for k in range(kinds)]
+    return counts.groupBy("word").agg(F.sum("n").alias("n"), F.array(*each).alias("by_kind"))
 
 
-def fit_pieces(words: DataFrame, pieces: list[str]) -> np.ndarray:
-    """Log probabilities of ``pieces`` fitted to the ``words`` seen in training, each counted once."""
-    scores = np.full(len(pieces), -np.log(len(pieces)))
+def _table(lists: pa.Array, width: int) -> np.ndarray:
+    """Lists of equal length as rows."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], pa.array(rows.ravel()))
+
+
+def fit_pieces(words: DataFrame, pieces: list[str], kinds: int) -> np.ndarray:
+    """Log probabilities of ``pieces`` in each kind, fitted to the ``words`` seen in its training texts, each counted once."""
+    scores = np.full((kinds, len(pieces)), -np.log(len(pieces)))
     for _ in range(PASSES):
         def expect(batches: Iterator[pa.RecordBatch], scores: np.ndarray = scores) -> Iterator[pa.RecordBatch]:
-            lattice, total = Lattice(pieces, scores), np.zeros(len(pieces))
+            lattice, total = Lattice(pieces, scores), np.zeros(scores.shape)
             for batch in batches:
-                total += lattice.expected_pieces(batch.column("word").to_pylist(), np.ones(batch.num_rows))
+                for kind, seen in enumerate(_table(batch.column("by_kind"), kinds).T > 0):
+                    own = batch.column("word").filter(pa.array(seen)).to_pylist()
+                    total[kind] += lattice.expected_pieces(own, np.ones(len(own)), kind)
             used = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["piece", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total.ravel()[used])], names=["piece", "n"])
 
         found = words.where("n > 0").mapInArrow(expect, "piece long, n double").groupBy("piece").agg(F.sum("n")).collect()
-        total = np.full(len(pieces), 0.01)  # a piece never used stays possible
+        total = np.full(scores.size, 0.01)  # a piece never used stays possible
         for piece, n in found:
             total[piece] += n
-        scores = np.log(total / total.sum())
+        total = total.reshape(scores.shape)
+        scores = np.log(total / total.sum(axis=1, keepdims=True))
     return scores
 
 
-def score_texts(docs: DataFrame, train: Column, vocabulary: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, vocabulary: str, text: str = "text", key: str = "doc_id",
+                kind: str | None = None) -> DataFrame:
     """Log10 probability of every text under a model of the texts where ``train`` is true.
 
     Texts are lower-cased (A-Z) and read as words between ASCII white space, then one
-    end.  Returns ``key``, ``train``, ``n_tokens``, ``n_known`` (tokens seen in training),
+    end.  Column ``kind`` tells kinds of training texts apart; null is a kind of its own.  Returns
+    ``key``, ``train``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (add-one unigram model of whole words) and ``score`` (the
     lattice model).  A null text is empty and has only its end; a null ``train`` counts as true.
     Repeated rows each get a row.
     """
-    source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(train, F.lit(True)).alias("train"))
-    words = materialize(word_counts(source), "word-counts")
-    ends = source.where("train").count()
-    total, kinds, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
-    total, kinds = total + ends, kinds + (ends > 0)
+    source, sizes = _number_kinds(docs.select(
+        F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(train, F.lit(True)).alias("train"),
+        (F.col(kind) if kind else F.lit(None).cast("string")).alias("kind")))
+    width, ends, texts = len(sizes), np.array(sizes), sum(sizes)
+    words = materialize(word_counts(source, width), "word-counts")
+    own = [F.col("by_kind")[k] for k in range(width)]
+    total, distinct, *figures = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0),
+        *(f for n in own for f in (F.coalesce(F.sum(n), F.lit(0)), F.count_if(n > 0), F.count_if(n == 1)))).first()
+    total, distinct = total + texts, distinct + (texts > 0)
+    tokens, seen, once = np.array(figures).reshape(-1, 3).T
+    tokens, seen = np.maximum(tokens + ends, 1), seen + (ends > 0)
     # New words are as likely as words seen once are frequent; all counts pay for them equally.
-    discount = max(once, 1) / max(kinds + 1, 1)
+    discount = np.maximum(once, 1) / np.maximum(seen + 1, 1)
     pieces = read_pieces(vocabulary)
-    scores = fit_pieces(words, pieces)
+    scores = fit_pieces(words, pieces, width)
 
     def mark(found: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """Log10 probability from the lattice's (natural log) and the word's count."""
-        if not total:
+        """Log10 probability from the lattice's (natural log) and the word's count; a column for each kind."""
+        if not texts:
             return found / np.log(10)
-        own = np.maximum(count - discount, 0) / total
-        return np.logaddexp(found + np.log(max(discount * kinds, 1e-9) / total), np.log(np.maximum(own, 1e-300))) / np.log(10)
+        known = np.maximum(count - discount, 0) / tokens
+        return np.logaddexp(found + np.log(np.maximum(discount * seen, 1e-9) / tokens), np.log(np.maximum(known, 1e-300))) / np.log(10)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(pieces, scores)
         for batch in batches:
-            found = lattice.log_probability(batch.column("word").to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(mark(found, batch.column("n").to_numpy()))],
-                                             names=["word", "n", "score"])
+            found = lattice.log_probability(batch.column("word").to_pylist()).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), batch.column("n"), _lists(mark(found, _table(batch.column("by_kind"), width)))],
+                names=["word", "n", "score"])
 
-    rated = materialize(words.mapInArrow(rate, "word string, n long, score double"), "word-scores")
+    rated = materialize(words.mapInArrow(rate, "word string, n long, score array<double>"), "word-scores")
     least = _least_count(words)
     frequent = rated.where(F.col("n") >= least).toArrow()  # at most FREQUENT words
     shared = docs.sparkSession.sparkContext.broadcast(
-        (frequent.column("word").combine_chunks(), frequent.column("n").to_numpy(), frequent.column("score").to_numpy()))
-    end = (ends, float(mark(np.array([-np.inf]), np.array([ends]))[0]) if ends else float(-np.log10(total + kinds + 1)))
+        (frequent.column("word").combine_chunks(), frequent.column("n").to_numpy(),
+         _table(frequent.column("score").combine_chunks(), width)))
+    end = mark(np.full((1, width), -np.inf), ends)[0] if texts else np.zeros(1)
 
     def base(n: np.ndarray) -> np.ndarray:
-        return np.log10((n + 1) / (total + kinds + 1))
+        return np.log10((n + 1) / (total + distinct + 1))
 
-    kind = source.schema["key"].dataType
+    key_type = source.schema["key"].dataType
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, value = shared.value
@@ -220,39 +270,47 @@ def score_texts(docs: DataFrame, train: Column, vocabulary: str, text: str = "te
             owner, code = owner[real[code]], code[real[code]]
             held = ~np.isnan(at)
             place = np.where(held, at, 0).astype(np.int64)
-            per_word = np.zeros((3, len(at)))
+            per_word = np.zeros((2 + width, len(at)))
             if len(known):
-                per_word = np.stack([n[place] > 0, base(n[place]), value[place]]) * held
+                per_word = np.stack([n[place] > 0, base(n[place]), *value[place].T]) * held
             size = batch.num_rows
             sums = [np.bincount(owner, w[code], size) for w in per_word]
             number = row + np.arange(size)
             row += size
             yield pa.RecordBatch.from_arrays(
                 [pa.array(number), batch.column("key"), batch.column("train"), pa.array([None] * size, pa.string()),
-                 pa.array(np.bincount(owner, minlength=size) + 1), pa.array(sums[0].astype(np.int64) + (end[0] > 0)),
-                 pa.array(sums[1] + base(np.array(end[0]))), pa.array(sums[2] + end[1])], names=columns)
+                 pa.array(np.bincount(owner, minlength=size) + 1), pa.array(sums[0].astype(np.int64) + (texts > 0)),
+                 pa.array(sums[1] + base(np.array(texts))), _lists(np.stack(sums[2:], axis=1) + end)], names=columns)
             rare = ~held[code]
             pair, times = np.unique(owner[rare].astype(np.int64) * len(at) + code[rare], return_counts=True)
             blank = len(pair)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(number[pair // max(1, len(at))]), pa.nulls(blank, to_arrow_type(kind)), pa.nulls(blank, pa.bool_()),
+                [pa.array(number[pair // max(1, len(at))]), pa.nulls(blank, to_arrow_type(key_type)), pa.nulls(blank, pa.bool_()),
                  coded.dictionary.take(pa.array(pair % max(1, len(at)))), pa.array(times), pa.nulls(blank, pa.int64()),
-                 pa.nulls(blank, pa.float64()), pa.nulls(blank, pa.float64())], names=columns)
+                 pa.nulls(blank, pa.float64()), pa.nulls(blank, pa.list_(pa.float64()))], names=columns)
 
     columns = ["row", "key", "train", "word", "tokens", "known", "base", "score"]
-    parts = materialize(source.mapInArrow(
-        look, f"row long, key {kind.simpleString()}, train boolean, word string, tokens long, known long, base double, score double"),
-        "text-scores")
+    parts = materialize(source.select("key", "text", "train").mapInArrow(
+        look, f"row long, key {key_type.simpleString()}, train boolean, word string, tokens long, known long, base double, "
+              "score array<double>"), "text-scores")
     rare = parts.where("word is not null").select("row", "word", "tokens").join(rated.where(F.col("n") < least), "word")
     rare = rare.groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("tokens")).otherwise(0)).alias("more_known"),
-        F.sum(F.log10((F.col("n") + 1) / F.lit(float(total + kinds + 1))) * F.col("tokens")).alias("more_base"),
-        F.sum(F.col("score") * F.col("tokens")).alias("more_score"))
-    added = {c: F.coalesce(c, F.lit(0)) for c in ("more_known", "more_base", "more_score")}
-    return parts.where("word is null").join(rare, "row", "left").select(
+        F.sum(F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1))) * F.col("tokens")).alias("more_base"),
+        *(F.sum(F.col("score")[k] * F.col("tokens")).alias(f"more_{k}") for k in range(width)))
+
+    def added(name: str) -> Column:
+        return F.coalesce(name, F.lit(0))
+
+    # The sum over all kinds, each as likely as its share of the training texts.
+    share = np.log10(np.maximum(ends, 1) / max(texts, 1))
+    by_kind = F.array(*(F.col("score")[k] + added(f"more_{k}") + F.lit(float(share[k])) for k in range(width)))
+    likeliest = F.array_max("by_kind")
+    chance = F.aggregate("by_kind", F.lit(0.0), lambda sum_, one: sum_ + F.pow(F.lit(10.0), one - likeliest))
+    return parts.where("word is null").join(rare, "row", "left").withColumn("by_kind", by_kind).select(
         F.col("key").alias(key), "train", F.col("tokens").alias("n_tokens"),
-        (F.col("known") + added["more_known"]).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + added["more_base"]).alias("base_score"), (F.col("score") + added["more_score"]).alias("score"))
+        (F.col("known") + added("more_known")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + added("more_base")).alias("base_score"), (likeliest + F.log10(chance)).alias("score"))
 
 
 def _least_count(words: DataFrame) -> int:

@@ -114,7 +114,8 @@ def main_page_text(spark: SparkSession, tables: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     """Log probability of every document under a model of those outside the held-out fold."""
-    found = score_texts(_table(spark, tables, "documents"), fold_of("doc_id", 7) != 2, tokenizer_path("piece_bpe_32k.model"))
+    found = score_texts(_table(spark, tables, "documents"), fold_of("doc_id", 7) != 2, tokenizer_path("piece_bpe_32k.model"),
+                        kind="lang")
     return found.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -33,7 +33,7 @@ def test_all_segmentations():
     names = list(PIECES)
     found = Lattice(names, np.log(list(PIECES.values())))
     words = ["ab", "abab", "babba", "é", "aéb", "x", "東a", "", "a", "ababab"]
-    assert found.log_probability(words) == pytest.approx([math.log(sum(p for p, _ in ways(START + w))) for w in words])
+    assert found.log_probability(words)[0] == pytest.approx([math.log(sum(p for p, _ in ways(START + w))) for w in words])
     counts = np.arange(1.0, len(words) + 1)
     want = dict.fromkeys(names, 0.0)
     for word, n in zip(words, counts):
@@ -82,3 +82,21 @@ def test_new_words_of_known_parts_beat_scrambled_ones(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(docs, F.lit(True), tokenizer_path("piece_bpe_32k.model")).collect() == []
+
+
+def test_kinds_share_the_probability(spark):
+    """Texts in the words of their own kind gain from telling kinds apart; the kinds of other texts don't matter."""
+    rng = random.Random(3)
+    kinds = {"a": [f"ka{i}" for i in range(40)], "b": [f"zo{i}" for i in range(40)], None: [f"mi{i}" for i in range(40)]}
+    rows = [(i, " ".join(rng.choices(kinds[k], k=20)), k) for i, k in enumerate(list(kinds) * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    train = F.col("doc_id") % 5 != 2
+    path = tokenizer_path("piece_bpe_32k.model")
+    plain = {r.doc_id: r for r in score_texts(docs, train, path).collect()}
+    told = {r.doc_id: r for r in score_texts(docs, train, path, kind="lang").collect()}
+    hidden = docs.withColumn("lang", F.when(train, F.col("lang")).otherwise("unheard of"))
+    again = {r.doc_id: r.score for r in score_texts(hidden, train, path, kind="lang").collect()}
+    assert len(told) == len(rows)
+    for i, r in told.items():
+        assert r.score > plain[i].score + 5 and r.score > r.base_score
+        assert r[:6] == plain[i][:6] and r.score == pytest.approx(again[i])
