@@ -37,9 +37,17 @@ FREQUENT = 200_000
 #: Kinds of texts told apart: the most frequent ones, and one for all others.
 KINDS = 8
 
+#: Characters of words of equal length that are worked on at once.
+CHARACTERS = 50_000
+
 _FACTOR = 0x9E3779B97F4A7C15 | 1
-_POWERS = np.concatenate([[np.uint64(1)], np.cumprod(np.full(4096, _FACTOR, np.uint64))])
-_INVERSE = np.concatenate([[np.uint64(1)], np.cumprod(np.full(4096, pow(_FACTOR, -1, 2 ** 64), np.uint64))])
+
+
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """_FACTOR to the powers 1, 2, ... and to 0, -1, ..."""
+    rise = np.cumprod(np.full(length, _FACTOR, np.uint64))
+    fall = np.cumprod(np.full(length, pow(_FACTOR, -1, 2 ** 64), np.uint64))
+    return rise, np.concatenate([[np.uint64(1)], fall])
 
 
 def read_pieces(path: str) -> list[str]:
@@ -55,31 +63,36 @@ class Lattice:
 
     def __init__(self, pieces: list[str], scores: np.ndarray):
         """``scores``: log probability of each piece, or a row of them for each kind of text."""
-        keys = np.array([self._hash(p) for p in pieces], np.uint64)
+        self.longest = max(map(len, pieces))
+        powers = _powers(self.longest)[0].tolist()
+        keys = np.array([sum((ord(c) + 1) * powers[i] for i, c in enumerate(p)) % 2 ** 64 for p in pieces], np.uint64)
         self.order = np.argsort(keys)
         self.keys, self.scores = keys[self.order], np.atleast_2d(scores)[:, self.order]
-        self.longest = max(map(len, pieces))
-
-    @staticmethod
-    def _hash(piece: str) -> int:
-        return sum((ord(c) + 1) * int(_POWERS[i]) for i, c in enumerate(piece)) % 2 ** 64
+        # Where the keys with each beginning of 20 bits start, and how many share one at most.
+        self.starts = np.searchsorted(self.keys, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44)).astype(np.int32)
+        self.shared = int(np.bincount((self.keys >> np.uint64(44)).astype(np.int64)).max())
+        self.keys = np.append(self.keys, np.uint64(0))  # ends the search; no part has key 0
+
+    def _find(self, parts: np.ndarray) -> np.ndarray:
+        """Numbers of the pieces with these keys, or -1."""
+        at = self.starts[parts >> np.uint64(44)]
+        for _ in range(self.shared - 1):
+            at += self.keys[at] < parts
+            np.minimum(at, len(self.keys) - 1, out=at)
+        return np.where(self.keys[at] == parts, at, -1)
 
     def _edges(self, codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """(piece number or -1, log probability without a piece) of the parts of 1, 2, ... characters by start."""
         sums = np.zeros((len(codes), codes.shape[1] + 1), np.uint64)
-        powers, inverse = _POWERS, _INVERSE
-        if codes.shape[1] > 4096:  # a longer word starts the powers anew
-            powers, inverse = (np.concatenate([[np.uint64(1)], np.cumprod(np.full(codes.shape[1], p[1], np.uint64))])
-                               for p in (_POWERS, _INVERSE))
-        np.cumsum((codes + np.uint64(1)) * powers[:codes.shape[1]], axis=1, out=sums[:, 1:])
+        powers, inverse = _powers(codes.shape[1])
+        np.cumsum((codes + np.uint64(1)) * powers, axis=1, out=sums[:, 1:])
         edges = []
         for size in range(1, min(self.longest, codes.shape[1]) + 1):
             part = (sums[:, size:] - sums[:, :-size]) * inverse[:sums.shape[1] - size]
-            at = np.minimum(np.searchsorted(self.keys, part), len(self.keys) - 1)
             other = np.float64(-np.inf)
             if size == 1:
                 other = UNKNOWN + (1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)) * BYTE
-            edges.append((np.where(self.keys[at] == part, at, -1), other))
+            edges.append((self._find(part), other))
         return edges
 
     def _weigh(self, edges: list[tuple[np.ndarray, np.ndarray]], kind: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -97,11 +110,11 @@ class Lattice:
         return total
 
     def _groups(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(positions, character codes) of words of equal length, at most some 500,000 characters at once."""
+        """(positions, character codes) of words of equal length, some CHARACTERS at once."""
         size = np.fromiter(map(len, words), np.int64, len(words))
         for length in np.unique(size).tolist():
             some = np.flatnonzero(size == length)
-            step = max(1, 500_000 // (length + 1))
+            step = max(1, CHARACTERS // (length + 1))
             for at in range(0, len(some), step):
                 own = some[at:at + step]
                 text = "".join(START + words[i] for i in own)
@@ -118,7 +131,7 @@ class Lattice:
 
     def expected_pieces(self, words: list[str], counts: np.ndarray, kind: int = 0) -> np.ndarray:
         """How often each piece is used, over all segmentations by their probability."""
-        out = np.zeros(len(self.keys))
+        out = np.zeros(len(self.order) + 1)  # the first is for parts without a piece
         for own, codes in self._groups(words):
             length = codes.shape[1]
             edges = self._weigh(self._edges(codes), kind)
@@ -127,10 +140,9 @@ class Lattice:
             behind = self._forward(turned, length)[::-1]
             for size, (number, score) in enumerate(edges, 1):
                 share = np.exp(ahead[:-size].T + score + behind[size:].T - ahead[-1][:, None]) * counts[own, None]
-                known = number >= 0
-                out += np.bincount(number[known], share[known], len(out))
-        back = np.zeros(len(out))
-        back[self.order] = out
+                out += np.bincount(number.ravel() + 1, share.ravel(), len(out))
+        back = np.zeros(len(self.order))
+        back[self.order] = out[1:]
         return back
 
 
@@ -179,13 +191,25 @@ def _lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], pa.array(rows.ravel()))
 
 
+def _runs(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """The batches joined to some ``rows`` each, so that many words of equal length come together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def fit_pieces(words: DataFrame, pieces: list[str], kinds: int) -> np.ndarray:
     """Log probabilities of ``pieces`` in each kind, fitted to the ``words`` seen in its training texts, each counted once."""
     scores = np.full((kinds, len(pieces)), -np.log(len(pieces)))
     for _ in range(PASSES):
         def expect(batches: Iterator[pa.RecordBatch], scores: np.ndarray = scores) -> Iterator[pa.RecordBatch]:
             lattice, total = Lattice(pieces, scores), np.zeros(scores.shape)
-            for batch in batches:
+            for batch in _runs(batches):
                 for kind, seen in enumerate(_table(batch.column("by_kind"), kinds).T > 0):
                     own = batch.column("word").filter(pa.array(seen)).to_pylist()
                     total[kind] += lattice.expected_pieces(own, np.ones(len(own)), kind)
@@ -238,7 +262,7 @@ def score_texts(docs: DataFrame, train: Column, vocabulary: str, text: str = "te
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(pieces, scores)
-        for batch in batches:
+        for batch in _runs(batches):
             found = lattice.log_probability(batch.column("word").to_pylist()).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column("word"), batch.column("n"), _lists(mark(found, _table(batch.column("by_kind"), width)))],
