@@ -70,6 +70,16 @@ def sales_by_case(spark: SparkSession, tables: str) -> DataFrame:
     return tk.sales_summary(clean.withColumn("case_id", case_of(F.col("source_file"))), "case_id")
 
 
+def sales_restated(spark: SparkSession, tables: str) -> DataFrame:
+    """How each month's valid sales grew as later uploads arrived."""
+    return tk.restated_sales(valid_tickets(spark, tables, keep=["loaded_at"]))
+
+
+def sales_by_match(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid tickets and stakes per sale day and match named in the bet texts."""
+    return tk.match_sales(valid_tickets(spark, tables))
+
+
 def large_stakes(spark: SparkSession, tables: str,
                  threshold: float = LARGE_STAKE_THRESHOLD) -> DataFrame:
     """Valid tickets whose amount is strictly above ``threshold``."""
@@ -128,7 +138,7 @@ def stage_counts(spark: SparkSession, tables: str) -> DataFrame:
 CLEAN_TICKETS_SQL = """
 WITH typed AS (
   SELECT
-    source_file, line_no,
+    source_file, line_no, loaded_at,
     trim(ticket_number, ' ') AS ticket_number,
     coalesce(trim(province, ' '), '未知') AS province,
     coalesce(trim(city, ' '), '未知') AS city,
@@ -172,6 +182,27 @@ SALES_BY_CASE_SQL = CLEAN_TICKETS_SQL + (
     "FROM (SELECT *, regexp_extract(source_file, '(?:^|/)data/([^/]+)/', 1) AS case_id "
     "FROM valid) GROUP BY case_id")
 
+SALES_RESTATED_SQL = CLEAN_TICKETS_SQL + """, months AS (
+  SELECT CAST(date_trunc('month', sale_date) AS DATE) AS sale_month,
+         CAST(date_trunc('month', loaded_at) AS DATE) AS loaded_month,
+         count(*) AS count, sum(amount) AS total_amount
+  FROM valid GROUP BY ALL)
+SELECT m.*, CAST(sum(o.count) AS BIGINT) AS count_to_date, sum(o.total_amount) AS amount_to_date
+FROM months m JOIN months o
+  ON m.sale_month IS NOT DISTINCT FROM o.sale_month AND o.loaded_month <= m.loaded_month
+GROUP BY ALL
+"""
+
+SALES_BY_MATCH_SQL = CLEAN_TICKETS_SQL + """, named AS (
+  SELECT sale_date, amount, list_distinct(list_filter(
+    list_transform(string_split(bet_content, ' / '), lambda leg: substring(leg, 1, 5)),
+    lambda code: regexp_full_match(code, '周[一二三四五六日][0-9]{3}'))) AS codes
+  FROM valid)
+SELECT sale_date, match_code, count(*) AS count, sum(amount) AS total_amount,
+       sum(CASE WHEN len(codes) = 1 THEN amount ELSE 0 END) AS single_amount
+FROM (SELECT *, unnest(codes) AS match_code FROM named) GROUP BY ALL
+"""
+
 _VALID_COLUMNS = ", ".join(tk.DATED_COLUMNS)
 
 LARGE_STAKES_SQL = CLEAN_TICKETS_SQL + f"SELECT {_VALID_COLUMNS} FROM valid WHERE amount > 1000"

@@ -123,6 +123,16 @@ def account_flows(spark: SparkSession, tables: str) -> DataFrame:
     return flows.account_flows(table(spark, tables, "fund_transfers"))
 
 
+def accounts_across_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """Accounts that occur in the transfers of two or more registered cases."""
+    return flows.accounts_across_cases(table(spark, tables, "fund_transfers"), table(spark, tables, "cases"))
+
+
+def pass_through(spark: SparkSession, tables: str, hours: int = 24) -> DataFrame:
+    """Incoming transfers whose amount left the account again within ``hours``."""
+    return flows.pass_through(table(spark, tables, "fund_transfers"), hours)
+
+
 def users_by_province_and_risk(spark: SparkSession, tables: str) -> DataFrame:
     """Rows and distinct users of the user-information tables per folded
     province and risk level."""
@@ -222,3 +232,22 @@ folded AS (
 SELECT province, risk_level, count(*) AS rows, count(DISTINCT user_id) AS users
 FROM folded GROUP BY province, risk_level
 """
+
+ACCOUNTS_ACROSS_CASES_SQL = """
+WITH sides AS (
+  SELECT DISTINCT txn_no, case_id, trade_time, unnest([account_no, counterparty_no]) AS account_no
+  FROM fund_transfers JOIN cases ON starts_with(table_name, case_id || '_'))
+SELECT account_no, count(DISTINCT case_id) AS cases, list_sort(list(DISTINCT case_id)) AS case_ids,
+       count(DISTINCT txn_no) AS transfers, min(trade_time) AS first_time, max(trade_time) AS last_time
+FROM sides WHERE account_no NOT IN ('', 'NULL', 'N/A')
+GROUP BY account_no HAVING count(DISTINCT case_id) >= 2
+"""
+
+PASS_THROUGH_SQL = """
+WITH once AS (SELECT DISTINCT txn_no, account_no, direction, amount, trade_time FROM fund_transfers
+              WHERE amount > 0 AND NOT isnan(amount))
+SELECT i.txn_no, i.account_no, i.trade_time, i.amount, count(*) AS payments, round(sum(o.amount), 2) AS paid_out
+FROM once i JOIN once o ON i.account_no = o.account_no AND i.direction = '进' AND o.direction = '出'
+  AND o.trade_time > i.trade_time AND o.trade_time <= i.trade_time + INTERVAL 24 HOUR
+GROUP BY ALL HAVING round(sum(o.amount), 2) >= i.amount
+"""

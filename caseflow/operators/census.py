@@ -52,10 +52,10 @@ def case_census(counts: DataFrame, case_id: str) -> DataFrame:
     return table_census(counts.filter(F.col("table_name").startswith(prefix)))
 
 
-def case_census_all(counts: DataFrame, cases: DataFrame) -> DataFrame:
-    """The per-case census for every case of ``cases`` in one pass.
+def tables_by_case(rows: DataFrame, cases: DataFrame) -> DataFrame:
+    """``rows`` with a ``table_name``, each under the ``case_id`` of its registered case.
 
-    A table belongs to case ``c`` when its name starts with ``c_``; so the
+    Rows of other tables are dropped.  A table belongs to case ``c`` when its name starts with ``c_``; so the
     candidate case ids of a name are its prefixes that end just before an
     underscore.  Exploding those prefixes turns the prefix test into an
     equi-join with the case register, with no cross product.
@@ -64,9 +64,13 @@ def case_census_all(counts: DataFrame, cases: DataFrame) -> DataFrame:
     prefixes = F.transform(
         F.sequence(F.lit(1), F.size(parts) - 1),
         lambda i: F.array_join(F.slice(parts, 1, i), "_"))
-    candidates = (counts
+    candidates = (rows
                   .filter(F.size(parts) > 1)
-                  .select("table_name", "table_rows", F.explode(prefixes).alias("case_id")))
-    per_case = (candidates.join(cases.select("case_id").distinct(), "case_id", "left_semi")
-                .groupBy("case_id").agg(*_census_sums(candidates)))
+                  .select(*rows.columns, F.explode(prefixes).alias("case_id")))
+    return candidates.join(cases.select("case_id").distinct(), "case_id", "left_semi")
+
+
+def case_census_all(counts: DataFrame, cases: DataFrame) -> DataFrame:
+    """The per-case census for every case of ``cases`` in one pass."""
+    per_case = tables_by_case(counts, cases).groupBy("case_id").agg(*_census_sums(counts))
     return cases.select("case_id").join(per_case, "case_id", "left")

@@ -15,7 +15,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,6 +165,35 @@ def sales_summary(clean: DataFrame, key: str) -> DataFrame:
     return group_summary(clean, key, "amount")
 
 
+def restated_sales(clean: DataFrame, arrived: str = "loaded_at") -> DataFrame:
+    """Sales of each sale month by the month in which their lines arrived, with running totals."""
+    months = (clean.groupBy(F.trunc("sale_date", "MM").alias("sale_month"),
+                            F.trunc(F.col(arrived).cast("date"), "MM").alias("loaded_month"))
+              .agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("total_amount")))
+    so_far = (Window.partitionBy("sale_month").orderBy("loaded_month")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return months.select("*", F.sum("count").over(so_far).alias("count_to_date"),
+                         F.sum("total_amount").over(so_far).alias("amount_to_date"))
+
+
+def match_sales(clean: DataFrame) -> DataFrame:
+    """Tickets and stakes per sale day and match code found in the bet texts.
+
+    A leg names its match in its first five characters (周三037).  A ticket
+    counts once, in full, under each match it names; ``single_amount`` is the part from
+    tickets that name no other match.
+    """
+    codes = F.array_distinct(F.filter(
+        F.transform(F.split("bet_content", " / "), lambda leg: F.substring(leg, 1, 5)),
+        lambda code: code.rlike("^周[一二三四五六日][0-9]{3}$")))
+    named = clean.select("sale_date", "amount", codes.alias("codes"))
+    named = named.select("sale_date", "amount", (F.size("codes") == 1).alias("single"),
+                         F.explode("codes").alias("match_code"))
+    return named.groupBy("sale_date", "match_code").agg(
+        F.count(F.lit(1)).alias("count"), F.sum("amount").alias("total_amount"),
+        F.sum(F.when(F.col("single"), F.col("amount")).otherwise(0.0)).alias("single_amount"))
+
+
 def duplicate_numbers(clean: DataFrame, source: str = "source_file") -> DataFrame:
     """Ticket numbers carried by two or more valid rows.
 

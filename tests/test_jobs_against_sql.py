@@ -22,6 +22,10 @@ CASES = [
     (transfers.preview_ordered, transfers.PREVIEW_ORDERED_SQL),
     (transfers.account_flows, transfers.ACCOUNT_FLOWS_SQL),
     (transfers.users_by_province_and_risk, transfers.USERS_BY_PROVINCE_AND_RISK_SQL),
+    (transfers.accounts_across_cases, transfers.ACCOUNTS_ACROSS_CASES_SQL),
+    (transfers.pass_through, transfers.PASS_THROUGH_SQL),
+    (tickets.sales_restated, tickets.SALES_RESTATED_SQL),
+    (tickets.sales_by_match, tickets.SALES_BY_MATCH_SQL),
     (tickets.sales_by_case, tickets.SALES_BY_CASE_SQL),
     (uploads.file_catalog, uploads.FILE_CATALOG_SQL),
     (uploads.audit_uploads, uploads.AUDIT_UPLOADS_SQL),
