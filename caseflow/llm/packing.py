@@ -5,7 +5,7 @@ its shortest piece gives way to two unpacked pieces that together fill the gap
 more tightly.  Only the number of pieces of each length matters for that, so
 the rows are planned on the table of lengths (at most ``capacity`` entries at
 any input size) and the pieces are then dealt to the planned places in
-parallel.
+parallel.  ``join_pieces`` then builds the rows.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caseflow.llm.tokens import binary_array, slices
 from caseflow.sinks.files import materialize
 
 #: The pieces are numbered in about so many groups besides one for each length.
@@ -156,3 +158,47 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
                 [*batch.columns[:own], pa.array(sequence), pa.array(offset)], names=schema.names)
 
     return ranked.mapInArrow(place, schema)
+
+
+def join_pieces(placed: DataFrame) -> DataFrame:
+    """The rows that ``pack`` planned: ``sequence_id``, ``ids`` and ``pieces``.
+
+    ``ids`` joins the binary column of that name of all pieces in a sequence, as
+    little-endian unsigned 32-bit; the pieces may hold theirs in 16 bits.  ``pieces``
+    lists their other columns in the same order; ``offset`` tells where in the
+    row each begins, and ``length`` how many ids it has.
+    """
+    parts = [f for f in placed.schema if f.name not in ("sequence_id", "ids")]
+    names = [f.name for f in parts]
+    schema = T.StructType([T.StructField("sequence_id", T.LongType()), T.StructField("ids", T.BinaryType()),
+                           T.StructField("pieces", T.ArrayType(T.StructType(parts)))])
+
+    def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sequence = batch.column("sequence_id").to_numpy()
+        first = np.concatenate([[0], np.flatnonzero(np.diff(sequence)) + 1])
+        bounds = np.append(first, len(sequence)).astype(np.int32)
+        # The ids of neighbours lie side by side in memory, so a row is cut from them whole.
+        column = batch.column("ids")
+        _, ends, values = column.buffers()
+        cuts = np.frombuffer(ends, np.int32)[column.offset + bounds]
+        width = int(cuts[-1] - cuts[0]) // pc.sum(batch.column("length")).as_py()
+        ids = np.frombuffer(values, np.uint8)[cuts[0]:cuts[-1]].view(f"<u{width}").astype("<u4")
+        joined = binary_array((cuts - cuts[0]) // width, ids)
+        pieces = pa.StructArray.from_arrays([batch.column(n) for n in names], names)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(sequence[first]), joined, pa.ListArray.from_arrays(pa.array(bounds), pieces)], names=schema.names)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None  # the last sequence seen, which the next batch may continue
+        for batch in (part for whole in batches for part in slices(whole, "ids")):
+            if held:
+                batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            sequence = batch.column("sequence_id").to_numpy()
+            last = int(np.searchsorted(sequence, sequence[-1]))
+            if last:
+                yield rows(batch.slice(0, last))
+            held = batch.slice(last)
+        if held:
+            yield rows(held)
+
+    return placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset").mapInArrow(join, schema)

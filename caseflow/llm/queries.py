@@ -10,7 +10,7 @@ from caseflow.llm.fuzzy_hash import with_next
 from caseflow.llm.html_text import PageModel, extract_text, labelled_pages
 from caseflow.llm.lattice import score_texts
 from caseflow.llm.mixing import mix
-from caseflow.llm.packing import pack
+from caseflow.llm.packing import join_pieces, pack
 from caseflow.llm.simhash import near_duplicates
 from caseflow.llm.substrings import remove_repeats
 from caseflow.llm.token_store import find_documents, read_ids, write_store
@@ -36,14 +36,18 @@ def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def pack_texts(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, end_id: int = 1) -> DataFrame:
-    """Places of all documents' tokens in rows of ``capacity``, with a checksum of each piece's ids."""
-    pieces = token_pieces(docs, tokenizer_path(), end_id, capacity)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+    """All documents' tokens in rows of at most ``capacity``, each with the pieces of documents it holds."""
+    return join_pieces(pack(token_pieces(docs, tokenizer_path(), end_id, capacity, compact=True), capacity))
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents packed into as few rows of 4096 tokens as the method can."""
-    return pack_texts(_table(spark, tables, "documents"))
+    """All documents packed into as few rows of 4096 tokens as the method can: place and checksum of each piece."""
+    def place(piece: Column) -> Column:
+        ids = F.substring("ids", (piece["offset"] * 4 + 1).cast("int"), (piece["length"] * 4).cast("int"))
+        return F.struct(*(piece[c].alias(c) for c in ("doc_id", "piece", "start", "length")),
+                        F.crc32(ids).alias("ids_crc32"), F.col("sequence_id"), piece["offset"].alias("offset"))
+
+    return pack_texts(_table(spark, tables, "documents")).select(F.inline(F.transform("pieces", place)))
 
 
 def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -99,12 +99,13 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = 8_000_000) -> Iterator
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
-                 keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+                 keep: Sequence[str] = ("doc_id",), text: str = "text", compact: bool = False) -> DataFrame:
     """Each document's ids, closed by ``end_id`` and cut every ``capacity`` ids.
 
     Returns the columns ``keep`` and ``piece`` (from 0), ``start`` (ids of the
     document before the piece), ``length`` and ``ids`` (little-endian unsigned
-    32-bit).  A null or empty text is one piece holding only ``end_id``.
+    32-bit; if ``compact``, 16-bit where all ids of the vocabulary fit).  A null
+    or empty text is one piece holding only ``end_id``.
     """
     own = ("piece", "start", "length", "ids")
     if clash := set(own) & set(keep):
@@ -116,8 +117,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
+        width = "<u2" if compact and max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
         for batch in (part for whole in batches for part in slices(whole, "__text")):
             offsets, ids = with_end(*encoder.encode(batch.column("__text")), end_id)
+            ids = ids.astype(width, copy=False)
             total = np.diff(offsets)
             pieces = -(-total // capacity)
             row = np.repeat(np.arange(len(total)), pieces)

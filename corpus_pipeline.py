@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents' tokens in training rows."""
+    """The documents' tokens in training rows: ``ids`` of each row, and the ``pieces`` of documents in it."""
     return queries.pack_texts(docs)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caseflow.llm.packing import Places, pack, plan_rows
+from caseflow.llm.packing import Places, join_pieces, pack, plan_rows
 from caseflow.llm.tokens import token_pieces, tokenizer_path
 
 TEXTS = [(1, "Hello world, it's fine"), (2, None), (3, ""), (4, " \t\n "), (5, "a " * 30), (5, "a " * 30),
@@ -59,6 +59,23 @@ def test_pack_places_every_piece_once(spark):
     assert used <= 1.02 * sum(r[1] for r in rows) / 64 + 1
 
 
+def test_rows_hold_the_ids_of_their_pieces(spark):
+    df = spark.createDataFrame([(i % 70, 1 + i % 16) for i in range(500)], "doc_id long, length long")
+    # Each id tells its document and its place in the piece.
+    ids = F.udf(lambda d, n: (d * 100 + np.arange(n)).astype("<u4").tobytes(), "binary")("doc_id", "length")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)  # sequences go on across batches
+    try:
+        out = join_pieces(pack(df.withColumn("ids", ids), 40)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len({r.sequence_id for r in out}) == len(out)
+    for r in out:
+        want = [p.doc_id * 100 + i for p in r.pieces for i in range(p.length)]
+        assert np.frombuffer(r.ids, "<u4").tolist() == want and len(want) <= 40
+        assert [p.offset for p in r.pieces] == np.cumsum([0, *(p.length for p in r.pieces)])[:-1].tolist()
+    assert sorted((p.doc_id, p.length) for r in out for p in r.pieces) == sorted(map(tuple, df.collect()))
+
+
 def test_two_pieces_replace_the_smallest():
     counts = np.zeros(11, np.int64)
     for n in (6, 3, 2, 2):  # greedy gives 6 + 3; 6 + 2 + 2 fills the row

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from caseflow.llm import queries
+from caseflow.llm.tokens import tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -39,13 +43,19 @@ def test_stages(spark, scratch_dir):
         result.write.parquet(f"{scratch_dir}/{stage.__name__}")
         docs = spark.read.parquet(f"{scratch_dir}/{stage.__name__}")
         kept[stage.__name__] = docs.collect()
+    packed = kept.pop("pack")
     ids = {name: sorted((r.doc_id for r in found), key=str) for name, found in kept.items()}
     assert ids["drop_toxic"] == sorted((r[0] for r in given if r[0] != 300), key=str)
     # 301 and 302 are both without words, so they form a group.
     assert ids["drop_near_duplicates"] == sorted([*range(120), 301, None], key=str)
     assert ids["drop_repeated_passages"] == ids["drop_near_duplicates"]
     assert sum(passage in (r.text or "") for r in kept["drop_repeated_passages"]) == 1
-    assert set(ids["pack"]) == set(ids["mix_sources"])
+    # The rows hold the tokens of every text that the mix takes, as often as it takes it.
+    encode = Tokenizer.from_file(tokenizer_path()).encode
+    pieces = {(p.doc_id, p.start, r.ids[4 * p.offset:4 * (p.offset + p.length)]) for r in packed for p in r.pieces}
+    assert pieces == {(r.doc_id, 0, np.array(encode(r.text or "", add_special_tokens=False).ids + [1], "<u4").tobytes())
+                      for r in kept["mix_sources"]}
+    assert sorted((p.doc_id for r in packed for p in r.pieces), key=str) == ids["mix_sources"]
 
 
 def test_empty_corpus(spark, scratch_dir):
