@@ -1,7 +1,7 @@
 """Toxicity by a weighted lexicon.
 
 Texts are folded first: letters of other scripts, digits and signs that stand in
-for Latin letters become those letters.  Accents stay, as they tell words apart.  One Aho-Corasick automaton then
+for Latin letters become those letters, and l becomes i, as 1 stands for both.  Accents stay, as they tell words apart.  One Aho-Corasick automaton then
 finds the lexicon's terms at the starts of words and the exception phrases in
 which they are harmless.  The weights found, set against the text's length, give the score.
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import ahocorasick
 import numpy as np
@@ -31,10 +32,10 @@ TERMS = ("asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbas
 EXCEPTIONS = ("circus clown", "class clown", "clown car", "clown fish", "clownfish", "pond scum", "scumble",
               "sore loser", "trash bag", "trash bin", "trash can", "trash collection", "flame retardant", "retardant")
 #: Characters that stand in for Latin letters: digits and signs, then Greek and Cyrillic look-alikes.
-STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s",
+STAND_INS = {"0": "o", "1": "i", "l": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
              "α": "a", "β": "b", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
              "а": "a", "в": "b", "е": "e", "з": "e", "и": "u", "і": "i", "ј": "j", "к": "k", "м": "m", "н": "h", "о": "o",
-             "р": "p", "с": "c", "т": "t", "у": "y", "х": "x", "ѕ": "s", "ӏ": "l", "ı": "i", "ł": "l", "ø": "o"}
+             "р": "p", "с": "c", "т": "t", "у": "y", "х": "x", "ѕ": "s", "ӏ": "i", "ı": "i", "ł": "i", "ø": "o"}
 #: Labelled texts used for fitting at most, chosen by a hash of their ids.
 FIT_ROWS = 20_000
 #: Lengths of the word beginnings that may become terms.
@@ -64,6 +65,11 @@ def fold(text: str | None) -> str:
     return f" {' '.join((text or '').lower().translate(_FOLDING).split())} "
 
 
+def spellings(phrase: str) -> list[str]:
+    """The folded phrase, also with 6 for any b or g in it."""
+    return ["".join(letters) for letters in product(*((c, "6") if c in "bg" else (c,) for c in fold(phrase).strip()))]
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Terms with weights, exception phrases, and how weight and length make a score."""
@@ -76,9 +82,11 @@ class Lexicon:
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for term, weight in self.terms.items():
-            found.add_word(f" {term}", (len(term), weight))
+            for word in spellings(term):
+                found.add_word(f" {word}", (len(word), weight))
         for phrase in self.exceptions:
-            found.add_word(f" {fold(phrase).strip()}", (len(fold(phrase)) - 2, None))
+            for words in spellings(phrase):
+                found.add_word(f" {words}", (len(words), None))
         found.make_automaton()
         return found
 

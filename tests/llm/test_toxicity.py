@@ -19,6 +19,14 @@ def test_disguises_and_exceptions():
     assert weigh(found, "put trash in the trash can, trash!") == (10.0, 7)
 
 
+def test_digits_that_stand_for_letters():
+    found = BASE.automaton()
+    for text in ("c1own", "1oser", "worth1ess", "8itch", "6itch", "dis9usting", "dis6usting", "im8eci1e", "ldiot", "s1ut"):
+        assert weigh(found, text)[0] == 5.0, text
+    for text in ("a c1ass c1own", "a trash 6ag", "1689 or 1981", "a suit"):
+        assert weigh(found, text)[0] == 0, text
+
+
 def test_learned_terms_mark_held_out_texts(spark):
     rng = random.Random(6)
     words = ["".join(rng.choices("abcdeilnorstu", k=rng.randint(2, 9))) for _ in range(800)]
