@@ -21,13 +21,18 @@ from pyspark.sql import types as T
 
 from caseflow.llm.tokens import slices
 
-#: Elements whose content is never shown, or read up to their own closing tag.
-RAW = frozenset("script style title textarea noscript iframe template xmp noframes svg math object select".split())
+#: Elements whose content is never shown, or read up to their own closing tag; without one, to the end of the page.
+RAW = frozenset("script style title textarea noscript iframe template xmp noframes".split())
+#: Elements passed over with their content if they are closed; otherwise the page goes on after the opening tag.
+SKIPPED = frozenset("svg object select annotation annotation-xml".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; all others start a block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s
-    samp small span strike strong sub sup time tt u var wbr br img""".split())
+    samp small span strike strong sub sup time tt u var wbr br img
+    math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace
+    msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics
+    circle defs ellipse g line path polygon polyline rect stop use""".split())
 #: An opening tag closes these open elements, as browsers do.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}, "body": {"head"}}
@@ -69,6 +74,20 @@ class Node:
                 ("stops", "some" if self.stops else "none"))
 
 
+def _ends(html: str, tag: str) -> dict[int, int]:
+    """Where each closed element ``tag`` ends, by where it starts."""
+    opened, ends = [], {}
+    for found in _TOKEN.finditer(html):
+        if (found[2] or "").lower() != tag:
+            continue
+        if not found[1]:
+            if not found[3].endswith("/"):
+                opened.append(found.start())
+        elif opened:
+            ends[opened.pop()] = found.end()
+    return ends
+
+
 def parse(html: str) -> tuple[list[Node], list[tuple[Node, str]]]:
     """(nodes, parents first; text blocks in page order with their nodes) of a page.
 
@@ -77,11 +96,12 @@ def parse(html: str) -> tuple[list[Node], list[tuple[Node, str]]]:
     root = Node("#page", None)
     nodes, blocks, text = [root], [], []
     here, links, at = root, 0, 0
+    ends_of: dict[str, dict[int, int]] = {}
 
     def close_block() -> None:
         words = " ".join("".join(text).split())
         text.clear()
-        if words:
+        if words and here.tag != "option":
             blocks.append((here, words))
             here.chars += len(words)
             here.stops += words.count(". ") + words.count(", ") + words.endswith((".", "!", "?"))
@@ -103,10 +123,16 @@ def parse(html: str) -> tuple[list[Node], list[tuple[Node, str]]]:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
             continue
+        if tag in SKIPPED:
+            if not closing:
+                if tag not in ends_of:
+                    ends_of[tag] = _ends(html, tag)
+                at = ends_of[tag].get(found.start(), at)
+            continue
         if tag == "a":
             links = 0 if closing else 1
         if tag in INLINE:
-            if tag == "br":
+            if tag in ("br", "mtd"):
                 text.append(" ")
             continue
         close_block()

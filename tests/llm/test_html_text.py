@@ -24,6 +24,23 @@ def test_page():
         assert MODEL.main_text(empty) == ""
 
 
+def test_elements_without_closing_tag():
+    def page(text):
+        return f"<body><article><h1>A title</h1>{text}<p>First line, second line.</p></article></body>"
+    want = "A title\nFirst line, second line."
+    for text in ("<object data=x>", "<svg><path d='M0'/>", "<select><option>One<option>Two</option>",
+                 "<svg><text>no</text></svg>", "<object><p>no</p><object>no</object>no</object>", "<select><option>no</select>"):
+        assert MODEL.main_text(page(text)) == want, text
+        assert MODEL.main_text(page(text) + "<svg></svg><object></object><select></select>") == want, text
+    assert MODEL.main_text(page("<script>")) == "A title"
+
+
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>a=2</annotation></semantics></math>"
+    page = f"<body><article><p>Here, {formula} holds, as shown.</p></article></body>"
+    assert MODEL.main_text(page) == "Here, a=2 holds, as shown."
+
+
 def test_marginals_equal_the_sum_over_all_states():
     nodes = parse("<body><nav><a>x</a></nav><div class=post><p>One, two.</p><p>Three.</p></div><footer>f</footer></body>")[0]
     found = MODEL.marginals(nodes)
