@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm import toxicity
+from caseflow.llm.concatenation import concatenate
+from caseflow.llm.divergence import audit_sources
+from caseflow.llm.fill_in_middle import fill_in_middle, original_text
 from caseflow.llm.fuzzy_hash import with_next
 from caseflow.llm.html_text import PageModel, extract_text, labelled_pages
 from caseflow.llm.lattice import score_texts
@@ -29,6 +32,69 @@ PASSAGE_WORDS = 13
 NEAR_COSINE = 0.98
 #: Weights of the sources in order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
+#: Tokens of the rows into which concatenated documents are cut.
+CONCATENATED_TOKENS = 2048
+
+#: What ``source_divergence`` returns.
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+words AS (
+    SELECT doc_id, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs),
+kept AS (
+    SELECT lang, term, count(*)::HUGEINT AS c FROM words GROUP BY ALL HAVING count(DISTINCT doc_id) >= 30),
+langs AS (SELECT lang, sum(c) AS n, count(*) AS v FROM kept GROUP BY lang),
+groups AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (SELECT lang, source, term, count(*)::HUGEINT AS c FROM words GROUP BY ALL),
+filled AS (
+    SELECT g.lang, g.source, k.term, coalesce(c.c, 0) AS c, k.c AS lang_c
+    FROM groups g JOIN kept k USING (lang) LEFT JOIN counts c USING (lang, source, term)),
+sizes AS (SELECT lang, source, sum(c) AS n FROM filled GROUP BY ALL),
+shares AS (
+    SELECT lang, source, term, c, 1 + 1000000000 * (c + 5) // (s.n + 5 * v) AS p,
+           1 + 1000000000 * (lang_c + 5) // (l.n + 5 * v) AS q
+    FROM filled JOIN sizes s USING (lang, source) JOIN langs l USING (lang)),
+sums AS (
+    SELECT a.lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) WHERE a.source <> b.source GROUP BY ALL),
+found AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(value, 0) AS value
+    FROM groups a JOIN groups b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN sums s ON s.lang = a.lang AND s.source = a.source AND s.item = b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE c > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM found QUALIFY part = 'pair' OR rank <= 50
+"""
+
+#: What ``rearranged_documents`` returns.
+REARRANGED_DOCUMENTS_SQL = r"""
+WITH units AS (
+    SELECT doc_id, coalesce(text, '') AS text, sha256('42:' || doc_id) AS h,
+           regexp_extract_all(coalesce(text, ''), '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS u
+    FROM documents),
+draws AS (
+    SELECT *, len(u) AS n, ('0x' || h[1:8])::BIGINT % (len(u) + 1) AS h1, ('0x' || h[9:16])::BIGINT % (len(u) + 1) AS h2,
+           ('0x' || h[17:24])::BIGINT % 100 AS h3, ('0x' || h[25:32])::BIGINT % 100 AS h4
+    FROM units),
+parts AS (
+    SELECT doc_id, text, n,
+           CASE WHEN text = '' OR contains(text, '<P>') OR contains(text, '<S>') OR contains(text, '<M>') OR h3 >= 50
+                THEN 'plain' WHEN h4 < 80 THEN 'spm' ELSE 'psm' END AS form,
+           array_to_string(u[:least(h1, h2)], '') AS prefix,
+           array_to_string(u[least(h1, h2) + 1:greatest(h1, h2)], '') AS middle,
+           array_to_string(u[greatest(h1, h2) + 1:], '') AS suffix
+    FROM draws)
+SELECT doc_id, n, form, CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'plain' THEN text WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        ELSE '<S>' || suffix || '<P>' || prefix || '<M>' || middle END) AS output_sha256,
+       sha256(text) AS restored_sha256
+FROM parts
+"""
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -123,6 +189,33 @@ def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def concatenated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents laid end to end and cut into rows of 2048 tokens: place and checksum of each piece."""
+    def place(piece: Column) -> Column:
+        ids = F.substring("ids", (piece["offset"] * 4 + 1).cast("int"), (piece["length"] * 4).cast("int"))
+        return F.struct(*(piece[c].alias(c) for c in ("doc_id", "start", "length")), F.crc32(ids).alias("ids_crc32"),
+                        piece["doc_tokens"].alias("doc_tokens"), F.col("sequence_id"), piece["offset"].alias("offset"))
+
+    rows = concatenate(_table(spark, tables, "documents"), tokenizer_path("byte_bpe_50k.json"), CONCATENATED_TOKENS, end_id=1)
+    return rows.select(F.inline(F.transform("pieces", place)))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How the words of each source differ from those of the other sources and of its language."""
+    return audit_sources(_table(spark, tables, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents prepared for filling in a middle: form, lengths, and checksums of the result and of the text got back."""
+    def digest(text: Column) -> Column:
+        return F.sha2(text.cast("binary"), 256)
+
+    found = fill_in_middle(_table(spark, tables, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        digest(F.col("text")).alias("output_sha256"),
+                        digest(original_text(F.col("text"), F.col("form"))).alias("restored_sha256"))
+
+
 def accepted_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """``docs`` without those that the lexicon learned from the labels in ``tables`` finds toxic."""
     scored = toxicity.score(docs, toxicity_lexicon(spark, tables))
