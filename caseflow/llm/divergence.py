@@ -100,8 +100,10 @@ def source_distances(kept: DataFrame, sizes: DataFrame) -> DataFrame:
     """
     widest = sizes.groupBy("lang").agg((F.count("*") * F.max("terms")).alias("cells")).agg(F.max("cells")).first()[0]
     blocks = 1 + (widest or 0) // COMPARED_CELLS
-    words = kept.select("lang", "source", "term", "n", F.pmod(F.xxhash64("term"), F.lit(blocks)).alias("block"))
-    sources = sizes.select("lang", "source", "total", "terms", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    # Both sides must number the blocks in one type, or they would be dealt out differently.
+    words = kept.select("lang", "source", "term", "n", F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("long").alias("block"))
+    numbers = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))
+    sources = sizes.select("lang", "source", "total", "terms", F.explode(numbers).alias("block"))
 
     def compare(words: pa.Table, sources: pa.Table) -> pa.Table:
         names = sources["source"].combine_chunks()

@@ -54,7 +54,12 @@ def test_equals_plain_counts(spark, ranks, cells, monkeypatch):
     monkeypatch.setattr(divergence, "COUNTED_BYTES", 500)
     rows = invented_documents(300)
     docs = spark.createDataFrame([(*r, 1) for r in rows], "text string, lang string, source string, n int").repartition(4)
-    out = audit_sources(docs, 5, ranks).collect()
+    # Many partitions, as large tables have, so that both sides of each join must be dealt alike.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        out = audit_sources(docs, 5, ranks).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
     assert sorted(map(tuple, out)) == plain_audit(rows, 5, ranks)
 
 
