@@ -23,9 +23,12 @@ from caseflow.sinks.files import materialize
 
 #: Words of the groups among which the minimiser is chosen.
 GROUP_WORDS = 4
-#: Bytes of text for each bucket, about, and the shares in which it is compared.
-BUCKET_BYTES = 12_000_000
+#: Bytes of text for each bucket, about, the shares in which it is compared, and the buckets of a task.
+BUCKET_BYTES = 6_000_000
 SHARES = 8
+TASK_BUCKETS = 4
+#: Bytes of text whose words are hashed at once.
+HASHED_BYTES = 1_000_000
 #: One document in so many is looked at to find very common minimisers.
 HOT_SAMPLE = 64
 #: The most minimisers treated as very common.
@@ -40,20 +43,36 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _powers(factor: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``factor``, from 1."""
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(max(count - 1, 0), factor, np.uint64)]))[:count]
+
+
+def _word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word raw[starts[i]:ends[i]]; one byte lies between two words."""
+    out = np.empty(len(ends), np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, len(raw), HASHED_BYTES)), len(ends)))
+    for begin, stop in zip(cuts, cuts[1:]):
+        first, start, end = starts[begin], starts[begin:stop], ends[begin:stop]
+        place = np.arange(end[-1] + 1 - first) - np.repeat(start - first, end - start + 1)
+        letters = raw[first:end[-1] + 1] + np.uint64(1)
+        letters[end - first] = 0
+        letters *= _powers(_FACTOR, int(place.max()) + 1)[place]
+        out[begin:stop] = np.add.reduceat(letters, start - first)
+    return _mix(out)
+
+
 class Passages:
     """Texts joined in one buffer, with the hash of any run of words at hand."""
 
-    _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
-
     def __init__(self, texts: list[bytes]):
         self.data = b"\n".join(texts) + b"\n"
         raw = np.frombuffer(self.data, np.uint8)
-        if len(self._powers[0]) <= len(raw):
-            Passages._powers = tuple(np.concatenate([[np.uint64(1)], np.cumprod(np.full(len(raw), f, np.uint64))])
-                                     for f in (_FACTOR, _INVERSE))
-        self._sums = np.concatenate([[np.uint64(0)], np.cumsum((raw + np.uint64(1)) * self._powers[0][:len(raw)])])
         self.ends = np.flatnonzero((raw == 32) | (raw == 10))
         self.starts = np.concatenate([[0], self.ends[:-1] + 1])
+        words = _word_hashes(raw, self.starts, self.ends) * _powers(_FACTOR, len(self.ends))
+        self._sums = np.concatenate([[np.uint64(0)], np.cumsum(words)])
+        self._inverse = _powers(_INVERSE, len(self.ends))
         #: Text each word belongs to, and the number of its first word.
         line = raw[self.ends] == 10
         self.text = np.cumsum(line) - line
@@ -61,8 +80,7 @@ class Passages:
 
     def hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Hashes of the runs from word first[i] to word last[i]."""
-        start, end = self.starts[first], self.ends[last]
-        return _mix((self._sums[end] - self._sums[start]) * self._powers[1][start])
+        return _mix((self._sums[last + 1] - self._sums[first]) * self._inverse[first])
 
     def windows(self, words: int) -> np.ndarray:
         """First words of all runs of ``words`` words within one text."""
@@ -195,11 +213,15 @@ def repeated_windows(docs: DataFrame, words: int) -> DataFrame:
         for own in (np.flatnonzero(share == n) for n in range(SHARES)):
             if len(own):
                 found = Passages([strings[i] for i in own])
+                for i in own:  # a share is compared once, then its strings may go
+                    strings[i] = b""
                 ready.append(_cuts(found, ids[own], tags[own], number[own], words))
         done = np.concatenate(ready, axis=1) if ready else np.zeros((4, 0), np.int64)
         return pa.table(list(done), names=["id", "tag", "first", "last"])
 
     sent = docs.mapInArrow(send, "bucket long, strings binary, origins binary")
+    # As many tasks as the buckets need, however large the input is.
+    sent = sent.repartition(int(1 + buckets // TASK_BUCKETS), "bucket")
     return sent.groupBy("bucket").applyInArrow(compare, "id long, tag long, first long, last long")
 
 

@@ -50,6 +50,7 @@ def corpus():
 @pytest.mark.parametrize("hot", [False, True])
 def test_equals_all_windows(spark, hot, monkeypatch):
     monkeypatch.setattr(substrings, "BUCKET_BYTES", 3_000)
+    monkeypatch.setattr(substrings, "HASHED_BYTES", 700)
     if hot:  # every document sampled, so common passages count as very common
         monkeypatch.setattr(substrings, "HOT_SAMPLE", 1)
     rows = corpus()
