@@ -1,34 +1,26 @@
 """Routing uploaded files to the ticket or the basic cleaner by name.
 
-A file whose name contains 竞彩 is a ticket file; otherwise a name ending
-in '.csv' (any case) is a generic table; any other file has no route and is
-reported, not loaded.  Ticket files are cleaned with the ticket rules and
-written partitioned by province and sport; generic files are cleaned one
-file at a time (lines with a null or empty field dropped, then repeated
-lines within the file) and written as Parquet.  Every file gets a report
-row with its input and output line counts, so a file with no route is
-reported instead of stopping the run.  A file whose header is not the
-ticket layout is never bound to the ticket columns by position: a generic
-file in another layout is read under its own header, any other such file is
-reported with no route.
+A file whose name contains 竞彩 is a ticket file if it has the ticket header;
+otherwise a name ending in '.csv' (any case) is a generic table under its own
+header; any other file has no route and is reported, not loaded.  Ticket files are
+cleaned with the ticket rules and written partitioned by province and sport.
+Generic files are cleaned one file at a time: lines with a missing or empty field go,
+then repeated lines within the file.  All of them take one plan and one
+dataset, whatever their headers: values lie there by position, divided by layout,
+and ``read_layout`` gives a layout back under its own column names.
 """
 
 from __future__ import annotations
 
-import csv
-import re
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.functions.files import base_name
-from caseflow.plans.tickets import (DATED_COLUMNS, PARTITION_COLUMNS, TICKET_HEADERS, is_valid,
-                                    read_ticket_files, type_tickets)
-from caseflow.sinks.files import materialize, write_parquet, write_parquet_partitioned
-from caseflow.sources.csv import scan_csv_strings
-from caseflow.sources.listing import open_uploaded
+from caseflow.functions.files import base_name, case_of, relative_source
+from caseflow.plans.tickets import PARTITION_COLUMNS, TICKET_HEADERS, clean_tickets_frame, read_ticket_files
+from caseflow.sinks.files import materialize, write_parquet_partitioned
+from caseflow.sources.uploads import UPLOAD_PATTERN, read_upload_lines
 
 ROUTE_TICKETS = "tickets"
 ROUTE_GENERIC = "generic"
@@ -37,8 +29,8 @@ ROUTE_NONE = "none"
 # A file name containing this text is a ticket file.
 TICKET_NAME_MARK = "竞彩"
 
-# Longest header line looked for in an upload.
-MAX_HEADER_BYTES = 1_000_000
+# Generic lines as they are stored, whatever their layout.
+LAYOUT_SCHEMA = "source_file string, header array<string>, values array<string>, layout string"
 
 
 def route_of(file_name: Column) -> Column:
@@ -48,105 +40,122 @@ def route_of(file_name: Column) -> Column:
             .otherwise(F.lit(ROUTE_NONE)))
 
 
-# Scheme and host of a file URI; the path after it is compared with the root's.
-_STORE = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?/*"
+def has_ticket_header() -> Column:
+    """Whether a line's file has exactly the ticket header."""
+    return F.col("header") == F.array(*(F.lit(h) for h in TICKET_HEADERS))
 
 
-def relative_source(source_path: Column, root: str) -> Column:
-    """The file path relative to the upload ``root`` ('data/c1/x.csv')."""
-    anchor = re.sub(_STORE, "/", root).rstrip("/") + "/"
-    path = F.regexp_replace(source_path, _STORE, "/")
-    return F.when(path.startswith(anchor), F.substring(path, len(anchor) + 1, 2 ** 31 - 1)).otherwise(path)
+def ticket_texts(lines: DataFrame) -> DataFrame:
+    """Lines below the header of files in the ticket layout, under the ticket headers, with ``source_file``."""
+    below = lines.filter(has_ticket_header() & (F.col("line_no") > 1) & (F.size("fields") > 0))
+    return below.select("source_file", *(F.get("fields", F.lit(i)).alias(h) for i, h in enumerate(TICKET_HEADERS)))
 
 
-def case_of(source_file: Column) -> Column:
-    """The case id: the path part right after 'data/'."""
-    return F.regexp_extract(source_file, r"(?:^|/)data/([^/]+)/", 1)
+def routed_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` of uploads with their ``route``; a ticket name without the ticket header has none."""
+    named = route_of(base_name("source_file"))
+    return lines.withColumn("route", F.when((named == ROUTE_TICKETS) & ~has_ticket_header(), ROUTE_NONE).otherwise(named))
 
 
-def _header_row() -> Column:
-    """True for a line whose fields are exactly the ticket header."""
-    cond = F.lit(True)
-    for header in TICKET_HEADERS:
-        cond = cond & (F.col(f"`{header}`") == F.lit(header))
-    return F.coalesce(cond, F.lit(False))
+def complete_lines(lines: DataFrame) -> DataFrame:
+    """Lines below the headers with a value in every column of their file, one copy for each file.
 
+    Returns source_file, header and values; surplus fields are cut.
+    """
+    width = F.size("header")
+    values = F.slice("fields", F.lit(1), width)
+    filled = (width > 0) & (F.size("fields") >= width) & F.forall(values, lambda v: F.coalesce(v != "", F.lit(False)))
+    return (lines.filter((F.col("line_no") > 1) & filled)
+            .select("source_file", "header", values.alias("values")).dropDuplicates())
+
+
+def layout_id(header: Column) -> Column:
+    """A short name for a header: equal for equal names in the same order only."""
+    return F.concat(F.lit("h"), F.substring(F.sha2(F.to_json(header).cast("binary"), 256), 1, 40))
 
-def ticket_layout_lines(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines, files): the lines of files that hold the ticket header, without
-    it, and the ``source_file`` of all other files."""
-    flagged = rows.withColumn("__header", _header_row())
-    files = flagged.groupBy("source_file").agg(F.max("__header").alias("ticket"))
-    lines = (flagged.filter(~F.col("__header")).drop("__header")
-             .join(files.filter("ticket"), "source_file", "left_semi"))
-    return lines, files.filter("not ticket").select("source_file")
 
+def write_layouts(kept: DataFrame, target: str) -> None:
+    """Write ``complete_lines`` as one Parquet dataset with a folder for each layout."""
+    write_parquet_partitioned(kept.withColumn("layout", layout_id(F.col("header"))), target, ["layout"])
 
-def routed_lines(rows: DataFrame) -> DataFrame:
-    """Add ``route`` and the ticket validity / generic completeness flags.
 
-    ``rows`` holds every line of every upload, header lines included, as
-    text under the ticket headers plus ``source_file``.  A file is routed
-    by name only when one of its lines is the ticket header; a file with
-    another layout gets route 'none' here (``load_other_layouts`` then
-    loads the generic ones under their own header).  The per-file layout
-    flags are one small row per file joined back to the lines.  Header
-    lines stay (flagged) so the report can list every file.
+def read_layout(spark: SparkSession, target: str, header: Sequence[str]) -> DataFrame:
+    """The lines of one layout: ``source_file`` and its columns as text, under their own names.
+
+    Only that layout's folder is read.  A name that is empty or already taken gets its position as an ending.
     """
-    flagged = rows.withColumn("__header", _header_row())
-    layouts = flagged.groupBy("source_file").agg(F.max("__header").alias("__layout_ok"))
-    route = (F.when(F.col("__layout_ok"), route_of(base_name("source_file")))
-             .otherwise(F.lit(ROUTE_NONE)))
-    complete = F.lit(True)
-    for header in TICKET_HEADERS:
-        c = F.col(f"`{header}`")
-        complete = complete & c.isNotNull() & (c != "")
-    typed = type_tickets(flagged.join(layouts, "source_file").withColumn("route", route),
-                         keep=["source_file", "route", "__header", "__layout_ok",
-                               *TICKET_HEADERS])
-    body = ~F.col("__header")
-    return typed.select("*", (is_valid() & body).alias("__valid"),
-                        (F.coalesce(complete, F.lit(False)) & body).alias("__complete"))
-
-
-def _raw_header_columns(df: DataFrame) -> list[Column]:
-    return [F.col(f"`{h}`") for h in TICKET_HEADERS]
-
-
-def route_report(routed: DataFrame) -> DataFrame:
-    """One row per source file: route, input_rows and output_rows."""
-    raw_row = F.struct(*_raw_header_columns(routed))
-    generic_kept = F.when((F.col("route") == ROUTE_GENERIC) & F.col("__complete"), raw_row)
-    return (routed.groupBy("source_file", "route")
-            .agg(F.count(F.when(~F.col("__header"), F.lit(1))).alias("body_rows"),
-                 F.count(F.lit(1)).alias("all_rows"),
-                 F.max("__layout_ok").alias("layout_ok"),
-                 F.count(F.when((F.col("route") == ROUTE_TICKETS) & F.col("__valid"), F.lit(1)))
-                 .alias("ticket_rows"),
-                 F.count_distinct(generic_kept).alias("generic_rows"))
-            .select("source_file", "route",
-                    # A file in another layout still starts with its own header line.
-                    F.when(F.col("layout_ok"), F.col("body_rows"))
-                    .otherwise(F.col("all_rows") - 1).cast("bigint").alias("input_rows"),
-                    F.when(F.col("route") == ROUTE_TICKETS, F.col("ticket_rows"))
-                    .when(F.col("route") == ROUTE_GENERIC, F.col("generic_rows"))
-                    .otherwise(F.lit(0)).cast("bigint").alias("output_rows")))
+    names = ["source_file"]
+    for position, name in enumerate(header, 1):
+        taken = name == "" or name.lower() in {n.lower() for n in names}
+        names.append(f"{name}_{position}" if taken else name)
+    stored = spark.read.schema(LAYOUT_SCHEMA).parquet(target)
+    lines = stored.filter(F.col("layout") == layout_id(F.array(*(F.lit(h) for h in header))))
+    return lines.select("source_file", *(F.get("values", F.lit(i)).alias(n) for i, n in enumerate(names[1:])))
+
+
+def layout_report(lines: DataFrame, kept: DataFrame) -> DataFrame:
+    """What each column of each layout received.
+
+    One row per layout and column: files and lines of the layout, lines kept in all
+    its files, and distinct values of the column among these.
+    """
+    layouts = lines.groupBy("header").agg(F.count_if(F.col("line_no") == 1).alias("files"),
+                                          F.count_if(F.col("line_no") > 1).alias("input_rows"))
+    columns = layouts.select("header", "files", "input_rows", F.posexplode("header").alias("at", "column_name"))
+    # Equal values are counted before they travel, so a common value is no burden.
+    counts = (kept.select("header", F.posexplode("values").alias("at", "value"))
+              .groupBy("header", "at", "value").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("header", "at").agg(F.sum("n").alias("output_rows"), F.count(F.lit(1)).alias("distinct_values")))
+    none = F.lit(0).cast("bigint")
+    return columns.join(counts, ["header", "at"], "left").select(
+        F.array_join("header", "|").alias("layout"), (F.col("at") + 1).alias("position"), "column_name", "files",
+        "input_rows", F.coalesce("output_rows", none).alias("output_rows"),
+        F.coalesce("distinct_values", none).alias("distinct_values"))
+
+
+def ingest_layouts(spark: SparkSession, root: str, target: str, pattern: str = UPLOAD_PATTERN,
+                   encoding: str = "GBK") -> tuple[DataFrame, DataFrame]:
+    """Load all generic uploads under ``root`` into ``target``, each under its own header.
+
+    Returns the report on every column of every layout, and the files that were not
+    loaded because their name has no route.
+    """
+    lines = materialize(read_upload_lines(spark, root, pattern, encoding), "upload-lines")
+    generic = route_of(base_name("source_file")) == ROUTE_GENERIC
+    loaded = lines.filter(generic)
+    write_layouts(complete_lines(loaded), target)
+    report = layout_report(loaded, spark.read.schema(LAYOUT_SCHEMA).parquet(target))
+    return report, lines.filter(~generic & (F.col("line_no") == 1)).select("source_file")
 
 
 def ticket_output(routed: DataFrame) -> DataFrame:
     """Valid cleaned rows of ticket-route files, with their source file."""
-    return (routed.filter((F.col("route") == ROUTE_TICKETS) & F.col("__valid"))
-            .select("source_file", *DATED_COLUMNS))
+    return clean_tickets_frame(ticket_texts(routed.filter(F.col("route") == ROUTE_TICKETS)), keep=["source_file"])
 
 
-def generic_output(routed: DataFrame) -> DataFrame:
-    """Complete lines of generic-route files, one copy per file, as text."""
-    return (routed.filter((F.col("route") == ROUTE_GENERIC) & F.col("__complete"))
-            .select("source_file", *_raw_header_columns(routed))
-            .dropDuplicates())
+def route_report(routed: DataFrame, tickets: DataFrame, generic: DataFrame) -> DataFrame:
+    """One row per source file: route, input_rows, and output_rows as found in the two outputs."""
+    files = routed.groupBy("source_file", "route").agg(F.count_if(F.col("line_no") > 1).alias("input_rows"))
+    written = (tickets.select("source_file").unionByName(generic.select("source_file"))
+               .groupBy("source_file").agg(F.count(F.lit(1)).alias("output_rows")))
+    return files.join(written, "source_file", "left").select(
+        "source_file", "route", "input_rows", F.coalesce("output_rows", F.lit(0).cast("bigint")).alias("output_rows"))
 
 
-def read_uploads(spark: SparkSession, root: str, pattern: str = "data/*/*",
+def write_routed(lines: DataFrame, ticket_target: str, generic_target: str) -> DataFrame:
+    """Clean and write the ``lines`` of uploads by route; return the report made from what was written.
+
+    ``lines`` is read several times, so give a written table.
+    """
+    routed = routed_lines(lines)
+    write_parquet_partitioned(ticket_output(routed), ticket_target, PARTITION_COLUMNS)
+    generic = complete_lines(routed.filter(F.col("route") == ROUTE_GENERIC))
+    write_layouts(generic, generic_target)
+    read = lines.sparkSession.read.schema("source_file string").parquet
+    return route_report(routed, read(ticket_target), read(generic_target))
+
+
+def read_uploads(spark: SparkSession, root: str, pattern: str = UPLOAD_PATTERN,
                  encoding: str = "GBK") -> DataFrame:
     """Every uploaded file under ``root`` as ticket-layout text lines with
     its ``source_file`` relative to the root."""
@@ -155,113 +164,12 @@ def read_uploads(spark: SparkSession, root: str, pattern: str = "data/*/*",
             .drop("source_path"))
 
 
-def read_upload_rows(spark: SparkSession, root: str, pattern: str = "data/*/*",
-                     encoding: str = "GBK") -> DataFrame:
-    """Every line of every upload under ``root``, header lines included,
-    under the ticket headers, with ``source_file`` relative to the root."""
-    rows = scan_csv_strings(spark, f"{root.rstrip('/')}/{pattern}", TICKET_HEADERS,
-                            encoding=encoding, with_source=True, header=False)
-    return (rows.withColumn("source_file", relative_source(F.col("source_path"), root))
-            .drop("source_path"))
-
-
-def _first_lines(encoding: str):
-    def first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            heads = []
-            for path in pdf["path"]:
-                with open_uploaded(path) as file:
-                    line = b""
-                    while b"\n" not in line and len(line) < MAX_HEADER_BYTES and (part := file.read(65_536)):
-                        line += part
-                heads.append(line.split(b"\n", 1)[0].rstrip(b"\r").decode(encoding, "replace"))
-            yield pd.DataFrame({"path": pdf["path"], "header": heads})
-    return first_lines
-
-
-def _layout_columns(header: str) -> list[str]:
-    names = next(csv.reader([header]), [""])
-    if any(n == "" for n in names) or len(set(names)) != len(names):
-        return [f"c{i + 1}" for i in range(len(names))]
-    return names
-
-
-def load_other_layouts(spark: SparkSession, routed: DataFrame, root: str, target: str,
-                       encoding: str = "GBK") -> DataFrame | None:
-    """Basic-clean generic uploads whose header is not the ticket layout.
-
-    Only those files are touched: their header lines, and no more of them,
-    are read on the executors (one small row per file), files are grouped by header, and
-    each layout is read in one Spark scan under its own column names,
-    cleaned per file (lines with a null or empty field dropped, then
-    repeated lines) and written to ``<target>/layout_<n>``.  Returns their
-    report rows (route 'generic'), or None when there are none.
-    """
-    named_generic = route_of(base_name("source_file")) == ROUTE_GENERIC
-    files = [r["source_file"] for r in routed.filter(~F.col("__layout_ok") & named_generic)
-             .select("source_file").distinct().collect()]
-    if not files:
-        return None
-    base = root.rstrip("/")
-    listing = (spark.read.format("binaryFile").load([f"{base}/{f}" for f in files])
-               .select("path"))
-    headers = listing.mapInPandas(_first_lines(encoding), "path string, header string").collect()
-    layouts: dict[str, list[str]] = {}
-    for row in headers:
-        layouts.setdefault(row["header"], []).append(row["path"])
-    reports = None
-    for k, (header, paths) in enumerate(sorted(layouts.items())):
-        columns = _layout_columns(header)
-        lines = scan_csv_strings(spark, paths, columns, encoding=encoding, check_header=False,
-                                 with_source=True)
-        lines = (lines.withColumn("source_file", relative_source(F.col("source_path"), root))
-                 .drop("source_path"))
-        fields = [F.col(f"`{c}`") for c in columns]
-        complete = F.lit(True)
-        for c in fields:
-            complete = complete & c.isNotNull() & (c != "")
-        kept = (lines.filter(F.coalesce(complete, F.lit(False)))
-                .select("source_file", *fields).dropDuplicates())
-        write_parquet(kept, f"{target.rstrip('/')}/layout_{k}")
-        report = lines.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("input_rows"),
-            F.count_distinct(F.when(F.coalesce(complete, F.lit(False)), F.struct(*fields)))
-            .alias("output_rows"))
-        report = report.select("source_file", F.lit(ROUTE_GENERIC).alias("route"),
-                               F.col("input_rows").cast("bigint"),
-                               F.col("output_rows").cast("bigint"))
-        reports = report if reports is None else reports.unionByName(report)
-    return reports
-
-
-def routed_report(spark: SparkSession, routed: DataFrame, root: str, layouts_target: str,
-                  encoding: str = "GBK") -> DataFrame:
-    """The per-file report, with generic uploads in other layouts loaded by
-    ``load_other_layouts`` and reported as generic."""
-    report = route_report(routed)
-    others = load_other_layouts(spark, routed, root, layouts_target, encoding)
-    if others is None:
-        return report
-    return (report.join(others.select("source_file"), "source_file", "left_anti")
-            .unionByName(others))
-
-
 def ingest_routed(spark: SparkSession, root: str, ticket_target: str, generic_target: str,
-                  pattern: str = "data/*/*", encoding: str = "GBK",
-                  layouts_target: str | None = None) -> DataFrame:
+                  pattern: str = UPLOAD_PATTERN, encoding: str = "GBK") -> DataFrame:
     """Route, clean and write every uploaded file; return the per-file report.
 
-    Ticket rows are written partitioned by province and sport (with their
-    source file); generic rows as Parquet.  Both writes replace their
-    targets.  The uploads are parsed once into a scratch table in the
-    shared work folder; layout checks, typing, the two writes and the
-    returned report all read that columnar copy, never the text again.
-    Generic uploads in other header layouts are cleaned under their own
-    columns into ``layouts_target`` (default: beside the generic target).
+    Both writes replace their targets.  The uploads are parsed once into a scratch
+    table in the shared work folder, which both cleaners and the report read.
     """
-    rows = materialize(read_upload_rows(spark, root, pattern, encoding), "upload_rows")
-    routed = routed_lines(rows)
-    write_parquet_partitioned(ticket_output(routed), ticket_target, PARTITION_COLUMNS)
-    write_parquet(generic_output(routed), generic_target)
-    return routed_report(spark, routed, root,
-                         layouts_target or f"{generic_target.rstrip('/')}_layouts", encoding)
+    lines = materialize(read_upload_lines(spark, root, pattern, encoding), "upload-lines")
+    return write_routed(lines, ticket_target, generic_target)

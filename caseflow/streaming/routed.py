@@ -8,12 +8,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.operators.audit import audit_files
-from caseflow.plans.ingest import generic_output, routed_lines, routed_report, ticket_output
-from caseflow.plans.tickets import PARTITION_COLUMNS
+from caseflow.plans.ingest import write_routed
 from caseflow.session import prepare_session
-from caseflow.sinks.files import materialize, write_parquet, write_parquet_partitioned
-from caseflow.streaming.tickets import (FILES_PER_TRIGGER, MAX_FILE_AGE, run_stream,
-                                        ticket_file_stream)
+from caseflow.sinks.files import write_parquet
+from caseflow.sources.uploads import FILES_PER_TRIGGER, MAX_FILE_AGE
+from caseflow.streaming.tickets import each_upload_batch, run_stream
 
 BATCH_COLUMN = "batch_id"
 
@@ -29,25 +28,15 @@ def ingest_routed_incremental(spark: SparkSession, root: str, target: str, check
     the batch id, replacing only that batch's folders.  A batch replayed
     after a failure therefore rewrites the same rows instead of adding
     them again; the file source never hands a finished file out twice.
-    The batch's files are parsed once into a scratch table in the shared
-    work folder; layout checks and the three outputs read that copy.
-    A file is always processed whole within one batch, so per-file layout
-    checks and deduplication of generic lines stay exact.
+    A file is always processed whole within one batch, so per-file checks
+    and deduplication of generic lines stay exact.
     """
-    lines = ticket_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger,
-                               header=False).drop("case_id")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        routed = routed_lines(materialize(batch, f"upload_rows_batch_{batch_id}"))
+    def process(lines: DataFrame, batch_id: int) -> None:
         part = f"{BATCH_COLUMN}={batch_id}"
-        write_parquet_partitioned(ticket_output(routed), f"{target}/tickets/{part}",
-                                  PARTITION_COLUMNS)
-        write_parquet(generic_output(routed), f"{target}/generic/{part}")
-        report = routed_report(spark, routed, root, f"{target}/generic_layouts/{part}")
+        report = write_routed(lines, f"{target}/tickets/{part}", f"{target}/generic/{part}")
         write_parquet(report, f"{target}/report/{part}")
 
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    return run_stream(writer, available_now, timeout)
+    return each_upload_batch(spark, root, checkpoint, process, available_now, max_files_per_trigger, timeout)
 
 
 def read_routed_report(spark: SparkSession, target: str) -> DataFrame:

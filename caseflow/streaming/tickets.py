@@ -1,65 +1,49 @@
 """Incremental ticket ingestion with Structured Streaming.
 
-Uploaded ticket files land under an upload root.  A file stream (fixed
-all-text schema, oldest files first) feeds stateless cleaning, so every
-micro-batch is independent.  Progress lives in a checkpoint folder: a
-rerun or a restart after a stop processes only files it has not finished,
-and the file sinks commit each batch exactly once, so no line is written
-twice.  ``availableNow`` runs process everything that has arrived and then
-stop, which suits scheduled runs.
+Uploaded files land under an upload root.  A file stream hands them over whole,
+and every micro-batch parses its own files, so each file is judged by its
+header: tickets are cleaned, other files are reported and passed over.  Progress
+lives in a checkpoint folder: a rerun or a restart after a stop processes only
+files it has not finished, and every batch writes folders of its own, which a
+repeated batch replaces, so no line counts twice.  ``availableNow`` runs process
+everything that has arrived and then stop, which suits scheduled runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from caseflow.operators.aggregates import group_summary
-from caseflow.plans.ingest import case_of, relative_source, ticket_layout_lines
-from caseflow.plans.tickets import (DATED_COLUMNS, TICKET_HEADERS, clean_tickets_frame,
-                                    ticket_rejects)
+from caseflow.functions.files import case_of
+from caseflow.plans.ingest import has_ticket_header, ticket_texts
+from caseflow.plans.tickets import (DATED_COLUMNS, TICKET_HEADERS, clean_tickets_frame, is_valid,
+                                    ticket_rejects, type_tickets)
 from caseflow.session import prepare_session
-from caseflow.sinks.files import write_parquet, write_parquet_partitioned
-from caseflow.sources.csv import NULL_MARKER, all_text_schema, file_path_column
-
-# Files handed to one micro-batch by default: a backlog of uploads is worked
-# off in bounded batches instead of one batch holding everything.
-FILES_PER_TRIGGER = 1000
-
-# The file source skips files older than this relative to the newest file
-# it has seen.  Uploads can arrive with old modification times (copied with
-# their original time), so the limit is set far beyond any upload's age and
-# arrival is decided by the checkpoint's record of files already seen.
-MAX_FILE_AGE = "36500d"
-
-
-def ticket_file_stream(spark: SparkSession, root: str, pattern: str = "data/*/*",
-                       encoding: str = "GBK",
-                       max_files_per_trigger: int | None = FILES_PER_TRIGGER,
-                       header: bool = True) -> DataFrame:
-    """Newly arrived ticket files as a stream of text lines.
-
-    Adds ``source_file`` (relative to ``root``) and ``case_id``.  Each
-    file's header must be the ticket header: a file with another layout
-    fails the stream rather than being bound by position.  With ``header``
-    false the header lines arrive as ordinary rows instead.
+from caseflow.sinks.files import materialize, write_parquet, write_parquet_partitioned
+from caseflow.sources.csv import all_text_schema
+from caseflow.sources.uploads import FILES_PER_TRIGGER, upload_file_stream, upload_lines
+
+
+def each_upload_batch(spark: SparkSession, root: str, checkpoint: str, process: Callable[[DataFrame, int], None],
+                      available_now: bool, max_files_per_trigger: int | None, timeout: float | None,
+                      encoding: str = "GBK") -> StreamingQuery:
+    """Give the lines of newly arrived uploads to ``process``, batch by batch.
+
+    The lines are parsed once into a scratch table, since most jobs read them
+    more than once; a file always lies whole in one batch.
     """
     prepare_session(spark)
-    reader = (spark.readStream.schema(all_text_schema(TICKET_HEADERS))
-              .option("header", header)
-              .option("enforceSchema", not header)
-              .option("maxFileAge", MAX_FILE_AGE)
-              .option("encoding", encoding)
-              .option("mode", "PERMISSIVE")
-              .option("nullValue", NULL_MARKER))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.csv(f"{root.rstrip('/')}/{pattern}")
-    source = relative_source(file_path_column(), root)
-    return lines.select("*", source.alias("source_file")).withColumn(
-        "case_id", case_of(F.col("source_file")))
+
+    def parsed(files: DataFrame, batch_id: int) -> None:
+        process(materialize(upload_lines(files, root, encoding), f"upload-lines-batch-{batch_id}"), batch_id)
+
+    files = upload_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
+    return run_stream(files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(parsed),
+                      available_now, timeout)
 
 
 def run_stream(writer, available_now: bool, timeout: float | None = None) -> StreamingQuery:
@@ -85,16 +69,18 @@ def ingest_tickets_incremental(spark: SparkSession, root: str, target: str, chec
     own folder, so nothing is written twice.  Files with another header
     are not loaded; their names go to ``<target>_other_layouts``.
     """
-    lines = ticket_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger, header=False)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        tickets, others = ticket_layout_lines(batch)
-        clean = clean_tickets_frame(tickets, keep=["case_id", "source_file"])
+    def add(lines: DataFrame, batch_id: int) -> None:
+        clean = clean_tickets_frame(ticket_texts(lines), keep=["source_file"])
+        clean = clean.select(case_of(F.col("source_file")).alias("case_id"), "*")
         write_parquet_partitioned(clean, _batch_folder(target, batch_id), ["case_id"])
-        write_parquet(others, _batch_folder(f"{target.rstrip('/')}_other_layouts", batch_id))
+        write_parquet(foreign_files(lines), _batch_folder(f"{target.rstrip('/')}_other_layouts", batch_id))
+
+    return each_upload_batch(spark, root, checkpoint, add, available_now, max_files_per_trigger, timeout)
 
-    return run_stream(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add),
-                      available_now, timeout)
+
+def foreign_files(lines: DataFrame) -> DataFrame:
+    """The ``source_file`` of uploads that do not have the ticket header."""
+    return lines.filter((F.col("line_no") == 1) & ~has_ticket_header()).select("source_file")
 
 
 def _batch_folder(target: str, batch_id: int) -> str:
@@ -123,35 +109,85 @@ def stream_ticket_rejects(spark: SparkSession, root: str, target: str, checkpoin
     Each row: source_file, reason, and the raw ticket number, amount and
     multiple texts.  Files with another header hold no tickets and are passed over.
     """
-    lines = ticket_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger, header=False)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        tickets, _ = ticket_layout_lines(batch)
-        write_parquet(ticket_rejects(tickets, keep=("source_file",),
+    def add(lines: DataFrame, batch_id: int) -> None:
+        write_parquet(ticket_rejects(ticket_texts(lines), keep=("source_file",),
                                      raw_columns=("ticket_number", "amount", "multiple")),
                       _batch_folder(target, batch_id))
 
-    return run_stream(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add),
-                      available_now, timeout)
+    return each_upload_batch(spark, root, checkpoint, add, available_now, max_files_per_trigger, timeout)
+
+
+def add_to_totals(added: DataFrame, keys: list[str], target: str, batch_id: int) -> None:
+    """Add a batch's sums to the running totals before it and write them as this batch's.
+
+    ``added`` holds the ``keys`` and numbers to sum.  Each batch builds on the folder of the
+    one before and replaces its own, so a batch that runs again counts once.
+    """
+    if batch_id:
+        earlier = added.sparkSession.read.schema(added.schema).parquet(_batch_folder(target, batch_id - 1))
+        sums = [F.sum(c).alias(c) for c in added.columns if c not in keys]
+        added = earlier.unionByName(added).groupBy(*keys).agg(*sums).select(*added.columns)
+    write_parquet(added.coalesce(1), _batch_folder(target, batch_id))
+
+
+def read_totals(spark: SparkSession, target: str) -> DataFrame:
+    """The running totals after the latest batch."""
+    totals = spark.read.parquet(target)
+    latest = totals.agg(F.max("batch_id")).first()[0]
+    return totals.filter(F.col("batch_id") == F.lit(latest)).drop("batch_id")
+
+
+def _sales(lines: DataFrame, key: Column, name: str, *counts: Column) -> DataFrame:
+    """Valid tickets and their amount by ``key``; lines that are no tickets add only to ``counts``."""
+    typed = type_tickets(_typed_input(lines), dated=False, keep=["source_file", "ticket_file", "first"])
+    valid = F.col("ticket_file") & ~F.col("first") & F.coalesce(is_valid(), F.lit(False))
+    return typed.groupBy(key.alias(name)).agg(
+        *counts, F.count_if(valid).alias("count"),
+        F.sum(F.when(valid, F.col("amount")).otherwise(0.0)).alias("total_amount"))
+
+
+def _typed_input(lines: DataFrame) -> DataFrame:
+    return lines.select("source_file", has_ticket_header().alias("ticket_file"), (F.col("line_no") == 1).alias("first"),
+                        *(F.get("fields", F.lit(i)).alias(h) for i, h in enumerate(TICKET_HEADERS)))
 
 
 def stream_sales_by_sport(spark: SparkSession, root: str, target: str, checkpoint: str,
                           available_now: bool = True,
                           max_files_per_trigger: int | None = FILES_PER_TRIGGER,
                           timeout: float | None = None) -> StreamingQuery:
-    """Keep valid ticket count, total and average amount per sport current.
+    """Keep valid ticket count and total amount per sport current.
 
-    The running totals are streaming state kept in the checkpoint; after
-    every batch the complete table replaces ``target``, so a replayed batch
-    rewrites the same answer.
+    The totals lie in ``target`` beside the progress in ``checkpoint``; keep or
+    drop both together.  ``read_sales_by_sport`` gives the latest.  Files with
+    another header are passed over.
     """
-    lines = ticket_file_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
-    totals = group_summary(clean_tickets_frame(lines, dated=False), "sport_type", "amount")
+    def add(lines: DataFrame, batch_id: int) -> None:
+        sales = _sales(lines.filter(has_ticket_header()), F.col("sport_type"), "sport_type")
+        add_to_totals(sales, ["sport_type"], target, batch_id)
+
+    return each_upload_batch(spark, root, checkpoint, add, available_now, max_files_per_trigger, timeout)
+
+
+def read_sales_by_sport(spark: SparkSession, target: str) -> DataFrame:
+    """Valid ticket count, total and average amount per sport after the latest batch."""
+    return read_totals(spark, target).filter("count > 0").withColumn("avg_amount", F.col("total_amount") / F.col("count"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
 
-    writer = (totals.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(publish))
-    return run_stream(writer, available_now, timeout)
+def stream_case_sales(spark: SparkSession, root: str, target: str, checkpoint: str,
+                      available_now: bool = True,
+                      max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+                      timeout: float | None = None) -> StreamingQuery:
+    """Keep each case's uploads and ticket sales current while files of every kind arrive.
+
+    A file holds tickets if it has the ticket header, whatever its name.  All others are
+    foreign: they are counted and listed in ``<target>_foreign_files``, and change
+    no sum.  ``read_totals`` gives the latest totals; keep or drop ``target`` and
+    ``checkpoint`` together.
+    """
+    def add(lines: DataFrame, batch_id: int) -> None:
+        files = [F.count_if(F.col("first") & F.col("ticket_file")).alias("ticket_files"),
+                 F.count_if(F.col("first") & ~F.col("ticket_file")).alias("foreign_files")]
+        write_parquet(foreign_files(lines), _batch_folder(f"{target.rstrip('/')}_foreign_files", batch_id))
+        add_to_totals(_sales(lines, case_of(F.col("source_file")), "case_id", *files), ["case_id"], target, batch_id)
+
+    return each_upload_batch(spark, root, checkpoint, add, available_now, max_files_per_trigger, timeout)

@@ -52,7 +52,7 @@ def test_rejects_and_sales_streams_equal_batch(spark, scratch_dir):
                                  raw_columns=("ticket_number", "amount", "multiple"))
     assert _rows(spark.read.parquet(quarantine).drop("batch_id")) == _rows(expected)
     batch = tk.sales_summary(tk.clean_tickets_frame(lines, dated=False), "sport_type")
-    assert _rows(spark.read.parquet(totals)) == _rows(batch)
+    assert _rows(streams.read_sales_by_sport(spark, totals)) == _rows(batch)
 
 
 def test_routed_stream_equals_batch_and_reports_unrouted(spark, scratch_dir):
@@ -77,7 +77,7 @@ def test_routed_stream_equals_batch_and_reports_unrouted(spark, scratch_dir):
                    "data/c2/notes.csv.bak": ("none", 3, 0),
                    "data/c3/other.csv": ("generic", 2, 2),
                    "data/c3/竞彩_2.csv": ("none", 2, 0)}
-    layout = spark.read.parquet(os.path.join(out, "g_layouts", "layout_0"))
+    layout = ingest.read_layout(spark, os.path.join(out, "g"), ["编号", "名称"])
     assert layout.columns == ["source_file", "编号", "名称"]
     assert sorted(tuple(r)[1:] for r in layout.collect()) == [("1", "甲"), ("2", "乙")]
     target, ckpt = os.path.join(scratch_dir, "inc"), os.path.join(scratch_dir, "ckpt")
@@ -137,3 +137,32 @@ def test_ticket_ingest_picks_up_late_files_with_old_times(spark, scratch_dir):
     _upload(root, "c2", "竞彩_old.csv", DIRTY_LINES, 1_700_000_000 - 30 * 86400)
     streams.ingest_tickets_incremental(spark, root, out, ckpt)
     assert streams.read_ingested_tickets(spark, out).count() == 2 * first
+
+
+def test_sales_streams_go_on_after_a_foreign_file(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "uploads")
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    sport, ckpt2 = os.path.join(scratch_dir, "sport"), os.path.join(scratch_dir, "ckpt2")
+    _upload(root, "c1", "竞彩_1.csv", DIRTY_LINES, 1_700_000_000)
+    # Made-up uploads without the ticket header, one of them with a ticket name and one without lines.
+    for name, text, stamp in (("竞彩_2.csv", "编号,名称\n1,甲\n", 1_700_000_010), ("x.txt", "a\n", 1_700_000_020)):
+        path = os.path.join(root, "data", "c2", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="GBK") as fh:
+            fh.write(text)
+        os.utime(path, (stamp, stamp))
+
+    def run(**options):
+        streams.stream_case_sales(spark, root, out, ckpt, **options)
+        streams.stream_sales_by_sport(spark, root, sport, ckpt2, **options)
+        return sorted(tuple(r) for r in streams.read_totals(spark, out).collect())
+
+    first = [("c1", 1, 0, 4, 46.0), ("c2", 0, 2, 0, 0.0)]
+    assert run(max_files_per_trigger=1) == first
+    assert run() == first  # a restart counts nothing twice
+    _upload(root, "c2", "any name.CSV", DIRTY_LINES[:2], 1_700_000_030)
+    assert run() == [first[0], ("c2", 1, 2, 2, 30.0)]
+    assert {r.sport_type: (r["count"], r.avg_amount) for r in streams.read_sales_by_sport(spark, sport).collect()} == {
+        "FOOTBALL": (3, 10.0), "BASKETBALL": (2, 20.0), "网球": (1, 6.0)}
+    foreign = spark.read.parquet(f"{out}_foreign_files")
+    assert sorted(r.source_file for r in foreign.collect()) == ["data/c2/x.txt", "data/c2/竞彩_2.csv"]
