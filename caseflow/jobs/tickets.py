@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.aggregates import quantiles
 from caseflow.operators.filters import filter_threshold, filter_time_range
+from caseflow.plans import case_tickets, ledger, profile_history
 from caseflow.plans import tickets as tk
 from caseflow.plans.ingest import case_of
 from caseflow.session import prepare_session, work_path
 
 LARGE_STAKE_THRESHOLD = 1000.0
+# Lines that arrived before this time are taken in first, the others later.
+ARRIVAL_CUTOFF = "2024-01-01 00:00:00"
 SALES_WINDOW = "2024-01-01,2024-01-31"
 
 
@@ -80,6 +83,38 @@ def sales_by_match(spark: SparkSession, tables: str) -> DataFrame:
     return tk.match_sales(valid_tickets(spark, tables))
 
 
+def _by_arrival(lines: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    early = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    return lines.filter(early), lines.filter(~early)
+
+
+def ticket_ledger(spark: SparkSession, tables: str, cutoff: str = ARRIVAL_CUTOFF) -> DataFrame:
+    """Each ticket once, in its latest version: early uploads make the ledger, later ones are merged into it."""
+    target = work_path(spark, "ticket_ledger")
+    clean = valid_tickets(spark, tables, keep=ledger.ORIGIN_COLUMNS)
+    for arrived in _by_arrival(clean, cutoff):
+        ledger.merge_tickets(arrived, target)
+    return ledger.read_ledger(spark, target)
+
+
+def refreshed_case_tickets(spark: SparkSession, tables: str, cutoff: str = ARRIVAL_CUTOFF) -> DataFrame:
+    """Cleaned tickets by case; run 2 rebuilds only the cases that later uploads belong to."""
+    target = work_path(spark, "case_tickets")
+    lines = ticket_lines(spark, tables)
+    early, late = _by_arrival(lines, cutoff)
+    case_tickets.refresh_cases(early, early, target, run=1)
+    case_tickets.refresh_cases(lines, late, target, run=2)
+    return case_tickets.read_case_tickets(spark, target)
+
+
+def profile_by_month(spark: SparkSession, tables: str, cutoff: str = ARRIVAL_CUTOFF) -> DataFrame:
+    """Profile of all tickets so far at the end of each month; later months build on the earlier ones' sketches."""
+    history = work_path(spark, "profile_history")
+    for arrived in _by_arrival(valid_tickets(spark, tables, keep=["loaded_at"]), cutoff):
+        profile_history.add_months(arrived, history)
+    return profile_history.read_profile_history(spark, history)
+
+
 def large_stakes(spark: SparkSession, tables: str,
                  threshold: float = LARGE_STAKE_THRESHOLD) -> DataFrame:
     """Valid tickets whose amount is strictly above ``threshold``."""
@@ -170,6 +205,25 @@ valid AS (
 _SUMMARY = ("SELECT {key}, count(*) AS count, sum(amount) AS total_amount, "
             "avg(amount) AS avg_amount FROM valid GROUP BY {key}")
 
+TICKET_LEDGER_SQL = CLEAN_TICKETS_SQL + """
+SELECT * EXCLUDE (digits, turn) FROM (
+  SELECT source_file, line_no, loaded_at, ticket_number, province, city, store_id, terminal_id, sale_date, sale_time,
+         sport_type, pass_type, game_type, amount, bet_content, multiple,
+         regexp_full_match(ticket_number, '[0-9]+') AS digits,
+         row_number() OVER (PARTITION BY ticket_number ORDER BY loaded_at DESC, source_file DESC, line_no DESC) AS turn
+  FROM (SELECT DISTINCT ON (source_file, line_no) * FROM valid))
+WHERE turn = 1 OR NOT digits
+"""
+
+REFRESHED_CASE_TICKETS_SQL = CLEAN_TICKETS_SQL + """,
+cases_of AS (
+  SELECT regexp_extract(source_file, '(?:^|/)data/([^/]+)/', 1) AS case_id,
+         bool_or(loaded_at >= TIMESTAMP '2024-01-01 00:00:00') AS late FROM ticket_lines GROUP BY ALL)
+SELECT c.case_id, CASE WHEN late THEN 2 ELSE 1 END AS run, source_file, line_no, ticket_number, province, city, store_id,
+       terminal_id, sale_date, sale_time, sport_type, pass_type, game_type, amount, bet_content, multiple
+FROM valid JOIN cases_of c ON c.case_id = regexp_extract(source_file, '(?:^|/)data/([^/]+)/', 1)
+"""
+
 SALES_BY_PROVINCE_SQL = CLEAN_TICKETS_SQL + _SUMMARY.format(key="province")
 SALES_BY_CITY_SQL = CLEAN_TICKETS_SQL + _SUMMARY.format(key="city")
 SALES_BY_GAME_TYPE_SQL = CLEAN_TICKETS_SQL + _SUMMARY.format(key="game_type")

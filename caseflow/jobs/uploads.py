@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.operators import audit, census
-from caseflow.plans import files
+from caseflow.jobs.tickets import CLEAN_TICKETS_SQL
+from caseflow.plans import files, overview
 from caseflow.session import prepare_session
 
 REPORT_CASE = "all"
@@ -73,6 +74,12 @@ def case_data_census_all(spark: SparkSession, tables: str) -> DataFrame:
     return census.case_census_all(_counts(spark, tables), _table(spark, tables, "cases"))
 
 
+def case_overview(spark: SparkSession, tables: str) -> DataFrame:
+    """Files, rejected files, ticket sales and imported rows of every registered case."""
+    names = ("cases", "file_manifest", "ticket_lines", "fund_transfers", "user_profiles")
+    return overview.case_overview(*(_table(spark, tables, name) for name in names))
+
+
 AUDIT_UPLOADS_SQL = r"""
 SELECT path, case_id,
   CASE
@@ -89,6 +96,25 @@ SELECT path, case_id,
 FROM file_manifest
 """
 
+CASE_OVERVIEW_SQL = CLEAN_TICKETS_SQL + f""",
+audit AS ({AUDIT_UPLOADS_SQL}),
+f AS (SELECT case_id, count(*) AS files, sum(length)::BIGINT AS bytes, max(modified) AS last_upload
+      FROM file_manifest GROUP BY case_id),
+r AS (SELECT case_id, count(reject_reason) AS rejected_files FROM audit GROUP BY case_id),
+t AS (SELECT regexp_extract(source_file, '(?:^|/)data/([^/]+)/', 1) AS case_id, count(*) AS tickets,
+             sum(amount) AS ticket_amount FROM valid GROUP BY 1),
+b AS (SELECT case_id, count(*) AS trans_rows FROM cases JOIN fund_transfers
+      ON starts_with(table_name, case_id || '_') GROUP BY case_id),
+u AS (SELECT case_id, count(*) AS user_rows FROM cases JOIN user_profiles
+      ON starts_with(table_name, case_id || '_') GROUP BY case_id)
+SELECT case_id, case_name, coalesce(files, 0) AS files, coalesce(bytes, 0) AS bytes,
+       coalesce(rejected_files, 0) AS rejected_files, last_upload, coalesce(tickets, 0) AS tickets,
+       coalesce(ticket_amount, 0) AS ticket_amount, coalesce(trans_rows, 0) AS trans_rows,
+       coalesce(user_rows, 0) AS user_rows
+FROM cases LEFT JOIN f USING (case_id) LEFT JOIN r USING (case_id) LEFT JOIN t USING (case_id)
+LEFT JOIN b USING (case_id) LEFT JOIN u USING (case_id)
+"""
+
 AUDIT_UPLOADS_ARCHIVE_ENDPOINT_SQL = """
 SELECT path, case_id, accepted,
        accepted AND (suffix(file_name, '.zip') OR suffix(file_name, '.csv')

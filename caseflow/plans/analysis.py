@@ -2,8 +2,8 @@
 
 An analysis guards against empty input, builds one filter or one grouped
 aggregate, writes the result as a single CSV file and reports its row
-count.  The count is observed during the write, so the result is computed
-once.
+count.  The result is computed once, into a written table that the export, the
+count and the caller read.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.operators.aggregates import StageCounter, group_summary
 from caseflow.operators.filters import (filter_threshold, filter_time_range, register_view,
                                         require_rows)
-from caseflow.sinks.files import write_csv, write_csv_single, write_parquet
+from caseflow.sinks.files import materialize, write_csv, write_csv_single, write_parquet
 from caseflow.sources.csv import scan_csv
 
 ANALYSIS_TYPES = ("threshold", "time_series", "group")
@@ -62,11 +62,10 @@ def analyze(df: DataFrame, analysis_type: str, target: str, threshold: float | N
     require_rows(df, "input")
     if view_name:
         register_view(df, view_name)
-    result = build_analysis(df, analysis_type, threshold, time_range, group_by, value, time_column)
-    counter = StageCounter()
+    result = materialize(build_analysis(df, analysis_type, threshold, time_range, group_by, value, time_column), "analysis")
     writer = write_csv_single if single_file else write_csv
-    writer(counter.mark(result, "result"), target)
-    return AnalysisResult(target, counter.counts()["result"], result)
+    writer(result, target)
+    return AnalysisResult(target, result.count(), result)
 
 
 def analyze_file(spark: SparkSession, path: str, analysis_type: str, target: str,

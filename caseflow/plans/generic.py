@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from caseflow.operators.aggregates import StageCounter, dedupe_rows
 from caseflow.operators.filters import (EmptyInputError, drop_incomplete, nullify_sentinels,
@@ -19,7 +20,7 @@ from caseflow.operators.filters import (EmptyInputError, drop_incomplete, nullif
 from caseflow.plans.tickets import CleanReceipt, make_receipt
 from caseflow.session import prepare_session
 from caseflow.sinks.files import write_csv, write_parquet, write_parquet_balanced
-from caseflow.sources.csv import NULL_MARKER, scan_csv_dialect, scan_csv_gbk
+from caseflow.sources.csv import NULL_MARKER, scan_csv_dialect
 
 
 def generic_clean_frame(df: DataFrame, sentinels_first: bool = False) -> DataFrame:
@@ -79,19 +80,23 @@ def basic_clean_frame(df: DataFrame) -> DataFrame:
 
 
 def clean_basic(df: DataFrame, target: str) -> DataFrame:
-    """Basic clean written as Parquet, replacing the target.
+    """Basic clean written as Parquet, replacing the target; returns the written rows.
 
     No emptiness check: an empty result is written.  Running it on its own
     output changes nothing.
     """
     out = basic_clean_frame(df)
     write_parquet(out, target)
-    return out
+    return df.sparkSession.read.schema(out.schema).parquet(target)
 
 
-def clean_basic_file(spark: SparkSession, path: str, target: str, encoding: str = "GBK") -> DataFrame:
-    """Read a GBK (or GB18030) upload with a header and basic-clean it."""
-    return clean_basic(scan_csv_gbk(spark, path, encoding), target)
+def clean_basic_file(spark: SparkSession, path: str, target: str, encoding: str = "GBK",
+                     schema: T.StructType | None = None) -> DataFrame:
+    """Read a GBK (or GB18030) upload with a header and basic-clean it.
+
+    Types are inferred unless ``schema`` gives them; ids that look like numbers need it to stay text.
+    """
+    return clean_basic(scan_csv_dialect(spark, path, encoding=encoding, schema=schema), target)
 
 
 def transcode_csv(spark: SparkSession, path: str, target: str, encoding: str = "GBK") -> int:

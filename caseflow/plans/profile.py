@@ -37,26 +37,32 @@ class DatasetProfile:
     last_modified: object
 
 
-def profile_path(spark: SparkSession, path: str, approximate: bool = False) -> DatasetProfile:
-    """Profile the dataset at ``path`` (Parquet file or folder, or GBK CSV)
-    with its total size in bytes and latest modification time."""
-    df = scan_auto(spark, path)
+def profile_path(spark: SparkSession, path: str, approximate: bool = False, encoding: str = "GBK",
+                 infer_types: bool = True) -> DatasetProfile:
+    """Profile the dataset at ``path`` (Parquet or CSV, file or folder) with its total
+    size in bytes and latest modification time.
+
+    CSV is read in ``encoding``; without ``infer_types`` its values are compared as
+    written, so '007' and '7' differ.
+    """
+    df = scan_auto(spark, path, encoding, infer_types)
     sizes = dataset_files(spark, path).agg(F.sum("length").alias("bytes"),
                                             F.max("modified").alias("modified")).first()
     return DatasetProfile(profile_table(df, approximate), sizes["bytes"], sizes["modified"])
 
 
-def preview_table(df: DataFrame, limit: int = 10) -> DataFrame:
+def preview_table(df: DataFrame, limit: int = 10, exact: bool = False) -> DataFrame:
     """Schema, row count, first rows and column profile in one answer.
 
     One row per column: its position, name, type and nullability, the
     profile figures, and ``first_values`` - the column's values (as text)
     in the first ``limit`` rows.  The first rows come from a limit, which
-    reads only as much data as it needs.
+    reads only as much data as it needs.  Distinct counts and quartiles are
+    estimates unless ``exact`` is asked for; row counts are always exact.
     """
     spark = df.sparkSession
     schema = table_schema(spark, df)
-    profile = profile_table(df)
+    profile = profile_table(df, approximate=not exact)
     head = df.limit(limit)
     first = head.select(*[F.collect_list(
         F.coalesce(col_of(f.name).cast("string"), F.lit("null"))).alias(f"v{i}")
@@ -69,6 +75,6 @@ def preview_table(df: DataFrame, limit: int = 10) -> DataFrame:
             .orderBy("position"))
 
 
-def preview_path(spark: SparkSession, path: str, limit: int = 10) -> DataFrame:
-    """Preview of an uploaded file or dataset opened by extension."""
-    return preview_table(scan_auto(spark, path), limit)
+def preview_path(spark: SparkSession, path: str, limit: int = 10, encoding: str = "GBK") -> DataFrame:
+    """Preview of an uploaded file or dataset opened by extension; CSV is read in ``encoding``."""
+    return preview_table(scan_auto(spark, path, encoding), limit)

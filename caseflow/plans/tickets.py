@@ -313,7 +313,11 @@ def clean_ticket_files(spark: SparkSession, path: str | Sequence[str], target: s
     typed = counter.mark(type_tickets(raw, dated=False), "typed")
     valid = counter.mark(typed.filter(is_valid()), "valid")
     write_parquet_balanced(valid, target, files=files)
-    return make_receipt("LOTTERY", target, counter.counts(), run_id, run_time)
+    counts = counter.counts()
+    if counts["valid"] != spark.read.schema(valid.schema).parquet(target).count():
+        # A lost stage that was computed again has been counted again.
+        counts = counter.recount()
+    return make_receipt("LOTTERY", target, counts, run_id, run_time)
 
 
 def write_clean_tickets_dated(raw: DataFrame, target: str) -> CleanReceipt:
@@ -334,6 +338,8 @@ def write_clean_tickets_dated(raw: DataFrame, target: str) -> CleanReceipt:
     write_parquet_partitioned(valid, target, PARTITION_COLUMNS)
     counts = counter.counts()
     counts["written"] = raw.sparkSession.read.parquet(target).count()
+    if counts["valid"] != counts["written"]:
+        counts |= counter.recount()
     return make_receipt("LOTTERY_DATED", target, counts)
 
 

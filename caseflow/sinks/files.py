@@ -66,6 +66,15 @@ def write_parquet_partitioned(df: DataFrame, path: str, by: Sequence[str],
     balanced.write.mode(mode).partitionBy(*by).parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Parquet partitioned by ``by``, replacing only the folders that ``df`` has rows for.
+
+    All other folders, and their files, stay as they are.
+    """
+    balanced = df.hint("rebalance", *[col_of(c) for c in by])
+    balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the session's shared work folder and
     read it back.

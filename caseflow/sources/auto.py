@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from caseflow.sources.csv import scan_csv_gbk
+from caseflow.sources.csv import scan_csv_dialect
 
 
 class UnsupportedFileError(ValueError):
@@ -26,21 +26,22 @@ def _holds(spark: SparkSession, path: str, pattern: str) -> bool:
         return False
 
 
-def scan_auto(spark: SparkSession, path: str, encoding: str = "GBK") -> DataFrame:
+def scan_auto(spark: SparkSession, path: str, encoding: str = "GBK", infer_types: bool = True) -> DataFrame:
     """Parquet for '.parquet' paths and for folders holding Parquet files,
     CSV with a header for '.csv' paths and for folders holding CSV files;
     anything else is an error.
 
     A folder is always read whole, whatever its name: every part file, and the
-    columns that its partition folders stand for.
+    columns that its partition folders stand for.  CSV is read in ``encoding``, and
+    as plain text without ``infer_types``.
     """
     ext = _extension(path)
     if ext == "parquet":
         return spark.read.parquet(path)
     if ext == "csv":
-        return scan_csv_gbk(spark, path, encoding)
+        return scan_csv_dialect(spark, path, encoding=encoding, infer_types=infer_types)
     if _holds(spark, path, "*.parquet"):
         return spark.read.parquet(path)
     if _holds(spark, path, "*.csv"):
-        return scan_csv_gbk(spark, path, encoding)
+        return scan_csv_dialect(spark, path, encoding=encoding, infer_types=infer_types)
     raise UnsupportedFileError(f"neither Parquet nor CSV at {path}")

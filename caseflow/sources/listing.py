@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import io
-import re
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,41 +15,6 @@ from caseflow.functions.files import base_name
 ARCHIVE_MEMBER_SCHEMA = "zip_path string, member string, size bigint, readable boolean"
 
 
-def open_uploaded(path: str) -> pa.NativeFile:
-    """A file in local or shared storage, open for reading at any place."""
-    if path.startswith("file:"):
-        path = re.sub(r"^file:/+", "/", path)
-    system, name = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-    return system.open_input_file(name)
-
-
-class _ArchiveFile(io.RawIOBase):
-    """An open file as the archive reader expects it: bad positions are OSErrors."""
-
-    def __init__(self, file: pa.NativeFile):
-        self._file = file
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def tell(self) -> int:
-        return self._file.tell()
-
-    def seek(self, offset: int, whence: int = 0) -> int:
-        try:
-            return self._file.seek(offset, whence)
-        except pa.ArrowInvalid as exc:
-            raise OSError(str(exc)) from exc
-
-    def readinto(self, buffer) -> int:
-        data = self._file.read(len(buffer))
-        buffer[:len(data)] = data
-        return len(data)
-
-
 def file_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Recursive listing of ``root``: path, file_name, length, modified.
 
@@ -71,30 +33,32 @@ def file_catalog(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
         rows = []
-        for path in pdf["path"]:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
             try:
-                with open_uploaded(path) as file, zipfile.ZipFile(_ArchiveFile(file)) as zf:
-                    for info in zf.infolist():
-                        rows.append((path, info.filename, int(info.file_size), True))
-            except (zipfile.BadZipFile, OSError, ValueError):
+                with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
+                    rows += [(path, info.filename, info.file_size, True) for info in archive.infolist()]
+            except (zipfile.BadZipFile, NotImplementedError, ValueError, UnicodeError):
                 rows.append((path, None, None, False))
-        yield pd.DataFrame(rows, columns=["zip_path", "member", "size", "readable"]).astype(
-            {"size": "Int64"})
+        columns = list(zip(*rows)) or [[], [], [], []]
+        kinds = (pa.string(), pa.string(), pa.int64(), pa.bool_())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                         names=["zip_path", "member", "size", "readable"])
 
 
 def archive_members(spark: SparkSession, root: str) -> DataFrame:
     """One row per entry of every '.zip' file under ``root``.
 
-    Archives are opened on the executors as seekable files, and only their
-    member lists are read, so their size does not matter.  An archive that
-    cannot be opened gives one row with readable false and null member and
-    size; an empty archive gives no rows.
+    Spark's own reader fetches the archives, so any storage that it reads will do,
+    and storage that cannot be reached raises an error instead of passing for a bad
+    archive.  Each archive is held by one task and may have up to 2 GB.  A damaged or
+    empty file gives one row with readable false and null member and size; an archive
+    without entries gives no rows.
     """
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.zip")
              .load(root))
-    return files.select("path").mapInPandas(_members, ARCHIVE_MEMBER_SCHEMA)
+    return files.select("path", "content").mapInArrow(_members, ARCHIVE_MEMBER_SCHEMA)

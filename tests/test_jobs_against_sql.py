@@ -50,6 +50,9 @@ CASES = [
     (tickets.time_parse_failures, tickets.TIME_PARSE_FAILURES_SQL),
     (tickets.duplicate_numbers, tickets.DUPLICATE_NUMBERS_SQL),
     (tickets.stage_counts, tickets.STAGE_COUNTS_SQL),
+    (tickets.ticket_ledger, tickets.TICKET_LEDGER_SQL),
+    (tickets.refreshed_case_tickets, tickets.REFRESHED_CASE_TICKETS_SQL),
+    (uploads.case_overview, uploads.CASE_OVERVIEW_SQL),
 ]
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from caseflow.jobs import profiles
+from caseflow.plans.profile import preview_table
 from tests.support import tables_dir
 
 ARROW_NAMES = {"string": "string", "large_string": "string", "int32": "int",
@@ -21,15 +23,20 @@ def test_schema_matches_the_parquet_footer(spark):
     assert got == expected
 
 
-def test_preview_agrees_with_profile_and_rows(spark):
+@pytest.mark.parametrize("exact", [True, False])
+def test_preview_agrees_with_profile_and_rows(spark, exact):
     tables = tables_dir("odd")
-    preview = {r.column_name: r for r in profiles.preview_ticket_lines(spark, tables).collect()}
+    lines = spark.read.parquet(os.path.join(tables, "ticket_lines.parquet"))
+    found = preview_table(lines, exact=True) if exact else profiles.preview_ticket_lines(spark, tables)
+    preview = {r.column_name: r for r in found.collect()}
     table = pq.read_table(os.path.join(tables, "ticket_lines.parquet")).to_pandas()
     assert list(preview) == list(table.columns)
     for name, row in preview.items():
         column = table[name]
         assert row.row_count == len(table)
         assert row["count"] == int(column.notna().sum())
-        assert row.distinct_count == int(column.dropna().nunique())
+        distinct = int(column.dropna().nunique())
+        assert abs(row.distinct_count - distinct) <= (0 if exact else 0.1 * distinct)
         assert len(row.first_values) == 10
-    assert preview["line_no"].p50 == float(table["line_no"].median())
+    median = float(table["line_no"].median())
+    assert abs(preview["line_no"].p50 - median) <= (0 if exact else 0.02 * median)
