@@ -92,6 +92,7 @@ def ticket_ledger(spark: SparkSession, tables: str, cutoff: str = ARRIVAL_CUTOFF
     """Each ticket once, in its latest version: early uploads make the ledger, later ones are merged into it."""
     target = work_path(spark, "ticket_ledger")
     clean = valid_tickets(spark, tables, keep=ledger.ORIGIN_COLUMNS)
+    ledger.create_ledger(spark, target)
     for arrived in _by_arrival(clean, cutoff):
         ledger.merge_tickets(arrived, target)
     return ledger.read_ledger(spark, target)

@@ -17,7 +17,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from caseflow.plans.tickets import CLEANED_SCHEMA, DATED_COLUMNS
 from caseflow.sinks.files import materialize
@@ -53,19 +52,19 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return ranked.filter(F.col("__turn") == 1).drop("__ticket", "__turn")
 
 
+def create_ledger(spark: SparkSession, ledger: str, buckets: int = BUCKETS) -> None:
+    """Make an empty ledger of ``buckets`` buckets; fails where one exists."""
+    start = spark.createDataFrame([(0, buckets, None, None)], _STATE)
+    start.coalesce(1).write.parquet(f"{ledger.rstrip('/')}/state")
+
+
 def _state(spark: SparkSession, ledger: str) -> tuple[int, int, dict[int, str]]:
     """(merges so far, buckets, run that holds each bucket)."""
-    try:
-        states = spark.read.schema(_STATE).parquet(f"{ledger}/state")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, 0, {}
     order = Window.partitionBy("bucket").orderBy(F.desc("merge"))
+    states = spark.read.schema(_STATE).parquet(f"{ledger}/state")
     latest = states.withColumn("turn", F.row_number().over(order)).filter("turn = 1").collect()
-    if not latest:
-        return 0, 0, {}
-    return max(r.merge for r in latest), latest[0].buckets, {r.bucket: r.run for r in latest}
+    runs = {r.bucket: r.run for r in latest if r.bucket is not None}
+    return max(r.merge for r in latest), latest[0].buckets, runs
 
 
 def _read_buckets(spark: SparkSession, ledger: str, runs: dict[int, str]) -> DataFrame:
@@ -74,17 +73,15 @@ def _read_buckets(spark: SparkSession, ledger: str, runs: dict[int, str]) -> Dat
     return spark.read.schema(LEDGER_SCHEMA).parquet(*(f"{ledger}/rows/{run}/bucket={b}" for b, run in sorted(runs.items())))
 
 
-def merge_tickets(tickets: DataFrame, ledger: str, buckets: int = BUCKETS) -> None:
+def merge_tickets(tickets: DataFrame, ledger: str) -> None:
     """Merge cleaned ``tickets`` (with source_file, line_no, loaded_at) into the ledger.
 
     Each ticket is held once, in its latest version; merging in another order or merging
-    again gives the same rows.  The first merge makes the ledger and settles its number of
-    ``buckets``.  Merge one after the other, not at once.  A line of a file is taken to stay
-    as it is: a corrected file needs a name of its own.
+    again gives the same rows.  Merge one after the other, not at once.  A line of a file
+    is taken to stay as it is: a corrected file needs a name of its own.
     """
     spark, ledger = tickets.sparkSession, ledger.rstrip("/")
-    merges, known, runs = _state(spark, ledger)
-    buckets = known or buckets
+    merges, buckets, runs = _state(spark, ledger)
     bucket = F.pmod(F.xxhash64(ticket_identity()), F.lit(buckets)).cast("int").alias("bucket")
     incoming = materialize(latest_versions(tickets.select(*ORIGIN_COLUMNS, *DATED_COLUMNS)).select("*", bucket), "ledger-merge")
     touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]

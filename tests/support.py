@@ -11,7 +11,7 @@ import duckdb
 
 TABLE_NAMES = (
     "ticket_lines", "fund_transfers", "user_profiles", "file_manifest", "archive_members",
-    "cases", "events", "orders", "customer", "lineitem",
+    "cases", "events", "orders", "customer", "lineitem", "upload_lines", "documents",
 )
 
 

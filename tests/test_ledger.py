@@ -42,12 +42,15 @@ MERGED = sorted([("data/c1/a", 2, "1", 6.0), ("data/c1/a", 3, "1.2E+19", 7.0), (
 
 @pytest.mark.parametrize("parts", [(FIRST, SECOND), (SECOND, FIRST), (FIRST + SECOND,), (FIRST, SECOND, FIRST, SECOND)])
 def test_order_and_repeats_change_nothing(spark, scratch_dir, parts):
+    ledger.create_ledger(spark, scratch_dir, buckets=3)
     for part in parts:
-        ledger.merge_tickets(clean(lines(spark, *part, part[0])), scratch_dir, buckets=3)
+        ledger.merge_tickets(clean(lines(spark, *part, part[0])), scratch_dir)
     assert held(spark, scratch_dir) == MERGED
 
 
 def test_interrupted_merge_leaves_the_ledger_readable(spark, scratch_dir, monkeypatch):
+    ledger.create_ledger(spark, scratch_dir)
+    assert held(spark, scratch_dir) == []
     ledger.merge_tickets(clean(lines(spark, *FIRST)), scratch_dir)
     before = held(spark, scratch_dir)
     with monkeypatch.context() as patch:
@@ -62,7 +65,8 @@ def test_interrupted_merge_leaves_the_ledger_readable(spark, scratch_dir, monkey
 
 
 def test_merge_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
-    ledger.merge_tickets(clean(lines(spark, *FIRST, *SECOND)), scratch_dir, buckets=50)
+    ledger.create_ledger(spark, scratch_dir, buckets=50)
+    ledger.merge_tickets(clean(lines(spark, *FIRST, *SECOND)), scratch_dir)
     old = ledger._state(spark, scratch_dir)[2]
     ledger.merge_tickets(clean(lines(spark, ("data/c9/z", 1, 9, "02", "3"))), scratch_dir)
     new = ledger._state(spark, scratch_dir)[2]
