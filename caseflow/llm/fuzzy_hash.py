@@ -22,14 +22,17 @@ from pyspark.sql.pandas.types import to_arrow_type
 from caseflow.sinks.files import materialize
 
 WINDOW = 7
-SMALLEST_BLOCK = 3
+SMALLEST_BLOCK = 1
 #: Chunks a signature has at most; the block size doubles until they are no more.
 MOST_CHUNKS = 96
+#: A block size that leaves fewer than one border in so many tells nothing: the text repeats itself.
+LOST_BORDERS = 8
 #: Neighbouring characters that two signatures must share to be alike at all.
 COMMON_RUN = 4
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 _FACTOR = np.uint32(0x01000193)
+_INVERSE = np.uint32(pow(0x01000193, -1, 2 ** 32))
 _LETTERS = np.frombuffer(ALPHABET.encode(), np.uint8)
 
 
@@ -44,20 +47,32 @@ def fingerprint(text: str | None) -> str:
     rolling ^= rolling >> np.uint32(15)
     rolling *= np.uint32(0x2C1B3C6D)
     rolling ^= rolling >> np.uint32(12)
-    block = SMALLEST_BLOCK
-    borders = np.flatnonzero(rolling % np.uint32(block) == block - 1)
+    block, borders = SMALLEST_BLOCK, np.arange(len(data))
     while len(borders) >= MOST_CHUNKS:
-        block *= 2
-        borders = borders[rolling[borders] % np.uint32(block) == block - 1]
+        fewer = borders[rolling[borders] % np.uint32(2 * block) == 2 * block - 1]
+        if len(fewer) * LOST_BORDERS < len(borders):
+            break
+        block, borders = 2 * block, fewer
     wide = borders[rolling[borders] % np.uint32(2 * block) == 2 * block - 1]
-    # A chunk's character comes from the hashes of all its bytes' surroundings.
-    return f"{block}:{_signature(rolling, borders)}:{_signature(rolling, wide)}"
-
-
-def _signature(rolling: np.ndarray, borders: np.ndarray) -> str:
-    starts = np.concatenate([[0], borders + 1])
-    starts = starts[starts < len(rolling)]
-    chunks = np.bitwise_xor.reduceat(rolling * np.uint32(0x297A2D39), starts)
+    if len(borders) >= MOST_CHUNKS:
+        # Repeated passages have all their borders or none.  The commonest border stays, then every second of
+        # these, and so on; a chunk is then the same number of repeats wherever it begins.
+        kinds, counts = np.unique(rolling[borders], return_counts=True)
+        borders = borders[rolling[borders] == kinds[counts.argmax()]]
+        while len(borders) >= MOST_CHUNKS:
+            block, borders = 2 * block, borders[1::2]
+        wide = borders[1::2]
+    powers, inverse = (np.cumprod(np.full(len(data), f, np.uint32), dtype=np.uint32) for f in (_FACTOR, _INVERSE))
+    sums = np.concatenate([[np.uint32(0)], np.cumsum(rolling * powers, dtype=np.uint32)])
+    return f"{block}:{_signature(sums, inverse, borders)}:{_signature(sums, inverse, wide)}"
+
+
+def _signature(sums: np.ndarray, inverse: np.ndarray, borders: np.ndarray) -> str:
+    """One character for each chunk, from the hashes around all its bytes in their order."""
+    cuts = np.unique(np.concatenate([[0], borders + 1, [len(inverse)]]))
+    chunks = (sums[cuts[1:]] - sums[cuts[:-1]]) * inverse[cuts[:-1]]
+    chunks ^= chunks >> np.uint32(15)
+    chunks *= np.uint32(0x297A2D39)
     return _LETTERS[(chunks ^ (chunks >> np.uint32(17))) >> np.uint32(3) & np.uint32(63)].tobytes().decode()
 
 
@@ -76,9 +91,8 @@ def likeness(a: str, b: str) -> float:
 
 def _alike(a: str, b: str) -> float:
     """1 less the share of characters to delete and insert to turn a into b."""
-    run = min(COMMON_RUN, len(a), len(b))
-    parts = {a[i:i + run] for i in range(len(a) - run + 1)}
-    if not run or not any(b[i:i + run] in parts for i in range(len(b) - run + 1)):
+    parts = {a[i:i + COMMON_RUN] for i in range(len(a) - COMMON_RUN + 1)}
+    if not any(b[i:i + COMMON_RUN] in parts for i in range(len(b) - COMMON_RUN + 1)):
         return 0.0
     places: dict[str, int] = {}
     for i, c in enumerate(a):

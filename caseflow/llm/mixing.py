@@ -1,8 +1,9 @@
 """Mixing document sources to target weights by weighted fair queueing.
 
 Each source's documents are shuffled and given a virtual finish time: the
-source's words so far divided by the source's target.  Sorted by that time over
-all sources, any stretch of the mix holds the sources in their target
+source's words so far divided by the source's target.  Of its own words a document
+counts half, so that the cut leaves each source as near its target as whole documents
+allow.  Sorted by that time over all sources, any stretch of the mix holds the sources in their target
 proportions; the mix ends where the total budget is used up, near time 1 (at
 time 2 at the latest, if single documents outweigh their source's target).  A source whose
 target exceeds its size is read again, up to ``MOST_EPOCHS`` times.
@@ -88,7 +89,7 @@ def mix(docs: DataFrame, weights: Sequence[int], seed: int = 0, text: str = "tex
 
     # Every pass over a source is a document of its own with a later finish time.
     passes = (timed.where("size > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(MOST_EPOCHS - 1))))
-              .withColumn("finish", (F.col("sum") + F.col("epoch") * F.col("source_size")) / F.col("target"))
+              .withColumn("finish", (F.col("sum") - words / 2 + F.col("epoch") * F.col("source_size")) / F.col("target"))
               .where("finish < 2")
               .withColumn("slice", F.floor(F.col("finish") * SLICES))
               .select("key", "source", "text_hash", "size", "rows", "order", "epoch", "finish", "slice"))

@@ -245,10 +245,11 @@ def first_passages(docs: DataFrame) -> DataFrame:
 
 
 def mixed_texts(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` as often as the mix of their sources takes them."""
-    mixed = mix(docs, SOURCE_WEIGHTS).where("copies > 0").select(
-        F.col("doc_id").alias("id"), F.col("source").alias("from"), "text_hash", "copies")
-    same = (docs["doc_id"].eqNullSafe(F.col("id")) & docs["source"].eqNullSafe(F.col("from"))
-            & (F.xxhash64(docs["text"]) == F.col("text_hash")))
-    return (docs.join(mixed, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*(docs[c] for c in docs.columns)))
+    """Rows of ``docs`` as often as the mix of their sources takes them; any other columns pass through."""
+    mixed = mix(docs, SOURCE_WEIGHTS).where("copies > 0").select("doc_id", "source", "text_hash", "copies")
+    # Each row travels as one value, so no column of the documents can clash with the mix's own.
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row")).alias("d")
+    same = (F.col("d.row.doc_id").eqNullSafe(F.col("m.doc_id")) & F.col("d.row.source").eqNullSafe(F.col("m.source"))
+            & (F.xxhash64("d.row.text") == F.col("m.text_hash")))
+    return (rows.join(mixed.alias("m"), same)
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

@@ -10,6 +10,7 @@ which they are harmless.  The weights found, set against the text's length, give
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -58,6 +59,8 @@ def _folding() -> dict[int, str]:
 
 
 _FOLDING = _folding()
+#: Ends of sentences, and what stands for them in a folded text.
+_SENTENCE_END, _STOP = re.compile(r"[.!?]+(?=\s|$)"), "\ue000"
 
 
 def fold(text: str | None) -> str:
@@ -86,7 +89,11 @@ class Lexicon:
                 found.add_word(f" {word}", (len(word), weight))
         for phrase in self.exceptions:
             for words in spellings(phrase):
-                found.add_word(f" {words}", (len(words), None))
+                if " " in words:  # a whole phrase, perhaps in the plural
+                    for ending in (" ", "s "):
+                        found.add_word(f" {words}{ending}", (len(words + ending), None))
+                else:
+                    found.add_word(f" {words}", (len(words), None))
         found.make_automaton()
         return found
 
@@ -98,9 +105,9 @@ class Lexicon:
 def weigh(automaton: ahocorasick.Automaton, text: str | None) -> tuple[float, int]:
     """(sum of the weights of all terms outside exception phrases, number of words) of the whole text.
 
-    Where terms begin at the same word, the heaviest counts.
+    Where terms begin at the same word, the heaviest counts.  An exception phrase lies within one sentence.
     """
-    folded = fold(text)
+    folded = fold(_SENTENCE_END.sub(f" {_STOP} ", text or ""))
     best: dict[int, float] = {}
     excused = []
     for end, (size, weight) in automaton.iter(folded):
@@ -112,7 +119,7 @@ def weigh(automaton: ahocorasick.Automaton, text: str | None) -> tuple[float, in
     for start, end in excused:
         for at in [a for a in best if start <= a <= end]:
             del best[at]
-    return sum(best.values()), folded.count(" ") - 1
+    return sum(best.values()), folded.count(" ") - 1 - folded.count(_STOP)
 
 
 def score(docs: DataFrame, lexicon: Lexicon, text: str = "text", least: float = 0.7) -> DataFrame:

@@ -36,6 +36,20 @@ def test_edits_change_little_and_other_texts_share_nothing():
     assert len(fingerprint("a" * 100_000)) < 300 and fingerprint("") == fingerprint(None)
 
 
+def test_repetitive_and_very_short_texts():
+    sentence = "Never repeat what was said before, unless it must be said again. "
+    marks = {n: fingerprint(sentence * n) for n in (50, 400, 500, 800, 3000)}
+    assert len(set(marks.values())) == len(marks)
+    assert all(len(m.split(":")[1]) >= 24 for m in marks.values())
+    other = fingerprint("Another line that comes again and again, for no good reason at all. " * 400)
+    assert likeness(marks[400], other) < 0.2
+    edited = fingerprint("!" + splice(sentence * 400, "completely different words follow here " * 400))
+    assert likeness(marks[400], edited) > 0.3
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 10))) for _ in range(3000)]
+    assert sum(likeness(fingerprint(a), fingerprint(b)) >= 0.5 for a, b in zip(words, words[1:])) < 5
+
+
 def test_every_document_meets_the_next(spark):
     rng = random.Random(3)
     rows = [(i * 7 % 1009, "".join(rng.choices("abc é\n", k=rng.randint(0, 300)))) for i in range(1, 400)]

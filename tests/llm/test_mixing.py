@@ -57,5 +57,16 @@ def test_mix(spark):
     assert sorted(map(str, out)) == sorted(map(str, mix(docs.repartition(7), [5, 2, 1]).collect()))
 
 
+def test_large_documents_bring_their_source_near_its_target(spark):
+    # Made-up sources whose documents are large beside their targets.
+    rows = [(i, "big", "w " * 3000) for i in range(2)] + [(10 + i, "few", "w " * 1700) for i in range(3)]
+    rows += [(100 + i, "many", "w " * 40) for i in range(400)]
+    for seed in range(4):
+        out = mix(spark.createDataFrame(rows, "doc_id long, source string, text string"), [1, 1, 2], seed).collect()
+        for source, largest in (("big", 3000), ("few", 1700)):
+            own = [r for r in out if r.source == source]
+            assert abs(sum(r.copies * r["size"] for r in own) - own[0].target) <= largest / 2 + 80
+
+
 def test_empty_table(spark):
     assert mix(spark.createDataFrame([], "doc_id long, source string, text string"), [5, 2, 1]).collect() == []

@@ -31,6 +31,13 @@ def test_equals_sql(spark, query, sql, folder):
     assert diff([tuple(r) for r in out.collect()], want, digits=17) is None
 
 
+def test_mixed_texts_take_any_further_columns(spark):
+    names = ["id", "from", "copies", "copy", "text_hash", "row", "col", "position"]
+    docs = spark.createDataFrame([(i, "w " * 9, "s", *[i] * len(names)) for i in range(20)], ["doc_id", "text", "source", *names])
+    out = queries.mixed_texts(docs)
+    assert out.columns == docs.columns and sorted(map(tuple, out.collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_concatenated_documents(spark):
     from tokenizers import Tokenizer
     encode = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).encode

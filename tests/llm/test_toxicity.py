@@ -19,6 +19,15 @@ def test_disguises_and_exceptions():
     assert weigh(found, "put trash in the trash can, trash!") == (10.0, 7)
 
 
+def test_exceptions_are_whole_phrases_within_a_sentence():
+    found = BASE.automaton()
+    for text in ("You are trash. Can you leave?", "You are trash canned", "what a clown! Cars are fine"):
+        assert weigh(found, text)[0] == 5.0, text
+    for text in ("Two trash cans.", "In the trash can.", "Clown cars!"):
+        assert weigh(found, text)[0] == 0, text
+    assert weigh(found, "One. Two... three!")[1] == 3
+
+
 def test_digits_that_stand_for_letters():
     found = BASE.automaton()
     for text in ("c1own", "1oser", "worth1ess", "8itch", "6itch", "dis9usting", "dis6usting", "im8eci1e", "ldiot", "s1ut"):
