@@ -10,7 +10,6 @@ which they are harmless.  The weights found, set against the text's length, give
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -59,13 +58,17 @@ def _folding() -> dict[int, str]:
 
 
 _FOLDING = _folding()
-#: Ends of sentences, and what stands for them in a folded text.
-_SENTENCE_END, _STOP = re.compile(r"[.!?]+(?=\s|$)"), "\ue000"
+#: The same with a full stop for every sign that can end a sentence.
+_STOPPED = _FOLDING | dict.fromkeys(map(ord, ".!?"), ".")
 
 
-def fold(text: str | None) -> str:
-    """Lower-case words between single spaces, stand-ins replaced; starts and ends with a space."""
-    return f" {' '.join((text or '').lower().translate(_FOLDING).split())} "
+def fold(text: str | None, stops: bool = False) -> str:
+    """Lower-case words between single spaces, stand-ins replaced; starts and ends with a space.
+
+    With ``stops`` a full stop stands as a word of its own wherever a sentence may end.
+    """
+    folded = (text or "").lower().translate(_STOPPED if stops else _FOLDING)
+    return f" {' '.join((folded.replace('.', ' . ') if stops else folded).split())} "
 
 
 def spellings(phrase: str) -> list[str]:
@@ -107,7 +110,7 @@ def weigh(automaton: ahocorasick.Automaton, text: str | None) -> tuple[float, in
 
     Where terms begin at the same word, the heaviest counts.  An exception phrase lies within one sentence.
     """
-    folded = fold(_SENTENCE_END.sub(f" {_STOP} ", text or ""))
+    folded = fold(text, stops=True)
     best: dict[int, float] = {}
     excused = []
     for end, (size, weight) in automaton.iter(folded):
@@ -119,7 +122,7 @@ def weigh(automaton: ahocorasick.Automaton, text: str | None) -> tuple[float, in
     for start, end in excused:
         for at in [a for a in best if start <= a <= end]:
             del best[at]
-    return sum(best.values()), folded.count(" ") - 1 - folded.count(_STOP)
+    return sum(best.values()), folded.count(" ") - 1 - folded.count(".")
 
 
 def score(docs: DataFrame, lexicon: Lexicon, text: str = "text", least: float = 0.7) -> DataFrame:
