@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.operators import audit, census
 from caseflow.jobs.tickets import CLEAN_TICKETS_SQL
 from caseflow.plans import files, overview
-from caseflow.session import prepare_session
+from caseflow.plans.intake import intake_uploads
+from caseflow.plans.tickets import DATED_COLUMNS
+from caseflow.session import prepare_session, work_path
 
 REPORT_CASE = "all"
 
@@ -80,6 +82,12 @@ def case_overview(spark: SparkSession, tables: str) -> DataFrame:
     return overview.case_overview(*(_table(spark, tables, name) for name in names))
 
 
+def intake(spark: SparkSession, tables: str) -> DataFrame:
+    """What became of every upload: rejected, loaded as tickets or as a generic table, or stored."""
+    names = ("file_manifest", "archive_members", "ticket_lines")
+    return intake_uploads(*(_table(spark, tables, name) for name in names), work_path(spark, "intake"))
+
+
 AUDIT_UPLOADS_SQL = r"""
 SELECT path, case_id,
   CASE
@@ -145,6 +153,28 @@ FROM file_manifest f LEFT JOIN m ON f.path = m.zip_path
 WHERE suffix(f.path, '.zip')
 """
 
+_RAW = ", ".join(DATED_COLUMNS)
+
+INTAKE_SQL = CLEAN_TICKETS_SQL + f""",
+audit AS ({AUDIT_UPLOADS_SQL}),
+archives AS ({AUDIT_ARCHIVES_SQL}),
+judged AS (
+  SELECT m.path, m.case_id, CASE WHEN suffix(m.path, '.zip') THEN z.reason ELSE nullif(a.reject_reason, 'name_chars') END AS reason,
+         CASE WHEN suffix(m.path, '.zip') THEN 'stored' WHEN contains(split_part(m.path, '/', -1), '竞彩') THEN 'tickets'
+              WHEN suffix(lower(m.path), '.csv') THEN 'generic' ELSE 'stored' END AS route
+  FROM file_manifest m JOIN audit a USING (path) LEFT JOIN archives z USING (path)),
+given AS (SELECT source_file AS path, count(*) AS n FROM ticket_lines GROUP BY 1),
+t AS (SELECT source_file AS path, count(*) AS n FROM valid GROUP BY 1),
+g AS (SELECT source_file AS path, count(*) AS n FROM (
+        SELECT DISTINCT source_file, {_RAW} FROM ticket_lines
+        WHERE {" AND ".join(f"{c} <> ''" for c in DATED_COLUMNS)}) GROUP BY 1)
+SELECT path, case_id, CASE WHEN reason IS NULL THEN route ELSE 'rejected' END AS outcome, reason,
+       CASE WHEN reason IS NULL AND route <> 'stored' THEN coalesce(given.n, 0) ELSE 0 END AS input_rows,
+       CASE WHEN reason IS NOT NULL THEN 0 WHEN route = 'tickets' THEN coalesce(t.n, 0)
+            WHEN route = 'generic' THEN coalesce(g.n, 0) ELSE 0 END AS output_rows
+FROM judged LEFT JOIN given USING (path) LEFT JOIN t USING (path) LEFT JOIN g USING (path)
+"""
+
 FILE_CATALOG_SQL = r"""
 SELECT path, split_part(path, '/', -1) AS file_name,
        CASE WHEN contains(regexp_replace(split_part(path, '/', -1), '^\.+', ''), '.')

@@ -53,6 +53,7 @@ CASES = [
     (tickets.ticket_ledger, tickets.TICKET_LEDGER_SQL),
     (tickets.refreshed_case_tickets, tickets.REFRESHED_CASE_TICKETS_SQL),
     (uploads.case_overview, uploads.CASE_OVERVIEW_SQL),
+    (uploads.intake, uploads.INTAKE_SQL),
 ]
 
 
