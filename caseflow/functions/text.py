@@ -38,11 +38,6 @@ def to_int_truncated(c: str | Column) -> Column:
     return to_double(c).try_cast("int")
 
 
-def null_if_nan(c: Column) -> Column:
-    """Turn NaN into null, leaving every other value alone."""
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c)
-
-
 # Patterns the ticket files use for the sale day and the sale minute.
 DATE_PATTERN = "yyyy/M/d"
 MINUTE_PATTERN = "yyyy/M/d H:mm"

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.functions.files import base_name, case_of, relative_source
+from caseflow.functions.files import base_name, relative_source
 from caseflow.plans.tickets import PARTITION_COLUMNS, TICKET_HEADERS, clean_tickets_frame, read_ticket_files
 from caseflow.sinks.files import materialize, write_parquet_partitioned
 from caseflow.sources.uploads import UPLOAD_PATTERN, read_upload_lines
