@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import zipfile
 
+import pytest
+
 from caseflow.plans.generic import clean_generic
 from caseflow.plans.ingest import ingest_layouts, ingest_routed, read_layout, route_of
 from caseflow.plans.tickets import TICKET_HEADERS
@@ -42,6 +44,12 @@ def test_archives_are_listed_and_broken_ones_reported(spark, scratch_dir):
     assert sorted((r.member or "", r["size"], r.readable) for r in rows) == [("", None, False), ("a.csv", 10, True)]
 
 
+def test_unreachable_storage_is_an_error_and_no_bad_archive(spark, scratch_dir):
+    for root in ("nosuchstore://bucket/uploads", os.path.join(scratch_dir, "missing")):
+        with pytest.raises(Exception, match="(?i)scheme|filesystem|not exist"):
+            archive_members(spark, root).collect()
+
+
 def test_sentinels_first_clean_may_leave_nothing(spark, scratch_dir):
     df = spark.createDataFrame([("NULL", 1), ("N/A", 2)], "name string, n int").repartition(3)
     for step in ("once", "again"):
