@@ -26,8 +26,12 @@ FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content b
 # Where uploads lie below their root: data/<case>/<file>.
 UPLOAD_PATTERN = "data/*/*"
 
-# Files handed to one micro-batch by default: a backlog of uploads is worked
-# off in bounded batches instead of one batch holding everything.
+# Bytes handed to one micro-batch by default: a backlog of uploads is worked
+# off in bounded batches instead of one batch holding everything.  A batch costs
+# seconds however little it holds, so small uploads are counted by size, not number.
+BYTES_PER_TRIGGER = 1 << 30
+
+# Manifest files handed to one micro-batch by default.
 FILES_PER_TRIGGER = 1000
 
 # The file source skips files older than this relative to the newest file
@@ -80,9 +84,14 @@ def read_upload_lines(spark: SparkSession, root: str, pattern: str = UPLOAD_PATT
 
 
 def upload_file_stream(spark: SparkSession, root: str, pattern: str = UPLOAD_PATTERN,
-                       max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
-    """Newly arrived files under ``root`` as a stream; give each micro-batch to ``upload_lines``."""
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Newly arrived files under ``root`` as a stream; give each micro-batch to ``upload_lines``.
+
+    A micro-batch takes files up to ``BYTES_PER_TRIGGER``, or ``max_files_per_trigger`` files if given.
+    """
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     return reader.load(f"{root.rstrip('/')}/{pattern}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from caseflow.plans import ingest, tickets as tk
+from caseflow.sources import uploads
 from caseflow.streaming import routed, tickets as streams
 from tests.ticket_fixtures import DIRTY_LINES, ODD_LINES, write_ticket_file
 
@@ -166,3 +167,22 @@ def test_sales_streams_go_on_after_a_foreign_file(spark, scratch_dir):
         "FOOTBALL": (3, 10.0), "BASKETBALL": (2, 20.0), "网球": (1, 6.0)}
     foreign = spark.read.parquet(f"{out}_foreign_files")
     assert sorted(r.source_file for r in foreign.collect()) == ["data/c2/x.txt", "data/c2/竞彩_2.csv"]
+
+
+def test_small_uploads_share_a_batch_up_to_its_bytes(spark, scratch_dir, monkeypatch):
+    folder = os.path.join(scratch_dir, "uploads", "data", "c1")
+    os.makedirs(folder)
+    for number in range(1001):
+        with open(os.path.join(folder, f"{number}.csv"), "w") as fh:
+            fh.write("a\n1\n")
+
+    def batches(name):
+        sizes = []
+        files = uploads.upload_file_stream(spark, os.path.join(scratch_dir, "uploads"))
+        writer = files.writeStream.option("checkpointLocation", os.path.join(scratch_dir, name))
+        streams.run_stream(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())), available_now=True)
+        return sizes
+
+    assert batches("one") == [1001]
+    monkeypatch.setattr(uploads, "BYTES_PER_TRIGGER", 4 * 600)
+    assert batches("two") == [600, 401]
