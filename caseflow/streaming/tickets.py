@@ -25,7 +25,7 @@ from caseflow.plans.tickets import (DATED_COLUMNS, TICKET_HEADERS, clean_tickets
 from caseflow.session import prepare_session
 from caseflow.sinks.files import materialize, write_parquet, write_parquet_partitioned
 from caseflow.sources.csv import all_text_schema
-from caseflow.sources.uploads import FILES_PER_TRIGGER, upload_file_stream, upload_lines
+from caseflow.sources.uploads import upload_file_stream, upload_lines
 
 
 def each_upload_batch(spark: SparkSession, root: str, checkpoint: str, process: Callable[[DataFrame, int], None],
@@ -102,7 +102,7 @@ def read_ingested_tickets(spark: SparkSession, target: str) -> DataFrame:
 
 def stream_ticket_rejects(spark: SparkSession, root: str, target: str, checkpoint: str,
                           available_now: bool = True,
-                          max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+                          max_files_per_trigger: int | None = None,
                           timeout: float | None = None) -> StreamingQuery:
     """Quarantine rejected lines of each new ticket file.
 
