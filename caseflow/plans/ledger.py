@@ -83,14 +83,15 @@ def merge_tickets(tickets: DataFrame, ledger: str) -> None:
     spark, ledger = tickets.sparkSession, ledger.rstrip("/")
     merges, buckets, runs = _state(spark, ledger)
     bucket = F.pmod(F.xxhash64(ticket_identity()), F.lit(buckets)).cast("int").alias("bucket")
-    incoming = materialize(latest_versions(tickets.select(*ORIGIN_COLUMNS, *DATED_COLUMNS)).select("*", bucket), "ledger-merge")
+    incoming = materialize(tickets.select(*ORIGIN_COLUMNS, *DATED_COLUMNS).select("*", bucket), "ledger-merge")
     touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return
     held = _read_buckets(spark, ledger, {b: runs[b] for b in touched if b in runs})
     merged = latest_versions(held.unionByName(incoming.drop("bucket"))).select("*", bucket)
     run = uuid.uuid4().hex
-    merged.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(f"{ledger}/rows/{run}")
+    # Ranking is the only step that moves whole rows: its tasks write straight into the buckets.
+    merged.write.partitionBy("bucket").parquet(f"{ledger}/rows/{run}")
     _switch(spark, ledger, [(merges + 1, buckets, b, run) for b in touched])
 
 

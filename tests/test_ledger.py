@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 
 import pytest
@@ -10,6 +12,7 @@ import pytest
 from caseflow.jobs.tickets import valid_tickets
 from caseflow.plans import case_tickets, ledger, profile_history
 from caseflow.plans.tickets import DATED_COLUMNS, clean_tickets_frame
+from caseflow.sinks.files import materialize
 from tests.support import tables_dir
 
 SCHEMA = "source_file string, line_no int, loaded_at timestamp_ntz, " + ", ".join(f"{c} string" for c in DATED_COLUMNS)
@@ -107,3 +110,18 @@ def test_profile_history_is_within_its_bounds(spark, scratch_dir):
                 assert (values < value).sum() <= (p + 0.01) * len(values) and (values <= value).sum() >= (p - 0.01) * len(values)
             else:
                 assert value is None
+
+
+def plan_of(frame):
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def test_merge_moves_whole_rows_once(spark, scratch_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ledger, "materialize", lambda df, name: stored.append(plan_of(df)) or materialize(df, name))
+    ledger.create_ledger(spark, scratch_dir)
+    ledger.merge_tickets(clean(lines(spark, *FIRST, *SECOND)), scratch_dir)
+    assert len(stored) == 1 and "Exchange" not in stored[0]
+    assert held(spark, scratch_dir) == MERGED
