@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from caseflow.functions.files import case_of
 from caseflow.plans.tickets import CLEANED_SCHEMA, clean_tickets_frame
-from caseflow.sinks.files import replace_partitions
+from caseflow.sinks.files import materialize, replace_partitions
 
 CASE_TICKETS_SCHEMA = T.StructType([
     T.StructField("run", T.IntegerType()), T.StructField("source_file", T.StringType()),
@@ -23,7 +23,8 @@ def refresh_cases(lines: DataFrame, arrived: DataFrame, target: str, run: int) -
     with ``run``.  Doing the same again gives the same data.
     """
     case = case_of(F.col("source_file")).alias("case_id")
-    affected = arrived.select(case).distinct()
+    # Stored first, so that Spark knows how few they are and leaves the lines in place for the join.
+    affected = materialize(arrived.select(case).distinct(), "affected-cases")
     own = lines.select("*", case).join(affected, "case_id", "left_semi")
     clean = clean_tickets_frame(own, keep=["case_id", "source_file", "line_no"])
     replace_partitions(clean.withColumn("run", F.lit(run)), target, ["case_id"])

@@ -125,3 +125,17 @@ def test_merge_moves_whole_rows_once(spark, scratch_dir, monkeypatch):
     ledger.merge_tickets(clean(lines(spark, *FIRST, *SECOND)), scratch_dir)
     assert len(stored) == 1 and "Exchange" not in stored[0]
     assert held(spark, scratch_dir) == MERGED
+
+
+def test_refresh_joins_large_lines_in_place(spark, scratch_dir, monkeypatch):
+    raw = lines(spark, *((f"data/c{i % 5}/a{i}", i, 1, str(i * 7919), "5") for i in range(1, 5001)))
+    raw.write.parquet(f"{scratch_dir}/lines")
+    raw, plans = spark.read.parquet(f"{scratch_dir}/lines"), []
+    monkeypatch.setattr(case_tickets, "replace_partitions", lambda df, *to: plans.append(plan_of(df)))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        case_tickets.refresh_cases(raw, raw, f"{scratch_dir}/cases", 1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
