@@ -49,8 +49,9 @@ def case_overview(cases: DataFrame, manifest: DataFrame, ticket_lines: DataFrame
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0)).cast(SUMS[name]).alias(name)
 
+    # The greatest text by way of a set: a plain maximum of texts would sort all rows.
     found = together.groupBy("case_id").agg(
-        F.max("case_name").alias("case_name"), F.max("registered").alias("registered"), F.max("last_upload").alias("last_upload"),
+        F.array_max(F.collect_set("case_name")).alias("case_name"), F.max("registered").alias("registered"), F.max("last_upload").alias("last_upload"),
         *(total(name) for name in SUMS))
     return found.filter("registered").select("case_id", "case_name", "files", "bytes", "rejected_files", "last_upload",
                                              "tickets", "ticket_amount", "trans_rows", "user_rows")
